@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EMPTY_BYTES = F.lit(b"")
+def empty_bytes() -> Column:
+    """A zero-length binary literal."""
+    return F.lit(b"")
 # SHA-1 of zero bytes.
 EMPTY_SHA1 = "da39a3ee5e6b4b0d3255bfef95601890afd80709"
 
@@ -20,7 +22,7 @@ def lob_bytes(c: Column, dtype: T.DataType) -> Column:
         b = F.encode(c, "UTF-8")
     else:
         b = F.encode(c.cast("string"), "UTF-8")
-    return F.coalesce(b, EMPTY_BYTES)
+    return F.coalesce(b, empty_bytes())
 
 
 def base64_line(b: Column) -> Column:
@@ -47,7 +49,7 @@ def utf8_text(b: Column) -> Column:
 
 def sha1_hex(b: Column) -> Column:
     """SHA-1 of the bytes as 40 lower-case hex digits; null as zero bytes."""
-    return F.sha1(F.coalesce(b, EMPTY_BYTES))
+    return F.sha1(F.coalesce(b, empty_bytes()))
 
 
 def prefix(b: Column, n: int) -> Column:
@@ -71,7 +73,7 @@ _HTML_START = "(?i)^[ \\t\\n\\x0B\\f\\r]*<(html|!doctype html)"
 
 def sniff_mime(b: Column) -> Column:
     """Media type from the leading bytes (null content counts as empty)."""
-    c = F.coalesce(b, EMPTY_BYTES)
+    c = F.coalesce(b, empty_bytes())
 
     def starts(magic: bytes) -> Column:
         return F.substring(c, 1, len(magic)) == F.lit(magic)

@@ -55,3 +55,7 @@ def staff_spec(spark: SparkSession, root: str, key: tuple[str, ...] | None = Non
 def crawl_pass(spark: SparkSession, root: str, pass_no: int) -> DataFrame:
     """Rows of one extraction pass (the filter reaches the Parquet scan)."""
     return source(spark, root).where(F.col(PASS_COLUMN) == F.lit(pass_no))
+
+
+def read_settings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "crawl_settings")

@@ -32,6 +32,11 @@ def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
     return _fs_exists(spark, os.path.join(version_path(table_dir, version), "_SUCCESS"))
 
 
+def is_committed_path(spark: SparkSession, path: str) -> bool:
+    """True when a folder written by Spark holds its commit marker."""
+    return _fs_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
 def write_version(df: DataFrame, table_dir: str, version: int) -> None:
     """Write (or rewrite) one version, leaving every other version in place."""
     df.write.mode("overwrite").parquet(version_path(table_dir, version))
