@@ -1,0 +1,200 @@
+"""A streaming source that polls a Parquet table in key order.
+
+Each micro-batch holds the next rows whose ordering key is greater than the
+last delivered key: at most ``maxRowsPerBatch`` rows, plus any further rows
+sharing the last row's key, so equal keys always arrive together. The offset
+is the greatest key delivered, so a restarted query resumes after it from
+its checkpoint. The key may be a list of columns (compared in order);
+integers, dates and timestamps are supported.
+
+Planning a batch reads only the key columns, with ``key > cursor`` pushed
+into the Parquet reader, so row groups already delivered are skipped by their
+statistics. Reading is split by row group across tasks.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator, Sequence
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+FORMAT = "ordered_table"
+DEFAULT_MAX_ROWS = 500
+
+# Ship this module by value, so Python workers need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _RowGroup(InputPartition):
+    def __init__(self, path: str, row_group: int, start: list, end: list):
+        self.path = path
+        self.row_group = row_group
+        self.start = start
+        self.end = end
+
+
+def _key_value(arrow_type, v):
+    import pyarrow as pa
+
+    return pa.scalar(v, type=arrow_type)
+
+
+def _after(fields, keys: Sequence[str], cursor: list):
+    """Filter expression: (k1, k2, ...) > cursor, lexicographically."""
+    import pyarrow.dataset as ds
+
+    if cursor is None:
+        return None
+    expr = None
+    for i in reversed(range(len(keys))):
+        k = ds.field(keys[i])
+        v = _key_value(fields[keys[i]], cursor[i])
+        term = k > v
+        if expr is not None:
+            term = term | ((k == v) & expr)
+        expr = term
+    return expr
+
+
+def _upto(fields, keys: Sequence[str], cursor: list):
+    """Filter expression: (k1, k2, ...) <= cursor, lexicographically."""
+    import pyarrow.dataset as ds
+
+    after = _after(fields, keys, cursor)
+    return ~after if after is not None else ds.scalar(True)
+
+
+def _as_int(arr):
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    t = arr.type
+    if pa.types.is_timestamp(t) or pa.types.is_date(t):
+        arr = pc.cast(arr, pa.int64()) if not pa.types.is_date32(t) else pc.cast(pc.cast(arr, pa.int32()), pa.int64())
+    return np.asarray(arr.to_numpy(zero_copy_only=False), dtype=np.int64)
+
+
+class _Reader(DataSourceStreamReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.path = options["path"]
+        self.keys = [k.strip() for k in options["key"].split(",")]
+        self.max_rows = int(options.get("maxRowsPerBatch", DEFAULT_MAX_ROWS))
+        self.start = json.loads(options["start"]) if "start" in options else None
+        self.equals = json.loads(options.get("equals", "{}"))
+        self.columns = [f.name for f in schema.fields]
+        self.current = None
+
+    def _dataset(self):
+        import pyarrow.dataset as ds
+
+        return ds.dataset(self.path, format="parquet")
+
+    def _filter(self, dataset, after: list | None, upto: list | None = None):
+        import pyarrow.dataset as ds
+
+        fields = {f.name: f.type for f in dataset.schema}
+        expr = ds.scalar(True)
+        for k, v in self.equals.items():
+            expr = expr & (ds.field(k) == _key_value(fields[k], v))
+        a = _after(fields, self.keys, after)
+        if a is not None:
+            expr = expr & a
+        if upto is not None:
+            expr = expr & _upto(fields, self.keys, upto)
+        return expr
+
+    def initialOffset(self) -> dict:
+        return {"cursor": self.start}
+
+    def latestOffset(self) -> dict:
+        import numpy as np
+
+        begin = self.current if self.current is not None else self.initialOffset()
+        dataset = self._dataset()
+        table = dataset.to_table(columns=self.keys, filter=self._filter(dataset, begin["cursor"]))
+        if table.num_rows == 0:
+            self.current = begin
+            return begin
+        cols = [_as_int(table.column(k).combine_chunks()) for k in self.keys]
+        take = min(self.max_rows, table.num_rows)
+        order = np.lexsort(tuple(reversed(cols)))
+        edge = order[take - 1]
+        end = {"cursor": [int(c[edge]) for c in cols]}
+        self.current = end
+        return end
+
+    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        if self.current is None:
+            self.current = end
+        parts = []
+        for frag in self._dataset().get_fragments():
+            for rg in range(frag.metadata.num_row_groups):
+                parts.append(_RowGroup(frag.path, rg, start["cursor"], end["cursor"]))
+        return parts
+
+    def read(self, partition: _RowGroup) -> Iterator:
+        import pyarrow.dataset as ds
+
+        dataset = ds.dataset(partition.path, format="parquet")
+        frag = next(iter(dataset.get_fragments()))
+        piece = frag.subset(row_group_ids=[partition.row_group])
+        flt = self._filter(dataset, partition.start, partition.end)
+        for batch in piece.to_batches(columns=self.columns, filter=flt):
+            if batch.num_rows:
+                yield batch
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class OrderedTableSource(DataSource):
+    """``spark.readStream.format("ordered_table")`` over a Parquet path.
+
+    Options: ``path``; ``key`` (comma list of ordering columns);
+    ``start`` (JSON list, the cursor before the first row, optional);
+    ``maxRowsPerBatch`` (default 500); ``equals`` (JSON object of column
+    equality filters, such as ``{"pass_no": 2}``).
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self):
+        raise ValueError("pass the table schema with readStream.schema(...)")
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _Reader(self.options, schema)
+
+
+def read_ordered(
+    spark: SparkSession,
+    path: str,
+    key: Sequence[str],
+    columns: Sequence[str] | None = None,
+    start: Sequence | None = None,
+    max_rows: int = DEFAULT_MAX_ROWS,
+    equals: dict | None = None,
+) -> DataFrame:
+    """A streaming DataFrame of the Parquet table at ``path`` in ``key`` order."""
+    spark.dataSource.register(OrderedTableSource)
+    schema = spark.read.parquet(path).schema
+    if columns is not None:
+        schema = StructType([schema[c] for c in columns])
+    reader = (
+        spark.readStream.format(FORMAT)
+        .schema(schema)
+        .option("path", path)
+        .option("key", ",".join(key))
+        .option("maxRowsPerBatch", str(max_rows))
+        .option("equals", json.dumps(equals or {}))
+    )
+    if start is not None:
+        reader = reader.option("start", json.dumps(list(start)))
+    return reader.load()
