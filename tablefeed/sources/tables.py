@@ -18,6 +18,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the table's path exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    return bool(p.getFileSystem(conf).exists(p))
+
+
 def _is_missing_path(err: AnalysisException) -> bool:
     cond = (err.getCondition() or "") if hasattr(err, "getCondition") else ""
     text = str(err)
