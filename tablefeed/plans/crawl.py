@@ -36,22 +36,30 @@ def run_crawl_snapshot(spark: SparkSession, root: str, out: str, pass_no: int =
     return store.read_version(spark, os.path.join(out, SNAPSHOTS), pass_no)
 
 
-def pass_snapshot(spark: SparkSession, root: str, pass_no: int, carry: dict | None = None, keep=()) -> DataFrame:
+def pass_snapshot(
+    spark: SparkSession, root: str, pass_no: int, spec: crawl.CrawlSpec | None = None, carry: dict | None = None, keep=()
+) -> DataFrame:
     """A pass's snapshot reduced to one row per docid (greatest sum)."""
-    spec = common.staff_spec(spark, root)
+    spec = spec or common.staff_spec(spark, root)
     snap = crawl.snapshot(common.crawl_pass(spark, root, pass_no), spec, keep=keep)
     return crawl.one_per_docid(snap, carry)
 
 
-def _feed(spark: SparkSession, root: str) -> DataFrame:
-    old = pass_snapshot(spark, root, common.EARLIER_PASS)
-    new = pass_snapshot(spark, root, common.LATEST_PASS)
-    return diff.change_feed(old, new)
+def _sides(spark: SparkSession, root: str, spec: crawl.CrawlSpec | None = None) -> tuple[DataFrame, DataFrame]:
+    spec = spec or common.staff_spec(spark, root)
+    return (
+        pass_snapshot(spark, root, common.EARLIER_PASS, spec),
+        pass_snapshot(spark, root, common.LATEST_PASS, spec),
+    )
+
 
+def _feed(spark: SparkSession, root: str, spec: crawl.CrawlSpec | None = None) -> DataFrame:
+    return diff.change_feed(*_sides(spark, root, spec))
 
-def crawl_change_feed(spark: SparkSession, root: str) -> DataFrame:
+
+def crawl_change_feed(spark: SparkSession, root: str, spec: crawl.CrawlSpec | None = None) -> DataFrame:
     """ADD / UPDATE / DELETE feed that brings the index from pass 1 to pass 2."""
-    return diff.feed_columns(_feed(spark, root))
+    return diff.feed_columns(_feed(spark, root, spec))
 
 
 def run_change_feed(
@@ -88,21 +96,15 @@ def run_change_feed(
 
 
 def diff_inserts(spark: SparkSession, root: str) -> DataFrame:
-    old = pass_snapshot(spark, root, common.EARLIER_PASS)
-    new = pass_snapshot(spark, root, common.LATEST_PASS)
-    return diff.inserts(old, new)
+    return diff.inserts(*_sides(spark, root))
 
 
 def diff_deletes(spark: SparkSession, root: str) -> DataFrame:
-    old = pass_snapshot(spark, root, common.EARLIER_PASS)
-    new = pass_snapshot(spark, root, common.LATEST_PASS)
-    return diff.deletes(old, new)
+    return diff.deletes(*_sides(spark, root))
 
 
 def diff_updates(spark: SparkSession, root: str) -> DataFrame:
-    old = pass_snapshot(spark, root, common.EARLIER_PASS)
-    new = pass_snapshot(spark, root, common.LATEST_PASS)
-    return diff.updates(old, new)
+    return diff.updates(*_sides(spark, root))
 
 
 def diff_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +120,7 @@ def changed_docs(spark: SparkSession, root: str) -> DataFrame:
     spec = common.staff_spec(spark, root)
     rows = common.crawl_pass(spark, root, common.LATEST_PASS)
     rows = rows.withColumn("docid", crawl.docid(rows, spec))
-    out = diff.changed_rows(rows, _feed(spark, root))
+    out = diff.changed_rows(rows, _feed(spark, root, spec))
     source_cols = [c for c in common.source(spark, root).columns]
     return out.select("docid", "action", *source_cols)
 
@@ -126,8 +128,9 @@ def changed_docs(spark: SparkSession, root: str) -> DataFrame:
 def dept_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Changes per department (as stored) and action."""
     carry = {"dept_code": F.max("dept_code")}
-    old = pass_snapshot(spark, root, common.EARLIER_PASS, carry=carry, keep=["dept_code"])
-    new = pass_snapshot(spark, root, common.LATEST_PASS, carry=carry, keep=["dept_code"])
+    spec = common.staff_spec(spark, root)
+    old = pass_snapshot(spark, root, common.EARLIER_PASS, spec, carry=carry, keep=["dept_code"])
+    new = pass_snapshot(spark, root, common.LATEST_PASS, spec, carry=carry, keep=["dept_code"])
     feed = diff.change_feed(old, new, old_extra=["dept_code"], new_extra=["dept_code"])
     dept = F.when(F.col("action") == diff.DELETE, F.col("old_dept_code")).otherwise(F.col("new_dept_code"))
     return feed.groupBy(dept.alias("dept_code"), "action").agg(F.count(F.lit(1)).alias("changes"))
@@ -137,8 +140,9 @@ def late_modifications(spark: SparkSession, root: str) -> DataFrame:
     """Updated docids whose latest last-modified time is missing or older
     than the start of the earlier pass: a time-based crawl misses them."""
     carry = {common.LAST_MODIFIED: F.max(common.LAST_MODIFIED)}
-    old = pass_snapshot(spark, root, common.EARLIER_PASS)
-    new = pass_snapshot(spark, root, common.LATEST_PASS, carry=carry, keep=[common.LAST_MODIFIED])
+    spec = common.staff_spec(spark, root)
+    old = pass_snapshot(spark, root, common.EARLIER_PASS, spec)
+    new = pass_snapshot(spark, root, common.LATEST_PASS, spec, carry=carry, keep=[common.LAST_MODIFIED])
     feed = diff.change_feed(old, new, new_extra=[common.LAST_MODIFIED])
     start = common.crawl_pass(spark, root, common.EARLIER_PASS).agg(F.min(common.EXTRACTED_COLUMN)).scalar()
     lm = F.col(f"new_{common.LAST_MODIFIED}")

@@ -35,7 +35,7 @@ def row_document_feed(spark: SparkSession, root: str) -> DataFrame:
     spec = common.staff_spec(spark, root)
     rows = crawl.accepted(common.crawl_pass(spark, root, common.LATEST_PASS), spec)
     rows = rows.withColumn("docid", crawl.docid(rows, spec))
-    changed = diff.changed_rows(rows, crawl_jobs.crawl_change_feed(spark, root))
+    changed = diff.changed_rows(rows, crawl_jobs.crawl_change_feed(spark, root, spec))
     lm_type = changed.schema[common.LAST_MODIFIED].dataType
     return changed.select(
         "docid",

@@ -55,7 +55,7 @@ def snapshot_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def stored_snapshot_diff(spark: SparkSession, root: str, version: int = LATEST_VERSION) -> DataFrame:
     """Latest pass against the latest stored snapshot version."""
     old = _version(spark, root, version)
-    new = crawl_jobs.pass_snapshot(spark, root, common.LATEST_PASS)
+    new = crawl_jobs.pass_snapshot(spark, root, common.LATEST_PASS, common.staff_spec(spark, root))
     return diff.feed_columns(diff.change_feed(old, new))
 
 
