@@ -21,7 +21,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     reason = F.when(obj.isNull(), F.lit(REASON_UNPARSABLE)).when(
         docid.isNull() | (F.length(docid) == 0), F.lit(REASON_NO_DOCID)
     )
-    return lines.select("*", docid.alias("docid"), obj[P_SUM].alias("sum"), reason.alias("reject_reason"))
+    base = lines.drop("docid", "sum", "reject_reason")
+    return base.select("*", docid.alias("docid"), obj[P_SUM].alias("sum"), reason.alias("reject_reason"))
 
 
 def valid(parsed: DataFrame) -> DataFrame:

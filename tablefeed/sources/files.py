@@ -19,23 +19,29 @@ def load_lob_folder(
     lob_col: str = "report",
     pattern: str | None = None,
 ) -> DataFrame:
-    """One row per file of ``folder`` named in ``metadata``: the metadata
-    columns plus the file's bytes as ``lob_col`` and its length.
+    """One row per ``metadata`` row: its columns plus the bytes of the file it
+    names as ``lob_col`` and their length.
 
     Files are read by Spark's binary-file source, one task per file split;
     the metadata is matched on the file's base name (broadcast after a size
-    check, so file contents are not shuffled when it is small).
+    check, so file contents are not shuffled when it is small). The binary
+    source skips zero-length files, so a row whose file is empty or missing
+    keeps its metadata with a null report instead of being dropped.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(folder).select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("_file"),
-        F.col("content").alias(lob_col),
-        F.col("length").alias(f"{lob_col}_length"),
-    )
+    listing = reader.load(folder)
+    name = F.element_at(F.split(F.col("path"), "/"), -1).alias("_file")
+    files = listing.select(name, F.col("content").alias(lob_col), F.col("length").alias(f"{lob_col}_length"))
     meta = guarded_broadcast(metadata, METADATA_BROADCAST_ROWS)
-    return files.join(meta, files["_file"] == meta[file_col], "inner").drop("_file")
+    found = files.join(meta, files["_file"] == meta[file_col], "inner").drop("_file")
+    # Only file names (no content) are shuffled to find metadata rows without a readable file.
+    names = listing.select(name)
+    missing = metadata.join(names, metadata[file_col] == names["_file"], "left_anti").select(
+        F.lit(None).cast("binary").alias(lob_col), F.lit(None).cast("bigint").alias(f"{lob_col}_length"), *metadata.columns
+    )
+    return found.unionByName(missing)
 
 
 def write_lob_table(df: DataFrame, path: str, key: str) -> None:
