@@ -52,13 +52,26 @@ def title(schema: T.StructType, key: Sequence[str], prefix: str = TITLE_PREFIX)
     parts: list[Column] = [F.lit(prefix)]
     for f in _fields(schema, key):
         text = value_text(F.col(f.name), f.dataType)
-        shown = F.when(text.isNull() | is_blank(text), F.lit("")).otherwise(text)
+        if _markup_free(f.dataType):
+            shown = F.coalesce(text, F.lit(""))
+        else:
+            shown = F.when(text.isNull() | is_blank(text), F.lit("")).otherwise(text)
         parts.extend([F.lit(f" {f.name}="), shown])
     return F.concat(*parts)
 
 
-def _xml_element(name: str, text: Column) -> Column:
+def _markup_free(dtype: T.DataType) -> bool:
+    """Types whose text form never holds markup characters or is empty."""
+    return isinstance(
+        dtype,
+        (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BinaryType),
+    )
+
+
+def _xml_element(name: str, text: Column, dtype: T.DataType) -> Column:
     empty = F.lit(f"<{name}/>")
+    if _markup_free(dtype):
+        return F.coalesce(F.concat(F.lit(f"<{name}>"), text, F.lit(f"</{name}>")), empty)
     full = F.concat(F.lit(f"<{name}>"), xml_escape(text), F.lit(f"</{name}>"))
     return F.when(text.isNull() | (text == F.lit("")), empty).otherwise(full)
 
@@ -79,7 +92,7 @@ def row_xml(
         F.lit("</title>"),
     ]
     for name in sorted(columns):
-        parts.append(_xml_element(name, cell_text(schema, name)))
+        parts.append(_xml_element(name, cell_text(schema, name), schema[name].dataType))
     parts.append(F.lit(f"</{root}>"))
     return F.concat(*parts)
 
@@ -100,7 +113,9 @@ def row_html(
     ]
     for name in columns:
         text = cell_text(schema, name)
-        parts.append(F.concat(F.lit("<td>"), F.coalesce(xml_escape(text), F.lit("")), F.lit("</td>")))
+        if not _markup_free(schema[name].dataType):
+            text = xml_escape(text)
+        parts.append(F.concat(F.lit("<td>"), F.coalesce(text, F.lit("")), F.lit("</td>")))
     parts.append(F.lit("</tr></table></body></html>"))
     return F.concat(*parts)
 

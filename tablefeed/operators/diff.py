@@ -18,31 +18,50 @@ UPDATE = "UPDATE"
 DELETE = "DELETE"
 
 
-def change_feed(
-    old: DataFrame,
-    new: DataFrame,
-    key: Sequence[str] = ("docid",),
-    old_extra: Sequence[str] = (),
-    new_extra: Sequence[str] = (),
-) -> DataFrame:
-    """Changes from ``old`` to ``new`` (each one row per key with ``sum``).
+SIDE = "_new"
+
+
+def feed_from_sides(tagged: DataFrame, key: Sequence[str] = ("docid",), extra: Sequence[str] = (), side: str = SIDE) -> DataFrame:
+    """Changes from rows tagged old (``side`` false) and new (``side`` true).
 
-    Only in new: ADD (old_sum null); only in old: DELETE (new_sum null); in
-    both with different sums (null-safe): UPDATE; equal: no row. Extra
-    columns of either side are carried through with ``old_``/``new_`` names.
+    One aggregation per key does all the work: it takes each side's greatest
+    sum (and greatest ``extra`` values, as ``old_x``/``new_x``), notes which
+    sides hold the key, and derives the action. Only in new: ADD (old_sum
+    null); only in old: DELETE (new_sum null); in both with different sums
+    (null-safe): UPDATE; equal: no row. Repeated keys are combined map-side
+    before the single shuffle, so there is no join and a hot key is one row
+    per task by the time it is shuffled.
     """
-    o = old.select(*key, F.col("sum").alias("old_sum"), *[F.col(c).alias(f"old_{c}") for c in old_extra])
-    n = new.select(*key, F.col("sum").alias("new_sum"), *[F.col(c).alias(f"new_{c}") for c in new_extra])
-    # Presence markers tell a missing row from a row whose sum is null.
-    o = o.withColumn("_in_old", F.lit(True))
-    n = n.withColumn("_in_new", F.lit(True))
-    joined = o.join(n, list(key), "full_outer")
+    is_new = F.col(side)
+    is_old = ~F.col(side)
+    aggs = [
+        F.max(F.when(is_old, F.lit(True))).alias("_in_old"),
+        F.max(F.when(is_new, F.lit(True))).alias("_in_new"),
+        F.max(F.when(is_old, F.col("sum"))).alias("old_sum"),
+        F.max(F.when(is_new, F.col("sum"))).alias("new_sum"),
+    ]
+    for c in extra:
+        aggs += [F.max(F.when(is_old, F.col(c))).alias(f"old_{c}"), F.max(F.when(is_new, F.col(c))).alias(f"new_{c}")]
+    per_key = tagged.groupBy(*key).agg(*aggs)
     action = (
         F.when(F.col("_in_old").isNull(), F.lit(ADD))
         .when(F.col("_in_new").isNull(), F.lit(DELETE))
         .when(~F.col("old_sum").eqNullSafe(F.col("new_sum")), F.lit(UPDATE))
     )
-    return joined.withColumn("action", action).where(F.col("action").isNotNull()).drop("_in_old", "_in_new")
+    return per_key.withColumn("action", action).where(F.col("action").isNotNull()).drop("_in_old", "_in_new")
+
+
+def change_feed(
+    old: DataFrame,
+    new: DataFrame,
+    key: Sequence[str] = ("docid",),
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """Changes from snapshot ``old`` to snapshot ``new`` (rows of key and
+    ``sum``; a key may repeat, its greatest sum counts)."""
+    cols = [*key, "sum", *extra]
+    tagged = old.select(*cols, F.lit(False).alias(SIDE)).unionByName(new.select(*cols, F.lit(True).alias(SIDE)))
+    return feed_from_sides(tagged, key, extra)
 
 
 def feed_columns(feed: DataFrame) -> DataFrame:

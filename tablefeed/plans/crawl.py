@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefeed.functions import keys
 from tablefeed.operators import crawl, diff
@@ -53,8 +54,17 @@ def _sides(spark: SparkSession, root: str, spec: crawl.CrawlSpec | None = None)
     )
 
 
-def _feed(spark: SparkSession, root: str, spec: crawl.CrawlSpec | None = None) -> DataFrame:
-    return diff.change_feed(*_sides(spark, root, spec))
+def _tagged(spark: SparkSession, root: str, spec: crawl.CrawlSpec, keep=()) -> DataFrame:
+    """Snapshot rows of both passes in one scan, tagged new (latest pass) or old."""
+    rows = common.source(spark, root).where(F.col(common.PASS_COLUMN).isin(common.EARLIER_PASS, common.LATEST_PASS))
+    snap = crawl.snapshot(rows, spec, keep=[common.PASS_COLUMN, *keep])
+    return snap.withColumn(diff.SIDE, F.col(common.PASS_COLUMN) == F.lit(common.LATEST_PASS))
+
+
+def _feed(spark: SparkSession, root: str, spec: crawl.CrawlSpec | None = None, extra=()) -> DataFrame:
+    """The change feed between the passes: one scan and one aggregation."""
+    spec = spec or common.staff_spec(spark, root)
+    return diff.feed_from_sides(_tagged(spark, root, spec, keep=extra), extra=extra)
 
 
 def crawl_change_feed(spark: SparkSession, root: str, spec: crawl.CrawlSpec | None = None) -> DataFrame:
@@ -89,7 +99,7 @@ def run_change_feed(
     new_snap = crawl.snapshot(common.crawl_pass(spark, root, new_pass), spec).checkpoint()
     if not store.is_committed(spark, feeds, new_pass):
         old_snap = store.read_version(spark, snaps, old_pass)
-        feed = diff.change_feed(crawl.one_per_docid(old_snap), crawl.one_per_docid(new_snap))
+        feed = diff.change_feed(old_snap, new_snap)
         store.write_version(diff.feed_columns(feed), feeds, new_pass)
     store.write_version(new_snap, snaps, new_pass)
     return store.read_version(spark, feeds, new_pass)
@@ -127,11 +137,7 @@ def changed_docs(spark: SparkSession, root: str) -> DataFrame:
 
 def dept_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Changes per department (as stored) and action."""
-    carry = {"dept_code": F.max("dept_code")}
-    spec = common.staff_spec(spark, root)
-    old = pass_snapshot(spark, root, common.EARLIER_PASS, spec, carry=carry, keep=["dept_code"])
-    new = pass_snapshot(spark, root, common.LATEST_PASS, spec, carry=carry, keep=["dept_code"])
-    feed = diff.change_feed(old, new, old_extra=["dept_code"], new_extra=["dept_code"])
+    feed = _feed(spark, root, extra=["dept_code"])
     dept = F.when(F.col("action") == diff.DELETE, F.col("old_dept_code")).otherwise(F.col("new_dept_code"))
     return feed.groupBy(dept.alias("dept_code"), "action").agg(F.count(F.lit(1)).alias("changes"))
 
@@ -139,11 +145,7 @@ def dept_change_summary(spark: SparkSession, root: str) -> DataFrame:
 def late_modifications(spark: SparkSession, root: str) -> DataFrame:
     """Updated docids whose latest last-modified time is missing or older
     than the start of the earlier pass: a time-based crawl misses them."""
-    carry = {common.LAST_MODIFIED: F.max(common.LAST_MODIFIED)}
-    spec = common.staff_spec(spark, root)
-    old = pass_snapshot(spark, root, common.EARLIER_PASS, spec)
-    new = pass_snapshot(spark, root, common.LATEST_PASS, spec, carry=carry, keep=[common.LAST_MODIFIED])
-    feed = diff.change_feed(old, new, new_extra=[common.LAST_MODIFIED])
+    feed = _feed(spark, root, extra=[common.LAST_MODIFIED])
     start = common.crawl_pass(spark, root, common.EARLIER_PASS).agg(F.min(common.EXTRACTED_COLUMN)).scalar()
     lm = F.col(f"new_{common.LAST_MODIFIED}")
     return feed.where((F.col("action") == diff.UPDATE) & (lm.isNull() | (lm < start))).select(
@@ -157,28 +159,35 @@ PRIMARY = "UNICODE_CI_AI"
 
 def diff_collated(spark: SparkSession, root: str, collation: str = PRIMARY) -> DataFrame:
     """Feed that matches records by key value under a collation, so a name
-    whose case or accents changed is one UPDATE instead of DELETE plus ADD."""
+    whose case or accents changed is one UPDATE instead of DELETE plus ADD.
+
+    Per pass, rows with the same match key collapse to the greatest docid and,
+    for it, the greatest sum; both passes are compared in one aggregation.
+    """
     spec = common.staff_spec(spark, root)
-    key_name = spec.key[1] if len(spec.key) > 1 else None
-    keep = list(spec.key)
-
-    def side(pass_no: int) -> DataFrame:
-        snap = crawl.snapshot(common.crawl_pass(spark, root, pass_no), spec, keep=keep)
-        match = [F.col(spec.key[0]).alias("_k0")]
-        if key_name is not None:
-            match += [
-                F.col(key_name).isNull().alias("_knull"),
-                F.collate(F.coalesce(F.col(key_name), F.lit("")), collation).alias("_k1"),
-            ]
-        best = snap.groupBy(*match).agg(F.max(F.struct("docid", "sum")).alias("_best"))
-        return best.select(*[c for c in best.columns if c.startswith("_k")], "_best.docid", "_best.sum")
-
-    match_cols = ["_k0"] + (["_knull", "_k1"] if key_name is not None else [])
-    feed = diff.change_feed(side(common.EARLIER_PASS), side(common.LATEST_PASS), key=match_cols,
-                            old_extra=["docid"], new_extra=["docid"])
-    return feed.select(
-        F.coalesce("new_docid", "old_docid").alias("docid"), "action", "old_sum", "new_sum"
+    tagged = _tagged(spark, root, spec, keep=list(spec.key))
+    match = [F.col(spec.key[0]).alias("_k0")]
+    for i, name in enumerate(spec.key[1:], 1):
+        c = F.col(name)
+        text = c if isinstance(tagged.schema[name].dataType, T.StringType) else c.cast("string")
+        match += [c.isNull().alias(f"_n{i}"), F.collate(F.coalesce(text, F.lit("")), collation).alias(f"_k{i}")]
+    new = F.col(diff.SIDE)
+    best = F.struct("docid", "sum")
+    per = tagged.groupBy(*match).agg(
+        F.max(F.when(~new, best)).alias("_o"), F.max(F.when(new, best)).alias("_n")
+    )
+    action = (
+        F.when(F.col("_o").isNull(), F.lit(diff.ADD))
+        .when(F.col("_n").isNull(), F.lit(diff.DELETE))
+        .when(~F.col("_o.sum").eqNullSafe(F.col("_n.sum")), F.lit(diff.UPDATE))
+    )
+    out = per.select(
+        F.coalesce(F.col("_n.docid"), F.col("_o.docid")).alias("docid"),
+        action.alias("action"),
+        F.col("_o.sum").alias("old_sum"),
+        F.col("_n.sum").alias("new_sum"),
     )
+    return out.where(F.col("action").isNotNull())
 
 
 def row_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -135,11 +135,22 @@ def snapshot_json(spark: SparkSession, root: str) -> DataFrame:
     return snap.select("docid", line.alias("line"))
 
 
-def handle_json(spark: SparkSession, root: str) -> DataFrame:
-    """Row-mode documents as JSON handle lines without null properties."""
-    docs = row_document_feed(spark, root)
+def handle_lines(docs: DataFrame) -> DataFrame:
+    """(docid, handle): each document as one JSON object without null properties."""
     props = []
     for col, prop in DOC_PROPERTIES:
         props.extend([F.lit(prop), F.col(col)])
     doc = F.map_filter(F.create_map(*props), lambda k, v: v.isNotNull())
     return docs.select("docid", F.to_json(F.map_concat(doc, F.col("metadata"))).alias("handle"))
+
+
+def handle_json(spark: SparkSession, root: str) -> DataFrame:
+    """Row-mode documents as JSON handle lines without null properties."""
+    return handle_lines(row_document_feed(spark, root))
+
+
+def run_row_document_feed(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the row-mode documents of the change feed as JSON lines, one
+    document per line, null properties left out."""
+    handle_lines(row_document_feed(spark, root)).select("handle").write.mode("overwrite").text(out)
+    return spark.read.text(out).withColumnRenamed("value", "handle")

@@ -8,10 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.operators import diff
+from tablefeed.operators import crawl, diff
 from tablefeed.operators import snapshots as snaps
 from tablefeed.plans import common
-from tablefeed.plans import crawl as crawl_jobs
 from tablefeed.sources import store
 from tablefeed.sources.tables import read_table
 
@@ -40,8 +39,7 @@ def run_snapshot_import(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def _version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    imported = snapshot_import(spark, root).where(F.col("snap_version") == version)
-    return imported.groupBy("docid").agg(F.max("sum").alias("sum"))
+    return snapshot_import(spark, root).where(F.col("snap_version") == version).select("docid", "sum")
 
 
 def snapshot_version_diff(spark: SparkSession, root: str, old: int = OLDER_VERSION, new: int = LATEST_VERSION) -> DataFrame:
@@ -55,7 +53,8 @@ def snapshot_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def stored_snapshot_diff(spark: SparkSession, root: str, version: int = LATEST_VERSION) -> DataFrame:
     """Latest pass against the latest stored snapshot version."""
     old = _version(spark, root, version)
-    new = crawl_jobs.pass_snapshot(spark, root, common.LATEST_PASS, common.staff_spec(spark, root))
+    spec = common.staff_spec(spark, root)
+    new = crawl.snapshot(common.crawl_pass(spark, root, common.LATEST_PASS), spec)
     return diff.feed_columns(diff.change_feed(old, new))
 
 

@@ -51,9 +51,10 @@ def test_add_minus_delete_is_docid_growth(spark, sf001):
     assert s.get("ADD", 0) - s.get("DELETE", 0) == new - old
 
 
-def test_feed_plan_has_one_exchange_per_side(spark, sf001):
+def test_feed_plan_is_one_scan_and_one_shuffle(spark, sf001):
     plan = jobs.crawl_change_feed(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") <= 2
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

@@ -62,6 +62,13 @@ def test_handle_json_round_trip(spark, sf001):
         assert any(all(h.get(k) == v for k, v in want.items()) for h in lines[d["docid"]])
 
 
+def test_row_documents_written_as_json_lines(spark, sf001, out_dir):
+    written = documents.run_row_document_feed(spark, sf001, out_dir + "/docs")
+    lines = [json.loads(r["handle"]) for r in written.collect()]
+    assert len(lines) == documents.row_document_feed(spark, sf001).count()
+    assert all(v is not None for h in lines for v in h.values())
+
+
 def test_backlog_totals(spark, sf001):
     b = handles.unsent_backlog(spark, sf001).agg(F.sum("handles"), F.sum("unsent")).first()
     f = read_table(spark, sf001, "feed_handles")
