@@ -15,9 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablefeed.operators.policy import guarded_broadcast
 from tablefeed.session import checkpoint_dir
 
 _LOCAL_BITS = 33
+# Largest per-group offset table that is broadcast.
+GROUP_BROADCAST_ROWS = 1_000_000
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
@@ -40,5 +43,7 @@ def with_group_position(
     """1-based position inside each group, groups taken in ``group`` order."""
     full = with_position(df, [*group, *order], "_gpos")
     first = full.groupBy(*group).agg(F.min("_gpos").alias("_first"))
-    out = full.join(first, list(group), "inner")
+    # Few groups (such as passes) would put each group in one task if shuffled
+    # on the group key; the per-group table is broadcast when it is small.
+    out = full.join(guarded_broadcast(first, GROUP_BROADCAST_ROWS), list(group), "inner")
     return out.withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast("bigint")).drop("_gpos", "_first")
