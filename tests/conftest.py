@@ -35,16 +35,27 @@ def sf0001() -> str:
     return os.path.join(_data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def data_dir(request) -> str:
+    """Each folder checked against brute force: a regular one and one with
+    nulls, repeated rows and repeated keys."""
+    return os.path.join(_data_root(), request.param)
+
+
+def duck_for(folder: str):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for name in os.listdir(sf001):
+    for name in os.listdir(folder):
         if name.endswith(".parquet"):
-            con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{os.path.join(sf001, name)}'")
+            con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{os.path.join(folder, name)}'")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_for(sf001)
+
+
 @pytest.fixture()
 def out_dir():
     return tempfile.mkdtemp(prefix="tablefeed-test-out-")

@@ -6,7 +6,7 @@ from tablefeed.operators import crawl, diff
 from tablefeed.plans import common
 from tablefeed.plans import crawl as jobs
 from tablefeed.sources import store
-from tests.conftest import rows_of
+from tests.conftest import duck_for, rows_of
 
 
 def _sql(name):
@@ -18,9 +18,9 @@ def _duck_rows(duck, name):
     return sorted(tuple("" if v is None else str(v) for v in r) for r in duck.sql(_sql(name)).fetchall())
 
 
-def test_change_feed_matches_sql(spark, sf001, duck):
-    got = rows_of(jobs.crawl_change_feed(spark, sf001), ["docid", "action", "old_sum", "new_sum"])
-    assert got == _duck_rows(duck, "crawl_change_feed")
+def test_change_feed_matches_sql(spark, data_dir):
+    got = rows_of(jobs.crawl_change_feed(spark, data_dir), ["docid", "action", "old_sum", "new_sum"])
+    assert got == _duck_rows(duck_for(data_dir), "crawl_change_feed")
 
 
 def test_snapshot_and_summary_match_sql(spark, sf001, duck):

@@ -27,15 +27,15 @@ def _py_b64(s):
         return None
 
 
-def test_handle_parse_matches_python(spark, sf001):
-    rows = read_table(spark, sf001, "feed_handles").collect()
+def test_handle_parse_matches_python(spark, data_dir):
+    rows = read_table(spark, data_dir, "feed_handles").collect()
     want = {}
     for r in rows:
         o = _py_obj(r["handle"])
         if o is None or not isinstance(o.get("doc:docid"), str) or o["doc:docid"] == "":
             continue
         want[r["handle_id"]] = o
-    got = {r["handle_id"]: r for r in handles.handle_parse(spark, sf001).collect()}
+    got = {r["handle_id"]: r for r in handles.handle_parse(spark, data_dir).collect()}
     assert set(got) == set(want)
     for hid, o in want.items():
         g = got[hid]
@@ -84,8 +84,8 @@ def test_restart_resends_each_docid_once_and_skips_after(spark, sf001, out_dir):
     assert second.count() == 0
 
 
-def test_snapshot_import_matches_python(spark, sf001):
-    rows = read_table(spark, sf001, "snapshot_lines").collect()
+def test_snapshot_import_matches_python(spark, data_dir):
+    rows = read_table(spark, data_dir, "snapshot_lines").collect()
     want = set()
     for r in rows:
         o = _py_obj(r["line"])
@@ -93,7 +93,7 @@ def test_snapshot_import_matches_python(spark, sf001):
             continue
         s = o.get("doc:sum")
         want.add((r["line_no"], r["snap_version"], o["doc:docid"], None if s is None else str(s)))
-    got = {tuple(r) for r in snapshots.snapshot_import(spark, sf001).collect()}
+    got = {tuple(r) for r in snapshots.snapshot_import(spark, data_dir).collect()}
     assert got == want
 
 

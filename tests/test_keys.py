@@ -107,9 +107,9 @@ def _py_decode(d):
     return ",".join(out)
 
 
-def test_docid_decode_matches_python(spark, sf001):
-    got = {r["req_id"]: (r["decoded"], r["kind"]) for r in authorization.docid_decode(spark, sf001).collect()}
-    reqs = read_table(spark, sf001, "authz_requests").select("req_id", "docid").collect()
+def test_docid_decode_matches_python(spark, data_dir):
+    got = {r["req_id"]: (r["decoded"], r["kind"]) for r in authorization.docid_decode(spark, data_dir).collect()}
+    reqs = read_table(spark, data_dir, "authz_requests").select("req_id", "docid").collect()
     for r in reqs:
         exp = _py_decode(r["docid"])
         dec, kind = got[r["req_id"]]
@@ -126,8 +126,8 @@ def test_legacy_law_reencodes(spark, sf001):
         assert enc == r["docid"].rstrip("=").replace("+", "-").replace("/", "_")
 
 
-def test_encode_decode_round_trip(spark, sf001):
-    df = rows.docid_encode(spark, sf001)
+def test_encode_decode_round_trip(spark, data_dir):
+    df = rows.docid_encode(spark, data_dir)
     dec = df.select("rec_id", "last_name", keys.decode_docid(F.col("docid")).alias("d")).collect()
     for r in dec:
         assert r["d"] == f"{r['rec_id']},{r['last_name'] or ''}"

@@ -32,18 +32,18 @@ def _py_sniff(b):
     return "text/plain"
 
 
-def test_sniff_matches_python(spark, sf001):
-    rows = read_table(spark, sf001, "attachments").select("att_id", "content").collect()
-    got = {r["att_id"]: r["mimetype"] for r in attachments.mime_sniff(spark, sf001).collect()}
+def test_sniff_matches_python(spark, data_dir):
+    rows = read_table(spark, data_dir, "attachments").select("att_id", "content").collect()
+    got = {r["att_id"]: r["mimetype"] for r in attachments.mime_sniff(spark, data_dir).collect()}
     for r in rows:
         assert got[r["att_id"]] == _py_sniff(r["content"]), r["att_id"]
 
 
-def test_sha1_and_base64_match_python(spark, sf001):
-    rows = {r["att_id"]: r["content"] for r in read_table(spark, sf001, "attachments").collect()}
-    for r in attachments.sha1_bytes(spark, sf001).collect():
+def test_sha1_and_base64_match_python(spark, data_dir):
+    rows = {r["att_id"]: r["content"] for r in read_table(spark, data_dir, "attachments").collect()}
+    for r in attachments.sha1_bytes(spark, data_dir).collect():
         assert r["sha1"] == hashlib.sha1(rows[r["att_id"]] or b"").hexdigest()
-    for r in attachments.content_base64(spark, sf001).collect():
+    for r in attachments.content_base64(spark, data_dir).collect():
         c = rows[r["att_id"]]
         assert r["b64"] == (None if c is None else base64.b64encode(c).decode())
 

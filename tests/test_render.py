@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablefeed.functions import render
 from tablefeed.functions.text import iso_millis_utc, timestamp_text, xml_escape
 from tablefeed.plans import rows
-from tests.conftest import rows_of
+from tests.conftest import duck_for, rows_of
 
 _SCHEMA = (
     "rec_id bigint, last_name string, salary decimal(12,2), rating double, active boolean, "
@@ -101,10 +101,10 @@ def test_layout(spark):
     assert out == "<h1>Kavo</h1>{x}<p>a &lt; b &amp; c &gt; d</p>"
 
 
-def test_row_checksum_matches_sql(spark, sf001, duck):
+def test_row_checksum_matches_sql(spark, data_dir):
     sql = open("tablefeed/plans/sql/row_checksum.sql").read()
-    exp = sorted(tuple("" if v is None else str(v) for v in r) for r in duck.sql(sql).fetchall())
-    assert rows_of(rows.row_checksum(spark, sf001)) == exp
+    exp = sorted(tuple("" if v is None else str(v) for v in r) for r in duck_for(data_dir).sql(sql).fetchall())
+    assert rows_of(rows.row_checksum(spark, data_dir)) == exp
 
 
 def test_escape_function(spark):
