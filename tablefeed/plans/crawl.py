@@ -72,12 +72,18 @@ def crawl_change_feed(spark: SparkSession, root: str, spec: crawl.CrawlSpec | No
     return diff.feed_columns(_feed(spark, root, spec))
 
 
+# Largest share of the earlier documents a feed may delete before the run
+# stops: an empty or truncated source would otherwise delete the index.
+MAX_DELETE_SHARE = 0.5
+
+
 def run_change_feed(
     spark: SparkSession,
     root: str,
     out: str,
     old_pass: int = common.EARLIER_PASS,
     new_pass: int = common.LATEST_PASS,
+    max_delete_share: float | None = MAX_DELETE_SHARE,
 ) -> DataFrame:
     """Write the feed of ``new_pass`` against the stored snapshot of ``old_pass``,
     then store the new snapshot.
@@ -87,6 +93,10 @@ def run_change_feed(
     stored version come from the same data. The feed is written before the
     new snapshot; a rerun after a stop finds the committed feed and does not
     write it again, and only completes the snapshot if it is missing.
+
+    Before anything is written, the share of earlier documents the feed
+    would delete is checked against ``max_delete_share`` (None turns the
+    guard off), so an empty or broken source cannot wipe the index.
     """
     snaps = os.path.join(out, SNAPSHOTS)
     feeds = os.path.join(out, FEEDS)
@@ -99,12 +109,24 @@ def run_change_feed(
     new_snap = crawl.snapshot(common.crawl_pass(spark, root, new_pass), spec).checkpoint()
     if not store.is_committed(spark, feeds, new_pass):
         old_snap = store.read_version(spark, snaps, old_pass)
-        feed = diff.change_feed(old_snap, new_snap)
-        store.write_version(diff.feed_columns(feed), feeds, new_pass)
+        feed = diff.feed_columns(diff.change_feed(old_snap, new_snap)).checkpoint()
+        if max_delete_share is not None:
+            _check_delete_share(feed, old_snap, max_delete_share)
+        store.write_version(feed, feeds, new_pass)
     store.write_version(new_snap, snaps, new_pass)
     return store.read_version(spark, feeds, new_pass)
 
 
+def _check_delete_share(feed: DataFrame, old_snap: DataFrame, limit: float) -> None:
+    deletes = feed.where(F.col("action") == diff.DELETE).count()
+    before = old_snap.select("docid").distinct().count()
+    if before and deletes / before > limit:
+        raise RuntimeError(
+            f"the feed would delete {deletes} of {before} documents (over {limit:.0%}); "
+            "check the source or pass max_delete_share=None"
+        )
+
+
 def diff_inserts(spark: SparkSession, root: str) -> DataFrame:
     return diff.inserts(*_sides(spark, root))
 

@@ -97,3 +97,21 @@ def test_rejects_are_quarantined(spark, sf001, out_dir):
     flags = jobs.row_rejects(spark, sf001)
     assert bad.count() == flags.where("not accepted").count()
     assert flags.count() == common.source(spark, sf001).count()
+
+
+def test_delete_guard_stops_an_emptied_source(spark, sf001, out_dir, tmp_path):
+    jobs.run_crawl_snapshot(spark, sf001, out_dir, 1)
+    empty_root = tmp_path / "tables"
+    empty_root.mkdir()
+    for name in ("crawl_settings", "source_rows"):
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name == "source_rows":
+            df = df.where("pass_no = 1")
+        df.write.parquet(str(empty_root / f"{name}.parquet"))
+    try:
+        jobs.run_change_feed(spark, str(empty_root), out_dir)
+        raised = False
+    except RuntimeError:
+        raised = True
+    assert raised
+    assert not store.is_committed(spark, os.path.join(out_dir, jobs.FEEDS), 2)
