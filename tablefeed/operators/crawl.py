@@ -58,6 +58,7 @@ class CrawlSpec:
 
 
 def docid(df: DataFrame, spec: CrawlSpec) -> Column:
+    """Docid column of each row from the spec's key."""
     return keys.docid(df.schema, spec.key)
 
 
@@ -72,6 +73,7 @@ def html(df: DataFrame, spec: CrawlSpec) -> Column:
 
 
 def checksum(df: DataFrame, spec: CrawlSpec) -> Column:
+    """Lower-case hex SHA-1 of each row's XML rendering."""
     return render.row_checksum(xml(df, spec))
 
 
@@ -91,6 +93,7 @@ def reject_reason(df: DataFrame, spec: CrawlSpec) -> Column:
 
 
 def with_reject_reason(df: DataFrame, spec: CrawlSpec, name: str = "reason") -> DataFrame:
+    """Add the reject reason column (null for rows that render)."""
     return df.withColumn(name, reject_reason(df, spec))
 
 

@@ -26,10 +26,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def valid(parsed: DataFrame) -> DataFrame:
+    """Lines that are snapshot entries."""
     return parsed.where(F.col("reject_reason").isNull())
 
 
 def invalid(parsed: DataFrame) -> DataFrame:
+    """Lines that are not snapshot entries, with their reject reason."""
     return parsed.where(F.col("reject_reason").isNotNull())
 
 

@@ -23,6 +23,7 @@ DEFAULT_PREFIX = 16
 
 
 def attachments(spark: SparkSession, root: str) -> DataFrame:
+    """The attachments table of the folder."""
     return read_table(spark, root, TABLE)
 
 
@@ -40,6 +41,7 @@ def _length() -> F.Column:
 
 
 def content_base64(spark: SparkSession, root: str) -> DataFrame:
+    """Each attachment's content as one-line standard Base64 (null stays null)."""
     a = attachments(spark, root)
     return a.select("att_id", binary.base64_line(F.col(LOB)).alias("b64"))
 
@@ -58,11 +60,13 @@ def lob_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bytes_prefix(spark: SparkSession, root: str, n: int = DEFAULT_PREFIX) -> DataFrame:
+    """The first ``n`` bytes of each attachment, enough for type detection."""
     a = attachments(spark, root)
     return a.select("att_id", binary.prefix(F.col(LOB), n).alias("head"))
 
 
 def mime_sniff(spark: SparkSession, root: str) -> DataFrame:
+    """Media type of each attachment from its leading bytes."""
     a = attachments(spark, root)
     return a.select("att_id", binary.sniff_mime(F.col(LOB)).alias("mimetype"))
 
@@ -74,11 +78,13 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mime_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Policy level and decision (content, no content, excluded) per attachment."""
     t = _typed(spark, root)
     return t.select("att_id", "mimetype", "level", policy.decision(F.col("level")).alias("decision"))
 
 
 def size_policy(spark: SparkSession, root: str, max_bytes: int = policy.DEFAULT_MAX_BYTES) -> DataFrame:
+    """Length, oversize flag and sent length per attachment under a strict size limit."""
     a = attachments(spark, root).select("att_id", _length().alias("length"))
     over = policy.oversize(F.col("length"), max_bytes)
     return a.select(
@@ -87,6 +93,7 @@ def size_policy(spark: SparkSession, root: str, max_bytes: int = policy.DEFAULT_
 
 
 def sha1_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """SHA-1 of each attachment's bytes (null content as zero bytes)."""
     a = attachments(spark, root)
     return a.select("att_id", binary.sha1_hex(F.col(LOB)).alias("sha1"))
 
@@ -138,6 +145,7 @@ def lob_document_feed(spark: SparkSession, root: str, max_bytes: int | None = No
 
 
 def display_url(spark: SparkSession, root: str) -> DataFrame:
+    """Display URL per attachment: its own trimmed URL when set, else a generated one."""
     a = attachments(spark, root)
     did = keys.docid(a.schema, KEY)
     return a.select(
@@ -160,6 +168,7 @@ def attachment_mime_mix(spark: SparkSession, root: str, max_bytes: int = policy.
 
 
 def oversize_report(spark: SparkSession, root: str, max_bytes: int = policy.DEFAULT_MAX_BYTES) -> DataFrame:
+    """Attachments withheld for size, with owner and length, to tune the limit."""
     a = attachments(spark, root).select("att_id", "rec_id", "file_name", F.octet_length(LOB).cast("bigint").alias("length"))
     return a.where(policy.oversize(F.col("length"), max_bytes))
 

@@ -21,6 +21,7 @@ LATEST_PASS = 2
 
 
 def source(spark: SparkSession, root: str) -> DataFrame:
+    """The staff source table (both passes)."""
     return read_table(spark, root, SOURCE)
 
 
@@ -43,6 +44,7 @@ def staff_key(spark: SparkSession, root: str, setting_id: int = DEFAULT_KEY_SETT
 
 
 def staff_spec(spark: SparkSession, root: str, key: tuple[str, ...] | None = None) -> CrawlSpec:
+    """Crawl spec of the staff source: key from the settings, pass columns excluded."""
     src = source(spark, root)
     return CrawlSpec.for_table(
         src.schema,
@@ -58,4 +60,5 @@ def crawl_pass(spark: SparkSession, root: str, pass_no: int) -> DataFrame:
 
 
 def read_settings(spark: SparkSession, root: str) -> DataFrame:
+    """The crawl settings table of the folder."""
     return read_table(spark, root, "crawl_settings")

@@ -128,18 +128,22 @@ def _check_delete_share(feed: DataFrame, old_snap: DataFrame, limit: float) -> N
 
 
 def diff_inserts(spark: SparkSession, root: str) -> DataFrame:
+    """Docids only in the latest pass, with their greatest sum."""
     return diff.inserts(*_sides(spark, root))
 
 
 def diff_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Docids gone from the latest pass, with their greatest earlier sum."""
     return diff.deletes(*_sides(spark, root))
 
 
 def diff_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Docids in both passes whose greatest sums differ."""
     return diff.updates(*_sides(spark, root))
 
 
 def diff_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number of changes per action between the two passes."""
     return diff.summary(_feed(spark, root))
 
 

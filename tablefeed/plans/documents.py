@@ -96,6 +96,7 @@ INTRANET_BASE = "https://intranet.corp.example/"
 
 
 def search_url(spark: SparkSession, root: str, base: str = INTRANET_BASE) -> DataFrame:
+    """Complete and base-URL search URLs of each latest-pass row."""
     rows = common.crawl_pass(spark, root, common.LATEST_PASS)
     return rows.select(
         "rec_id", "last_name", F.col(URL_COLUMN).alias("complete_url"), base_url_join(base, F.col("page_path")).alias("based_url")

@@ -33,6 +33,7 @@ def order_docid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_nulls(spark: SparkSession, root: str, nulls_low: bool = True) -> DataFrame:
+    """Position of each latest-pass row by name with nulls first or last."""
     rows = _latest_with_docid(spark, root).select("rec_id", "last_name", "docid")
     name = F.col("last_name").asc_nulls_first() if nulls_low else F.col("last_name").asc_nulls_last()
     return with_position(rows, [name, F.col("rec_id").asc(), F.col("docid").asc()]).select("pos", "docid", "rec_id")
@@ -62,6 +63,7 @@ CUSTOM_SORT_KEY = "lower(translate(last_name, 'àáâãäåçèéêëìíîïñ
 
 
 def order_custom(spark: SparkSession, root: str, sort_key: str = CUSTOM_SORT_KEY, ascending: bool = False) -> DataFrame:
+    """Position of each latest-pass row under a user sort-key expression."""
     rows = _latest_with_docid(spark, root).select("rec_id", "last_name", "docid")
     return order_by_key(rows, sort_key, ascending).select("pos", "docid", "last_name", "sort_key")
 

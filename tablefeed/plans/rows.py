@@ -19,6 +19,7 @@ def _rows(spark: SparkSession, root: str):
 
 
 def docid_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Docid of every source row."""
     rows, spec = _rows(spark, root)
     return rows.select(*spec.key, crawl.docid(rows, spec).alias("docid"))
 
@@ -38,16 +39,19 @@ def url_codec(spark: SparkSession, root: str, column: str = "last_name") -> Data
 
 
 def row_title(spark: SparkSession, root: str) -> DataFrame:
+    """Document title of every source row."""
     rows, spec = _rows(spark, root)
     return rows.select(*spec.key, render.title(rows.schema, spec.key, spec.title_prefix).alias("title"))
 
 
 def row_xml(spark: SparkSession, root: str) -> DataFrame:
+    """XML rendering (the checksum input) of every source row."""
     rows, spec = _rows(spark, root)
     return rows.select(*spec.key, common.PASS_COLUMN, crawl.xml(rows, spec).alias("xml"))
 
 
 def row_checksum(spark: SparkSession, root: str) -> DataFrame:
+    """Docid and change checksum of every source row."""
     rows, spec = _rows(spark, root)
     return rows.select(
         *spec.key, common.PASS_COLUMN, crawl.docid(rows, spec).alias("docid"), crawl.checksum(rows, spec).alias("sum")
@@ -55,6 +59,7 @@ def row_checksum(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_html(spark: SparkSession, root: str) -> DataFrame:
+    """Default HTML table content of every source row."""
     rows, spec = _rows(spark, root)
     return rows.select(*spec.key, common.PASS_COLUMN, crawl.html(rows, spec).alias("html"))
 
@@ -77,11 +82,13 @@ def row_custom(spark: SparkSession, root: str, template: str = CUSTOM_LAYOUT) ->
 
 
 def xml_escape(spark: SparkSession, root: str, column: str = "body") -> DataFrame:
+    """Escaped text of a column, for rows where it is set."""
     rows = common.source(spark, root).where(F.col(column).isNotNull())
     return rows.select("rec_id", F.col(column), _xml_escape(F.col(column)).alias("escaped"))
 
 
 def temporal_text(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed text forms of the hire date and last-modified time."""
     rows = common.source(spark, root)
     return rows.select(
         "rec_id",

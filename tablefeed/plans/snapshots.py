@@ -23,6 +23,7 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_import(spark: SparkSession, root: str) -> DataFrame:
+    """Valid stored snapshot lines as (line, version, docid, sum)."""
     return snaps.valid(_parsed(spark, root)).select("line_no", "snap_version", "docid", "sum")
 
 
@@ -43,10 +44,12 @@ def _version(spark: SparkSession, root: str, version: int) -> DataFrame:
 
 
 def snapshot_version_diff(spark: SparkSession, root: str, old: int = OLDER_VERSION, new: int = LATEST_VERSION) -> DataFrame:
+    """Change feed between two stored snapshot versions."""
     return diff.feed_columns(diff.change_feed(_version(spark, root, old), _version(spark, root, new)))
 
 
 def snapshot_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Docids a stored version records on several lines."""
     return snaps.conflicts(snapshot_import(spark, root))
 
 

@@ -17,6 +17,7 @@ VERSION_COLUMN = "version"
 
 
 def version_path(table_dir: str, version: int) -> str:
+    """Folder of one version of a table."""
     return os.path.join(table_dir, f"{VERSION_COLUMN}={int(version)}")
 
 
@@ -43,6 +44,7 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    """One version of a table."""
     return spark.read.parquet(version_path(table_dir, version))
 
 
@@ -62,4 +64,5 @@ def write_partitioned(df: DataFrame, table_dir: str, by: str) -> None:
 
 
 def with_version(df: DataFrame, version: int) -> DataFrame:
+    """Add a literal version column."""
     return df.withColumn(VERSION_COLUMN, F.lit(int(version)))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table in a data folder."""
     return os.path.join(root, f"{name}.parquet")
 
 
