@@ -176,13 +176,16 @@ def oversize_report(spark: SparkSession, root: str, max_bytes: int = policy.DEFA
 def attachment_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Attachments whose owner is missing from the latest pass.
 
-    The large object is reduced to its length before any join, so only
-    (att_id, rec_id, bytes) is shuffled.
+    Owners are summarised per rec_id in one scan of the source (present in
+    the earlier pass, in the latest pass), and the large object is reduced
+    to its length before the join, so only (att_id, rec_id, bytes) travels.
     """
     a = attachments(spark, root).select("att_id", "rec_id", F.octet_length(LOB).cast("bigint").alias("bytes"))
-    latest = common.crawl_pass(spark, root, common.LATEST_PASS).select("rec_id").distinct()
-    earlier = common.crawl_pass(spark, root, common.EARLIER_PASS).select("rec_id").distinct().withColumn("_p1", F.lit(True))
-    orphans = a.join(latest, "rec_id", "left_anti")
-    return orphans.join(earlier, "rec_id", "left").select(
+    p = F.col(common.PASS_COLUMN)
+    owners = common.source(spark, root).groupBy("rec_id").agg(
+        F.max(p == common.LATEST_PASS).alias("_p2"), F.max(p == common.EARLIER_PASS).alias("_p1")
+    )
+    joined = a.join(owners, "rec_id", "left")
+    return joined.where(~F.coalesce(F.col("_p2"), F.lit(False))).select(
         "att_id", "rec_id", "bytes", F.coalesce(F.col("_p1"), F.lit(False)).alias("in_pass1")
     )

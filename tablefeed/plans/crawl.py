@@ -46,14 +46,6 @@ def pass_snapshot(
     return crawl.one_per_docid(snap, carry)
 
 
-def _sides(spark: SparkSession, root: str, spec: crawl.CrawlSpec | None = None) -> tuple[DataFrame, DataFrame]:
-    spec = spec or common.staff_spec(spark, root)
-    return (
-        pass_snapshot(spark, root, common.EARLIER_PASS, spec),
-        pass_snapshot(spark, root, common.LATEST_PASS, spec),
-    )
-
-
 def _tagged(spark: SparkSession, root: str, spec: crawl.CrawlSpec, keep=()) -> DataFrame:
     """Snapshot rows of both passes in one scan, tagged new (latest pass) or old."""
     rows = common.source(spark, root).where(F.col(common.PASS_COLUMN).isin(common.EARLIER_PASS, common.LATEST_PASS))
@@ -129,17 +121,20 @@ def _check_delete_share(feed: DataFrame, old_snap: DataFrame, limit: float) -> N
 
 def diff_inserts(spark: SparkSession, root: str) -> DataFrame:
     """Docids only in the latest pass, with their greatest sum."""
-    return diff.inserts(*_sides(spark, root))
+    feed = _feed(spark, root)
+    return feed.where(F.col("action") == diff.ADD).select("docid", F.col("new_sum").alias("sum"))
 
 
 def diff_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Docids gone from the latest pass, with their greatest earlier sum."""
-    return diff.deletes(*_sides(spark, root))
+    feed = _feed(spark, root)
+    return feed.where(F.col("action") == diff.DELETE).select("docid", F.col("old_sum").alias("sum"))
 
 
 def diff_updates(spark: SparkSession, root: str) -> DataFrame:
     """Docids in both passes whose greatest sums differ."""
-    return diff.updates(*_sides(spark, root))
+    feed = _feed(spark, root)
+    return feed.where(F.col("action") == diff.UPDATE).select("docid", "old_sum", "new_sum")
 
 
 def diff_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -78,9 +78,12 @@ def compare_collated(spark: SparkSession, root: str) -> DataFrame:
     """Per record present in both passes, its pass-1 and pass-2 names compared
     at each strength."""
     src = common.source(spark, root)
-    p1 = src.where(F.col(common.PASS_COLUMN) == common.EARLIER_PASS).groupBy("rec_id").agg(F.max("last_name").alias("a"))
-    p2 = src.where(F.col(common.PASS_COLUMN) == common.LATEST_PASS).groupBy("rec_id").agg(F.max("last_name").alias("b"))
-    pairs = p1.join(p2, "rec_id", "inner").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    p = F.col(common.PASS_COLUMN)
+    # One scan and one aggregation: each pass's greatest name per record.
+    pairs = src.groupBy("rec_id").agg(
+        F.max(F.when(p == common.EARLIER_PASS, F.col("last_name"))).alias("a"),
+        F.max(F.when(p == common.LATEST_PASS, F.col("last_name"))).alias("b"),
+    ).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     entries = [
         F.struct(F.lit(s).alias("strength"), compare(F.col("a"), F.col("b"), c).alias("cmp"))
         for s, c in STRENGTHS.items()
