@@ -39,7 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder on the cluster")
+    # The setting is static once the session exists, so a local session
+    # without it registers the folder with the context only.
     path = tempfile.mkdtemp(prefix="tablefeed-checkpoint-")
     sc.setCheckpointDir(path)
-    spark.conf.set(CHECKPOINT_CONF, path)
-    return path
+    return sc.getCheckpointDir() or path

@@ -21,7 +21,6 @@ def spark():
     if not s.conf.get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="tablefeed-test-ckpt-")
         s.sparkContext.setCheckpointDir(path)
-        s.conf.set("spark.checkpoint.dir", path)
     yield s
 
 
