@@ -20,6 +20,9 @@ LOB = "content"
 DISPLAY_URL = "fetch_url"
 LOB_SETTING = 4
 DEFAULT_PREFIX = 16
+# Columns the media-type policy adds to an attachment row; they describe the
+# row but are not part of it, so they stay out of its rendering.
+POLICY_COLUMNS = ("mimetype", "level")
 
 
 def attachments(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +102,9 @@ def sha1_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _other_columns(df: DataFrame) -> list[str]:
-    """Attachment columns rendered into the checksum: all but content and last-modified."""
-    return [c for c in df.columns if c not in (LOB, common.LAST_MODIFIED)]
+    """Attachment columns rendered into the checksum: the row's own columns
+    except content and last-modified."""
+    return [c for c in df.columns if c not in (LOB, common.LAST_MODIFIED, *POLICY_COLUMNS)]
 
 
 def _sendable(max_bytes: int) -> F.Column:
@@ -127,7 +131,7 @@ def lob_document_feed(spark: SparkSession, root: str, max_bytes: int | None = No
     sendable = _sendable(limit)
     did = keys.docid(t.schema, KEY)
     used_url = blank_to_null(F.col(DISPLAY_URL)).isNotNull()
-    meta_cols = [c for c in t.columns if c not in ("mimetype", "level")]
+    meta_cols = [c for c in t.columns if c not in POLICY_COLUMNS]
     meta = metadata_map(
         t.schema, meta_cols, skip=[*KEY, LOB, common.LAST_MODIFIED], skip_when_set={DISPLAY_URL: used_url}
     )
