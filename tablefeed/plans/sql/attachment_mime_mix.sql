@@ -1,4 +1,4 @@
--- Attachments, bytes and oversize count per media type and decision (DuckDB, time zone UTC).
+-- Attachments, bytes and oversize count per media type and decision (DuckDB).
 WITH a AS (
   SELECT *, hex(coalesce(content, ''::BLOB)) AS h, CAST(octet_length(coalesce(content, ''::BLOB)) AS BIGINT) AS len FROM attachments
 ), s AS (

@@ -1,4 +1,4 @@
--- Rows, nulls, blank texts and longest text form per pass and crawl column (DuckDB, time zone UTC).
+-- Rows, nulls, blank texts and longest text form per pass and crawl column (DuckDB).
 WITH t AS (
   SELECT rec_id, last_name, pass_no,
     first_name, email, dept_code, doc_url, page_path, body,
@@ -9,8 +9,8 @@ WITH t AS (
          ELSE CAST(rating AS VARCHAR) END AS v_rating,
     CAST(active AS VARCHAR) AS v_active, CAST(hired_on AS VARCHAR) AS v_hired_on,
     CASE WHEN modified_at IS NULL THEN NULL ELSE
-      strftime(CAST(modified_at AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') || '.' ||
-      coalesce(nullif(rtrim(lpad(CAST(microsecond(CAST(modified_at AS TIMESTAMP)) % 1000000 AS VARCHAR), 6, '0'), '0'), ''), '0')
+      strftime(timezone('UTC', modified_at), '%Y-%m-%d %H:%M:%S') || '.' ||
+      coalesce(nullif(rtrim(lpad(CAST(microsecond(timezone('UTC', modified_at)) % 1000000 AS VARCHAR), 6, '0'), '0'), ''), '0')
     END AS v_modified_at,
     doc_url AS v_doc_url, page_path AS v_page_path, body AS v_body
   FROM source_rows

@@ -1,5 +1,5 @@
 -- Documents to resend after a stop: each docid whose latest parsed handle was never acknowledged,
--- numbered in queue order (DuckDB, time zone UTC).
+-- numbered in queue order (DuckDB).
 WITH p AS (
   SELECT handle_id, queued_at, acked_at, handle AS j FROM feed_handles
   WHERE json_valid(handle) AND json_type(handle) = 'OBJECT'

@@ -1,4 +1,4 @@
--- Page of every latest-pass row when walking keyset pages of at most 500 rows plus edge ties (DuckDB, time zone UTC).
+-- Page of every latest-pass row when walking keyset pages of at most 500 rows plus edge ties (DuckDB).
 WITH RECURSIVE g AS (
   SELECT rec_id, count(*) AS n, row_number() OVER (ORDER BY rec_id) AS i FROM source_rows WHERE pass_no = 2 AND rec_id > -1 GROUP BY rec_id
 ), walk AS (

@@ -1,4 +1,4 @@
--- One feed document per attachment not excluded by the media-type policy (DuckDB, time zone UTC).
+-- One feed document per attachment not excluded by the media-type policy (DuckDB).
 WITH a AS (
   SELECT *, hex(coalesce(content, ''::BLOB)) AS h, CAST(octet_length(coalesce(content, ''::BLOB)) AS BIGINT) AS len FROM attachments
 ), s AS (
@@ -31,7 +31,7 @@ WITH a AS (
 SELECT docid, mimetype, CASE WHEN sent THEN to_base64(coalesce(content, ''::BLOB)) END AS content,
   CASE WHEN sent THEN len ELSE 0 END AS length, sha1(CASE WHEN level > 0 AND len <= 1048576 THEN coalesce(content, ''::BLOB) ELSE ''::BLOB END || encode('<html><title>' || 'Database Connector Result att_id=' || CAST(att_id AS VARCHAR) || '</title><body><table border="1"><tr bgcolor="#9acd32"><th>att_id</th><th>rec_id</th><th>version</th><th>file_name</th><th>fetch_url</th></tr><tr>' || '<td>' || CAST(att_id AS VARCHAR) || '</td><td>' || CAST(rec_id AS VARCHAR) || '</td><td>' || replace(replace(replace(coalesce(version, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || '</td><td>' || replace(replace(replace(coalesce(file_name, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || '</td><td>' || replace(replace(replace(coalesce(fetch_url, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || '</td></tr></table></body></html>')) AS sum,
   CASE WHEN u IS NOT NULL AND u <> '' THEN u ELSE 'dbconnector://staff.localhost/' || docid END AS displayurl,
-  CASE WHEN modified_at IS NULL THEN NULL ELSE strftime(CAST(modified_at AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S') || '.' || lpad(CAST(microsecond(CAST(modified_at AS TIMESTAMP)) % 1000000 // 1000 AS VARCHAR), 3, '0') || 'Z' END AS lastmodified, 'false' AS ispublic,
+  CASE WHEN modified_at IS NULL THEN NULL ELSE strftime(timezone('UTC', modified_at), '%Y-%m-%dT%H:%M:%S') || '.' || lpad(CAST(microsecond(timezone('UTC', modified_at)) % 1000000 // 1000 AS VARCHAR), 3, '0') || 'Z' END AS lastmodified, 'false' AS ispublic,
   map_from_entries(list_filter([
     {'k': 'rec_id', 'v': CAST(rec_id AS VARCHAR)}, {'k': 'version', 'v': version}, {'k': 'file_name', 'v': file_name},
     {'k': 'fetch_url', 'v': CASE WHEN u IS NOT NULL AND u <> '' THEN NULL ELSE fetch_url END}], lambda e: e.v IS NOT NULL)) AS metadata

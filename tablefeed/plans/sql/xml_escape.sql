@@ -1,2 +1,2 @@
--- Bodies with & < > escaped (DuckDB, time zone UTC).
+-- Bodies with & < > escaped (DuckDB).
 SELECT rec_id, body, replace(replace(replace(body, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') AS escaped FROM source_rows WHERE body IS NOT NULL
