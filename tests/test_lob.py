@@ -87,3 +87,36 @@ def test_orphans(spark, sf001):
     o = attachments.attachment_orphans(spark, sf001)
     latest = read_table(spark, sf001, "source_rows").where("pass_no = 2").select("rec_id")
     assert o.join(latest, "rec_id").count() == 0
+
+
+def _write_tables(spark, folder, tables):
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def _att_html(att_id, rec_id, version, file_name, fetch_url):
+    cells = [str(att_id), str(rec_id), version, file_name, fetch_url or ""]
+    esc = [c.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;") for c in cells]
+    return (
+        f"<html><title>Database Connector Result att_id={att_id}</title><body><table border=\"1\">"
+        '<tr bgcolor="#9acd32"><th>att_id</th><th>rec_id</th><th>version</th><th>file_name</th><th>fetch_url</th></tr>'
+        "<tr>" + "".join(f"<td>{c}</td>" for c in esc) + "</tr></table></body></html>"
+    )
+
+
+def test_lob_checksum_renders_only_the_row_columns(spark, out_dir):
+    # Small made-up attachments: a PDF kept with content, a ZIP whose policy
+    # level withholds content, a null content, and a file name with markup.
+    att_schema = "att_id bigint, rec_id bigint, version string, file_name string, content binary, fetch_url string, modified_at timestamp"
+    rows = [
+        (1, 10, "1.0.0", "a.pdf", b"%PDF-1.4 body", "http://x/a", None),
+        (2, 11, "2.0.0", "b.zip", b"PK\x03\x04zip", None, None),
+        (3, 12, "3.0.0", "c<&>.txt", None, " ", None),
+    ]
+    levels = [("application/zip", 0), ("application/pdf", 4)]
+    _write_tables(spark, out_dir, {"attachments": (rows, att_schema), "mime_levels": (levels, "mimetype string, level int")})
+    got = {r["att_id"]: r["sum"] for r in attachments.lob_checksum(spark, out_dir).collect()}
+    sent = {1: b"%PDF-1.4 body", 2: b"", 3: b""}
+    for att_id, rec_id, version, file_name, _, fetch_url, _ in rows:
+        html = _att_html(att_id, rec_id, version, file_name, fetch_url).encode("utf-8")
+        assert got[att_id] == hashlib.sha1(sent[att_id] + html).hexdigest(), att_id
