@@ -7,9 +7,14 @@ is the greatest key delivered, so a restarted query resumes after it from
 its checkpoint. The key may be a list of columns (compared in order);
 integers, dates and timestamps are supported.
 
-Planning a batch reads only the key columns, with ``key > cursor`` pushed
-into the Parquet reader, so row groups already delivered are skipped by their
-statistics. Reading is split by row group across tasks.
+Planning a batch never gathers the remaining table on the driver. Row
+groups are visited in order of the smallest value of their first key column
+(from the Parquet footer statistics, read once per file); only their key
+columns are read, with ``key > cursor`` pushed into the reader, and at most
+``maxRowsPerBatch`` candidate keys are kept. The visit stops as soon as the
+next row group starts above the current batch edge, so on a table laid out by
+key a batch reads about one row group. Reading is split by row group across
+tasks, and only row groups whose key range meets the batch get a task.
 """
 
 from __future__ import annotations
@@ -30,6 +35,27 @@ DEFAULT_MAX_ROWS = 500
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class _GroupStats:
+    """Smallest and greatest value of the first key column in one row group
+    (None when the footer holds no usable statistics)."""
+
+    def __init__(self, path: str, row_group: int, lo: int | None, hi: int | None):
+        self.path = path
+        self.row_group = row_group
+        self.lo = lo
+        self.hi = hi
+
+    def may_hold_after(self, first: int | None) -> bool:
+        return first is None or self.hi is None or self.hi >= first
+
+    def may_hold_upto(self, first: int | None) -> bool:
+        return first is None or self.lo is None or self.lo <= first
+
+
+def _stat_value(v) -> int | None:
+    return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+
 class _RowGroup(InputPartition):
     def __init__(self, path: str, row_group: int, start: list, end: list):
         self.path = path
@@ -89,6 +115,8 @@ class _Reader(DataSourceStreamReader):
         self.equals = json.loads(options.get("equals", "{}"))
         self.columns = [f.name for f in schema.fields]
         self.current = None
+        # Footer statistics per file; Parquet files do not change once written.
+        self._stats: dict[str, list[_GroupStats]] = {}
 
     def _dataset(self):
         import pyarrow.dataset as ds
@@ -112,31 +140,72 @@ class _Reader(DataSourceStreamReader):
     def initialOffset(self) -> dict:
         return {"cursor": self.start}
 
+    def _groups(self, dataset) -> list[tuple[object, _GroupStats]]:
+        """Every row group of the table with its first-key statistics; footers
+        are read only for files not seen before."""
+        import pyarrow as pa
+
+        first = self.keys[0]
+        integer_key = pa.types.is_integer(dataset.schema.field(first).type)
+        out = []
+        for frag in dataset.get_fragments():
+            stats = self._stats.get(frag.path)
+            if stats is None:
+                md = frag.metadata
+                names = md.schema.names
+                idx = names.index(first) if first in names else None
+                stats = []
+                for rg in range(md.num_row_groups):
+                    st = md.row_group(rg).column(idx).statistics if integer_key and idx is not None else None
+                    usable = st is not None and st.has_min_max
+                    lo = _stat_value(st.min) if usable else None
+                    hi = _stat_value(st.max) if usable else None
+                    stats.append(_GroupStats(frag.path, rg, lo, hi))
+                self._stats[frag.path] = stats
+            out.extend((frag, g) for g in stats)
+        return out
+
     def latestOffset(self) -> dict:
         import numpy as np
 
         begin = self.current if self.current is not None else self.initialOffset()
+        cursor = begin["cursor"]
         dataset = self._dataset()
-        table = dataset.to_table(columns=self.keys, filter=self._filter(dataset, begin["cursor"]))
-        if table.num_rows == 0:
+        flt = self._filter(dataset, cursor)
+        first = cursor[0] if cursor is not None else None
+        groups = [(f, g) for f, g in self._groups(dataset) if g.may_hold_after(first)]
+        # Groups without statistics first, then by their smallest first key.
+        groups.sort(key=lambda fg: (fg[1].lo is not None, fg[1].lo if fg[1].lo is not None else 0))
+        best = None
+        for frag, g in groups:
+            if best is not None and len(best[0]) >= self.max_rows and g.lo is not None and g.lo > best[0][self.max_rows - 1]:
+                break
+            table = frag.subset(row_group_ids=[g.row_group]).to_table(columns=self.keys, filter=flt)
+            if table.num_rows == 0:
+                continue
+            cols = [_as_int(table.column(k).combine_chunks()) for k in self.keys]
+            if best is not None:
+                cols = [np.concatenate([b, c]) for b, c in zip(best, cols)]
+            order = np.lexsort(tuple(reversed(cols)))[: self.max_rows]
+            best = [c[order] for c in cols]
+        if best is None:
             self.current = begin
             return begin
-        cols = [_as_int(table.column(k).combine_chunks()) for k in self.keys]
-        take = min(self.max_rows, table.num_rows)
-        order = np.lexsort(tuple(reversed(cols)))
-        edge = order[take - 1]
-        end = {"cursor": [int(c[edge]) for c in cols]}
+        edge = len(best[0]) - 1
+        end = {"cursor": [int(c[edge]) for c in best]}
         self.current = end
         return end
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         if self.current is None:
             self.current = end
-        parts = []
-        for frag in self._dataset().get_fragments():
-            for rg in range(frag.metadata.num_row_groups):
-                parts.append(_RowGroup(frag.path, rg, start["cursor"], end["cursor"]))
-        return parts
+        lo = start["cursor"][0] if start["cursor"] is not None else None
+        hi = end["cursor"][0] if end["cursor"] is not None else None
+        return [
+            _RowGroup(g.path, g.row_group, start["cursor"], end["cursor"])
+            for _, g in self._groups(self._dataset())
+            if g.may_hold_after(lo) and g.may_hold_upto(hi)
+        ]
 
     def read(self, partition: _RowGroup) -> Iterator:
         import pyarrow.dataset as ds
