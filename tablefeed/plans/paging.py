@@ -27,12 +27,20 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _row_order():
-    return [F.col("rec_id").asc(), F.col("docid").asc(), F.col("body").asc_nulls_first()]
+    """Key order of rows: rec_id, then docid.
+
+    The full order breaks remaining ties by body text, but rows tied on
+    (rec_id, docid) have equal rec_id and last_name (a docid encodes both), so
+    they are alike in every column these jobs return and their order among
+    themselves cannot change a result. Leaving the body out keeps large text
+    out of the global sort, its shuffle and the checkpoint.
+    """
+    return [F.col("rec_id").asc(), F.col("docid").asc()]
 
 
 def page_offset(spark: SparkSession, root: str, skip: int = 1000, size: int = PAGE_ROWS) -> DataFrame:
     """Rows at positions skip+1 .. skip+size of the key order."""
-    rows = _latest(spark, root).select("rec_id", "last_name", "docid", "body")
+    rows = _latest(spark, root).select("rec_id", "last_name", "docid")
     if skip + size <= TOP_K_LIMIT:
         page = rows.orderBy(*_row_order()).offset(skip).limit(size)
         w = Window.orderBy(*_row_order())
@@ -56,7 +64,7 @@ def page_numbers(spark: SparkSession, root: str, size: int = PAGE_ROWS) -> DataF
     """The 0-based page of every row of each pass, in key order."""
     spec = common.staff_spec(spark, root)
     rows = common.source(spark, root)
-    rows = rows.withColumn("docid", crawl.docid(rows, spec)).select(common.PASS_COLUMN, "rec_id", "last_name", "docid", "body")
+    rows = rows.withColumn("docid", crawl.docid(rows, spec)).select(common.PASS_COLUMN, "rec_id", "last_name", "docid")
     pos = with_group_position(rows, [common.PASS_COLUMN], _row_order(), "k")
     return pos.select(common.PASS_COLUMN, "rec_id", "last_name", F.floor((F.col("k") - 1) / F.lit(size)).cast("bigint").alias("page"))
 
