@@ -65,6 +65,6 @@ f AS (
   FROM source_rows s
 )
 SELECT sr.docid, ff.action, rec_id, last_name, first_name, email, dept_code, salary, rating, active, hired_on,
-  modified_at, doc_url, page_path, body, pass_no, extracted_at
+  timezone('UTC', modified_at) AS modified_at, doc_url, page_path, body, pass_no, timezone('UTC', extracted_at) AS extracted_at
 FROM sr JOIN ff ON sr.docid = ff.docid
 WHERE sr.pass_no = 2 AND ff.action IN ('ADD', 'UPDATE')

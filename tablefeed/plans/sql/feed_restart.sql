@@ -9,5 +9,5 @@ WITH p AS (
     row_number() OVER (PARTITION BY json_extract_string(j, '$."doc:docid"') ORDER BY queued_at DESC, handle_id DESC) AS latest
   FROM p
 )
-SELECT row_number() OVER (ORDER BY queued_at, handle_id) AS seq, docid, action, handle_id, queued_at
+SELECT row_number() OVER (ORDER BY queued_at, handle_id) AS seq, docid, action, handle_id, timezone('UTC', queued_at) AS queued_at
 FROM d WHERE latest = 1 AND acked_at IS NULL
