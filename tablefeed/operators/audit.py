@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tablefeed.functions import keys
 from tablefeed.functions.text import is_blank, value_text
 from tablefeed.operators.policy import guarded_broadcast
+from tablefeed.session import checkpoint_dir
 
 NULL_KEY = "null_key"
 DUPLICATE_DOCID = "duplicate_docid"
@@ -24,16 +25,22 @@ def key_findings(rows: DataFrame, key: Sequence[str], group: Sequence[str], row_
     docids held by more than one row.
 
     Counting is a narrow aggregate on (group, docid); only rows of duplicated
-    docids are compared column by column to count distinct rows.
+    docids are compared column by column to count distinct rows. The docids
+    with a finding are written once to the shared checkpoint folder, so both
+    findings and the size check of the duplicate set read that small table
+    instead of aggregating the source again: two passes over the rows in all,
+    one over the key columns and one over the rows of duplicated docids.
     """
     did = keys.docid(rows.schema, key)
     letters = keys.docid_letters(rows.schema, key)
     narrow = rows.select(*group, did.alias("docid"), F.contains(letters, F.lit(keys.LETTER_NULL)).alias("_null"))
     per = narrow.groupBy(*group, "docid").agg(F.count(F.lit(1)).alias("rows"), F.max("_null").alias("_null"))
-    nulls = per.where(F.col("_null")).select(
+    checkpoint_dir(rows.sparkSession)
+    flagged = per.where(F.col("_null") | (F.col("rows") > 1)).checkpoint()
+    nulls = flagged.where(F.col("_null")).select(
         *group, F.lit(NULL_KEY).alias("finding"), "docid", "rows", F.lit(None).cast("bigint").alias("distinct_rows")
     )
-    dups = per.where(F.col("rows") > 1).select(*group, "docid", "rows")
+    dups = flagged.where(F.col("rows") > 1).select(*group, "docid", "rows")
     dup_keys = guarded_broadcast(dups.select(*group, "docid"), DUPLICATE_BROADCAST_ROWS)
     wide = rows.select(*group, did.alias("docid"), F.struct(*row_columns).alias("_row"))
     distinct = wide.join(dup_keys, [*group, "docid"], "left_semi").groupBy(*group, "docid").agg(
