@@ -44,8 +44,16 @@ def _version(spark: SparkSession, root: str, version: int) -> DataFrame:
 
 
 def snapshot_version_diff(spark: SparkSession, root: str, old: int = OLDER_VERSION, new: int = LATEST_VERSION) -> DataFrame:
-    """Change feed between two stored snapshot versions."""
-    return diff.feed_columns(diff.change_feed(_version(spark, root, old), _version(spark, root, new)))
+    """Change feed between two stored snapshot versions.
+
+    Both versions come from one scan and one parse of the lines, tagged old or
+    new, and one aggregation per docid gives the feed.
+    """
+    if old == new:
+        return diff.feed_columns(diff.change_feed(_version(spark, root, old), _version(spark, root, new)))
+    both = snapshot_import(spark, root).where(F.col("snap_version").isin(old, new))
+    tagged = both.select("docid", "sum", (F.col("snap_version") == F.lit(new)).alias(diff.SIDE))
+    return diff.feed_columns(diff.feed_from_sides(tagged))
 
 
 def snapshot_conflicts(spark: SparkSession, root: str) -> DataFrame:
