@@ -106,3 +106,19 @@ def test_snapshot_json_law(spark, sf001):
 
 def test_version_diff_self_is_empty(spark, sf001):
     assert snapshots.snapshot_version_diff(spark, sf001, 7, 7).count() == 0
+
+
+def test_utf8_text_replaces_invalid_sequences(spark):
+    import random
+
+    from tablefeed.functions.binary import utf8_text
+
+    # Made-up byte strings: truncated, overlong, surrogate and out-of-range
+    # sequences, valid multi-byte text, and random bytes.
+    cases = [b"", b"ok", b"\xff", b"a\xc3", b"\xe2\x82", b"\xed\xa0\x80", b"\xf0\x9f\x98", b"\xc0\xaf",
+             b"\xf4\x90\x80\x80", b"x\x80y", "é€😀".encode()]
+    rnd = random.Random(7)
+    cases += [bytes(rnd.randrange(256) for _ in range(rnd.randint(0, 12))) for _ in range(200)]
+    df = spark.createDataFrame(list(enumerate(cases)), "i int, b binary")
+    got = {r["i"]: r["t"] for r in df.select("i", utf8_text(F.col("b")).alias("t")).collect()}
+    assert all(got[i] == c.decode("utf-8", "replace") for i, c in enumerate(cases))
