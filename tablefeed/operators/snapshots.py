@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.operators.handles import json_object
+from tablefeed.operators.handles import json_object, text_valued
 
 P_DOCID = "doc:docid"
 P_SUM = "doc:sum"
@@ -18,8 +18,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``docid``, ``sum`` and ``reject_reason`` (null for valid lines)."""
     obj = json_object(F.col(line_col))
     docid = obj[P_DOCID]
-    reason = F.when(obj.isNull(), F.lit(REASON_UNPARSABLE)).when(
-        docid.isNull() | (F.length(docid) == 0), F.lit(REASON_NO_DOCID)
+    reason = (
+        F.when(obj.isNull(), F.lit(REASON_UNPARSABLE))
+        .when(docid.isNull() | (F.length(docid) == 0), F.lit(REASON_NO_DOCID))
+        .when(~text_valued(F.col(line_col), P_DOCID), F.lit(REASON_NO_DOCID))
     )
     base = lines.drop("docid", "sum", "reject_reason")
     return base.select("*", docid.alias("docid"), obj[P_SUM].alias("sum"), reason.alias("reject_reason"))

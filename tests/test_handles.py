@@ -122,3 +122,28 @@ def test_utf8_text_replaces_invalid_sequences(spark):
     df = spark.createDataFrame(list(enumerate(cases)), "i int, b binary")
     got = {r["i"]: r["t"] for r in df.select("i", utf8_text(F.col("b")).alias("t")).collect()}
     assert all(got[i] == c.decode("utf-8", "replace") for i, c in enumerate(cases))
+
+
+def test_docid_must_be_json_text(spark):
+    from tablefeed.operators.handles import with_properties
+
+    # Made-up handle lines: text docids (plain, spaced, escaped key), and
+    # docids of other JSON types, empty or missing.
+    lines = {
+        '{"doc:docid":"a/b","x":1}': None,
+        '{"doc:docid" : "s"}': None,
+        '{"doc\\u003adocid":"esc"}': None,
+        '{"doc:docid":123}': "no_docid",
+        '{"doc:docid":true}': "no_docid",
+        '{"doc:docid":{"k":1}}': "no_docid",
+        '{"doc:docid":null}': "no_docid",
+        '{"doc:docid":""}': "no_docid",
+        '{"other":"x"}': "no_docid",
+        '{bad': "unparsable",
+    }
+    df = spark.createDataFrame([(t,) for t in lines], "handle string")
+    got = {r["handle"]: r["reject_reason"] for r in with_properties(df).select("handle", "reject_reason").collect()}
+    assert got == lines
+    snap = ops.parse_lines(spark.createDataFrame([(t,) for t in lines], "line string"))
+    got = {r["line"]: r["reject_reason"] for r in snap.select("line", "reject_reason").collect()}
+    assert got == lines
