@@ -12,6 +12,7 @@ from tablefeed.operators import crawl, diff
 from tablefeed.operators.settings import resolve_key
 from tablefeed.plans import common
 from tablefeed.plans import crawl as crawl_jobs
+from tablefeed.sources import store
 
 URL_COLUMN = "doc_url"
 BASE_URL_SETTING = 3
@@ -153,5 +154,5 @@ def handle_json(spark: SparkSession, root: str) -> DataFrame:
 def run_row_document_feed(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the row-mode documents of the change feed as JSON lines, one
     document per line, null properties left out."""
-    handle_lines(row_document_feed(spark, root)).select("handle").write.mode("overwrite").text(out)
-    return spark.read.text(out).withColumnRenamed("value", "handle")
+    path = store.write_new(handle_lines(row_document_feed(spark, root)).select("handle"), out, fmt="text")
+    return spark.read.text(path).withColumnRenamed("value", "handle")

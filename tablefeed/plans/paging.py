@@ -98,8 +98,8 @@ def run_keyset_traversal(
     state_dir = os.path.join(out, "cursor")
     pages_dir = os.path.join(out, "pages")
     state = {"cursor": START_CURSOR, "page": 0}
-    if store.is_committed_path(spark, state_dir):
-        row = spark.read.parquet(state_dir).first()
+    if store.latest(spark, state_dir) is not None:
+        row = store.read_latest(spark, state_dir).first()
         state = {"cursor": int(row["cursor"]), "page": int(row["page"])}
     done = 0
     while max_pages is None or done < max_pages:
@@ -107,14 +107,12 @@ def run_keyset_traversal(
         first = page.limit(1).collect()
         if not first:
             break
-        page.select("rec_id", "last_name", "page").write.mode("overwrite").parquet(
-            os.path.join(pages_dir, f"page={state['page']}")
-        )
+        store.write_new(page.select("rec_id", "last_name", "page"), os.path.join(pages_dir, f"page={state['page']}"))
         state = {"cursor": int(first[0]["next_cursor"]), "page": state["page"] + 1}
-        spark.createDataFrame([(state["cursor"], state["page"])], "cursor bigint, page int").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(state_dir)
+        cursor = spark.createDataFrame([(state["cursor"], state["page"])], "cursor bigint, page int").coalesce(1)
+        store.write_new(cursor, state_dir)
         done += 1
-    if not store.is_committed_path(spark, state_dir):
+    pages = store.read_each_latest(spark, pages_dir)
+    if not pages:
         return spark.createDataFrame([], "rec_id bigint, last_name string, page int")
-    return spark.read.parquet(pages_dir).select("rec_id", "last_name", F.col("page").cast("int"))
+    return spark.read.parquet(*pages).select("rec_id", "last_name", F.col("page").cast("int"))

@@ -31,12 +31,11 @@ def run_snapshot_import(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the valid lines as a snapshot table partitioned by version and
     the invalid lines with their reason to a quarantine table."""
     parsed = _parsed(spark, root)
-    snaps.invalid(parsed).select("line_no", "snap_version", "line", F.col("reject_reason").alias("reason")).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out, "quarantine", "snapshot_lines"))
+    bad = snaps.invalid(parsed).select("line_no", "snap_version", "line", F.col("reject_reason").alias("reason"))
+    store.write_new(bad, os.path.join(out, "quarantine", "snapshot_lines"))
     good = snaps.valid(parsed).select("line_no", "snap_version", "docid", "sum")
-    store.write_partitioned(good, os.path.join(out, "stored_snapshots"), "snap_version")
-    return spark.read.parquet(os.path.join(out, "stored_snapshots"))
+    path = store.write_partitioned(good, os.path.join(out, "stored_snapshots"), "snap_version")
+    return spark.read.parquet(path)
 
 
 def _version(spark: SparkSession, root: str, version: int) -> DataFrame:

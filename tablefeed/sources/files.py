@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.operators.policy import guarded_broadcast
+from tablefeed.sources import store
 
 # Largest metadata table broadcast onto the files instead of shuffled.
 METADATA_BROADCAST_ROWS = 1_000_000
@@ -44,6 +45,7 @@ def load_lob_folder(
     return found.unionByName(missing)
 
 
-def write_lob_table(df: DataFrame, path: str, key: str) -> None:
-    """Write the loaded large objects as a Parquet table, replacing it."""
-    df.repartition(key).write.mode("overwrite").parquet(path)
+def write_lob_table(df: DataFrame, folder: str, key: str) -> str:
+    """Write the loaded large objects as a new Parquet attempt under
+    ``folder`` (earlier attempts stay) and return its path."""
+    return store.write_new(df.repartition(key), folder)

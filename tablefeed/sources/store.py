@@ -1,19 +1,26 @@
-"""A versioned table store on any Hadoop file system.
-
-Each version of a table lives in its own folder ``<table>/version=<n>``, so
-writing version n never touches version n-1, readers see all versions as a
-partitioned table, and Spark's commit marker (``_SUCCESS``) in the folder
-tells whether a version was written completely.
+"""A versioned table store on any Hadoop file system that never deletes.
+
+Each write goes to a fresh attempt folder, ``<folder>/attempt=<time>-<id>``,
+and nothing already in the folder is touched. Spark's commit marker
+(``_SUCCESS``) in an attempt tells whether it was written completely; readers
+take the newest committed attempt, so a run stopped half-way leaves an
+attempt without a marker that is simply skipped, and a rerun writes a new one.
+Versions of a table live in ``<table>/version=<n>``, each with its attempts,
+so writing version n never touches version n-1.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "version"
+ATTEMPT = "attempt"
+_SUCCESS = "_SUCCESS"
 
 
 def version_path(table_dir: str, version: int) -> str:
@@ -21,46 +28,104 @@ def version_path(table_dir: str, version: int) -> str:
     return os.path.join(table_dir, f"{VERSION_COLUMN}={int(version)}")
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    return p.getFileSystem(conf), p
 
 
-def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
-    """True when version ``version`` of the table was written completely."""
-    return _fs_exists(spark, os.path.join(version_path(table_dir, version), "_SUCCESS"))
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p))
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (none when it is absent)."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def is_committed_path(spark: SparkSession, path: str) -> bool:
     """True when a folder written by Spark holds its commit marker."""
-    return _fs_exists(spark, os.path.join(path, "_SUCCESS"))
+    return _fs_exists(spark, os.path.join(path, _SUCCESS))
+
+
+def write_new(df: DataFrame, folder: str, fmt: str = "parquet", partition_by: str | None = None) -> str:
+    """Write ``df`` as a new attempt under ``folder`` and return its path."""
+    now = time.time()
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now)) + f"{int(now * 1_000_000) % 1_000_000:06d}"
+    path = os.path.join(folder, f"{ATTEMPT}={stamp}-{uuid.uuid4().hex[:12]}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    getattr(writer, fmt)(path)
+    return path
+
+
+def latest(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed attempt under ``folder``, or None."""
+    for name in reversed([n for n in _children(spark, folder) if n.startswith(ATTEMPT + "=")]):
+        path = os.path.join(folder, name)
+        if is_committed_path(spark, path):
+            return path
+    return None
+
+
+def read_latest(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The newest committed attempt under ``folder``."""
+    path = latest(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"no committed data under {folder}")
+    return getattr(spark.read, fmt)(path)
+
+
+def read_each_latest(spark: SparkSession, folder: str) -> list[str]:
+    """The newest committed attempt of every sub-folder of ``folder``."""
+    paths = [latest(spark, os.path.join(folder, name)) for name in _children(spark, folder)]
+    return [p for p in paths if p is not None]
+
+
+def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
+    """True when version ``version`` of the table was written completely."""
+    return latest(spark, version_path(table_dir, version)) is not None
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Versions of the table that have a committed attempt, ascending."""
+    prefix = VERSION_COLUMN + "="
+    found = [int(n[len(prefix):]) for n in _children(spark, table_dir) if n.startswith(prefix)]
+    return sorted(v for v in found if is_committed(spark, table_dir, v))
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> None:
-    """Write (or rewrite) one version, leaving every other version in place."""
-    df.write.mode("overwrite").parquet(version_path(table_dir, version))
+    """Write one version as a new attempt, leaving every other version and
+    any earlier attempt in place."""
+    write_new(df, version_path(table_dir, version))
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    """One version of a table."""
-    return spark.read.parquet(version_path(table_dir, version))
+    """One version of a table (its newest committed attempt)."""
+    return read_latest(spark, version_path(table_dir, version))
 
 
 def read_all(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All versions, with the ``version`` partition column."""
-    return spark.read.parquet(table_dir)
-
-
-def write_partitioned(df: DataFrame, table_dir: str, by: str) -> None:
-    """Write a table partitioned by ``by``, replacing only the partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .parquet(table_dir)
-    )
+    """All committed versions, with the ``version`` column."""
+    frames = [with_version(read_version(spark, table_dir, v), v) for v in committed_versions(spark, table_dir)]
+    if not frames:
+        raise FileNotFoundError(f"no committed version under {table_dir}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def write_partitioned(df: DataFrame, table_dir: str, by: str) -> str:
+    """Write a table partitioned by ``by`` as a new attempt; read it back with
+    :func:`read_latest`."""
+    return write_new(df, table_dir, partition_by=by)
 
 
 def with_version(df: DataFrame, version: int) -> DataFrame:

@@ -93,7 +93,7 @@ def test_run_change_feed_writes_once_and_keeps_versions(spark, sf001, out_dir):
 
 def test_rejects_are_quarantined(spark, sf001, out_dir):
     jobs.run_row_rejects(spark, sf001, out_dir)
-    bad = spark.read.parquet(os.path.join(out_dir, jobs.QUARANTINE, "rows_by_pass"))
+    bad = store.read_latest(spark, os.path.join(out_dir, jobs.QUARANTINE, "rows_by_pass"))
     flags = jobs.row_rejects(spark, sf001)
     assert bad.count() == flags.where("not accepted").count()
     assert flags.count() == common.source(spark, sf001).count()
