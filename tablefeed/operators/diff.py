@@ -1,9 +1,9 @@
 """Snapshot comparison: the add / update / delete feed between two passes.
 
-Both snapshots are first reduced to one row per docid (greatest sum). The
-reduction hash-partitions each side on docid, so the full outer join that
-follows needs no further exchange: one shuffle per side in total, and only
-the narrow (docid, sum) pairs travel.
+Rows of both snapshots are tagged old or new and grouped by docid once:
+the aggregation takes each side's greatest sum and which sides hold the
+docid, and the action follows. Repeated docids are combined map-side, so
+there is one shuffle in total, of narrow (docid, sum) pairs, and no join.
 """
 
 from __future__ import annotations
