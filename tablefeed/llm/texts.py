@@ -29,7 +29,8 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: A random odd number for each byte.
+BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -87,26 +88,30 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        return mixed(span_hashes(prefix_hashes(_BYTE_VALUES[self.texts.data]), self.starts, self.ends))
+        return mixed(span_hashes(prefix_hashes(BYTE_VALUES[self.texts.data]), self.starts, self.ends))
 
 
-def normalized(texts: Texts) -> Texts:
-    """A-Z in lower case, white space runs as one blank, none at either end."""
+def single_spaced(texts: Texts) -> Texts:
+    """Each text's words with one blank between them."""
     words = texts.words()
     if not len(words.starts):
         return Texts(np.zeros(0, np.uint8), np.zeros_like(texts.offsets))
     keep = ~SPACE[texts.data]
     # The byte before each word but a text's first becomes the blank.
     first = np.zeros(len(words.starts), bool)
-    filled = np.flatnonzero(np.diff(words.rows))
-    first[words.rows[filled]] = True
+    first[words.rows[:-1][np.diff(words.rows) > 0]] = True
     blanks = words.starts[~first] - 1
     keep[blanks] = True
-    data = LOWER[texts.data]
+    data = texts.data.copy()
     data[blanks] = 32
     return Texts(data[keep], np.concatenate([[0], np.cumsum(keep)])[texts.offsets])
 
 
+def normalized(texts: Texts) -> Texts:
+    """A-Z in lower case, white space runs as one blank, none at either end."""
+    return single_spaced(texts.lowered())
+
+
 @lru_cache(maxsize=4)
 def _powers(size: int, inverse: bool) -> np.ndarray:
     out = np.full(size, pow(_BASE, -1, 2**64) if inverse else _BASE, np.uint64)
@@ -126,7 +131,7 @@ def prefix_hashes(values: np.ndarray) -> np.ndarray:
 
 
 def byte_prefix_hashes(data: np.ndarray) -> np.ndarray:
-    return prefix_hashes(_BYTE_VALUES[data])
+    return prefix_hashes(BYTE_VALUES[data])
 
 
 def span_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
