@@ -24,7 +24,7 @@ from tablefeed.llm import tables
 from tablefeed.llm.texts import Texts, mixed, prefix_hashes, ragged, span_hashes
 
 #: Bytes of text in a block, on average.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 #: Keys in a range, on average.
 RANGE_KEYS = 1 << 19
 

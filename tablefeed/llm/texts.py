@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Bytes of text handled at once; array steps take about 60 times as much.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 2048
 
 SPACE = np.zeros(256, bool)
