@@ -56,7 +56,8 @@ def shared_runs(docs: DataFrame) -> DataFrame:
     # Copies of a text have the same places and don't count as different ones.
     spot = F.xxhash64("key", "place")
     shared = runs.groupBy("run").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high").select("run")
-    return runs.join(shared, "run", "left_semi").groupBy("key").agg(F.collect_set("place").alias("places"))
+    # Written first, so that Spark can split the places of a very common run in the join.
+    return runs.join(tables.saved(shared, "shared-runs"), "run", "left_semi").groupBy("key").agg(F.collect_set("place").alias("places"))
 
 
 class _Stretches:

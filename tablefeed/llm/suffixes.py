@@ -68,7 +68,8 @@ def doubled(positions: DataFrame) -> DataFrame:
         # Copies of a text have the same places and don't count as different ones.
         spot = F.xxhash64("key", "place")
         shared = positions.groupBy("rank").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high").select("rank")
-        positions = tables.saved(positions.join(shared, "rank", "left_semi"), "ranks")
+        # Written first, so that Spark can split the positions of a very common rank in the join.
+        positions = tables.saved(positions.join(tables.saved(shared, "shared-ranks"), "rank", "left_semi"), "ranks")
     return positions
 
 
