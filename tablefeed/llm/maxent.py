@@ -108,28 +108,43 @@ def summed(docs: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, T
     return np.concatenate([found[k] for k in range(pieces)]).reshape(shape).astype(np.float64) if found else np.zeros(shape)
 
 
-def _lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands in sorted ``keys``, -1 if it doesn't."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+class Lookup:
+    """Finds 64-bit hashes in a sorted array: their leading bits tell where to begin."""
+
+    BITS = np.uint64(18)
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.padded = np.append(keys, np.iinfo(np.uint64).max)
+        self.begin = np.searchsorted(keys >> (np.uint64(64) - self.BITS), np.arange(1 << int(self.BITS), dtype=np.uint64)).astype(np.int32)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each value stands, -1 if it doesn't."""
+        at = self.begin[wanted >> (np.uint64(64) - self.BITS)]
+        later = np.flatnonzero(self.padded[at] < wanted)
+        while len(later):
+            at[later] += 1
+            later = later[self.padded[at[later]] < wanted[later]]
+        return np.where((self.padded[at] == wanted) & (at < len(self.keys)), at, -1)
 
 
 @dataclass
 class MaxEntModel:
     total: int  # training tokens
     distinct: int
-    common: np.ndarray  # sorted hashes of common words
+    common: Lookup
     common_counts: np.ndarray
-    frequent: np.ndarray  # sorted hashes of words with a unit of their own
+    frequent: Lookup  # words with a unit of their own
     classes: np.ndarray  # of each unit
     bias: np.ndarray
     weights: np.ndarray
     class_sizes: np.ndarray  # smoothed number of training tokens of each class
 
     def units(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        own = _lookup(self.frequent, hashes)
+        own = self.frequent.find(hashes)
         return np.where(own < 0, len(self.frequent) + endings, own)
 
     def features(self, units: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -141,15 +156,15 @@ class MaxEntModel:
         kinds = (one, one << np.uint64(16) | two, two, one << np.uint64(16) | three)
         return np.stack([mixed(x + (np.uint64(k + 1) << np.uint64(48))) >> np.uint64(52) for k, x in enumerate(kinds)]).astype(np.int64)
 
-    def class_logs(self, features: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the class probabilities, one row per token."""
-        logits = self.weights[features[0]]
+    def class_weights(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The exponentials of each token's class weights, and their sums. A few
+        clipped steps make the weights, so they can't overflow."""
+        logits = self.weights.take(features[0], 0)
         for f in features[1:]:
-            logits += self.weights[f]
+            logits += self.weights.take(f, 0)
         logits += self.bias
-        logits -= logits.max(1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-        return logits
+        np.exp(logits, out=logits)
+        return logits, logits @ np.ones(CLASSES, np.float32)
 
 
 def _word_classes(contexts: np.ndarray) -> np.ndarray:
@@ -177,10 +192,10 @@ def fit(docs: DataFrame) -> tuple[MaxEntModel, DataFrame]:
     counts = tables.saved(count_words(docs), "word-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
 
-    def above(share: float) -> tuple[np.ndarray, np.ndarray]:
+    def above(share: float) -> tuple[Lookup, np.ndarray]:
         rows = counts.where(F.col("n") >= max(1.0, size.n * share)).select("token", "n").toPandas()
         order = np.argsort(own := rows["token"].to_numpy(np.int64).view(np.uint64))
-        return own[order], rows["n"].to_numpy(np.int64)[order]
+        return Lookup(own[order]), rows["n"].to_numpy(np.int64)[order]
 
     common, common_counts = above(COMMON_SHARE)
     frequent, _ = above(UNIT_SHARE)
@@ -218,13 +233,12 @@ def fit(docs: DataFrame) -> tuple[MaxEntModel, DataFrame]:
             hashes, endings, rows = tokens(texts)
             units = now.units(hashes, endings)
             features, classes = now.features(units, rows), now.classes[units]
-            expected = np.exp(now.class_logs(features))
+            weights, sums = now.class_weights(features)
+            expected = (weights / sums[:, None]).T.astype(np.float64)
             for f in features:
                 total[:, :CLASSES] += np.bincount(f * CLASSES + classes, minlength=FEATURES * CLASSES).reshape(FEATURES, CLASSES)
-                order = np.argsort(f, kind="stable")
-                own = f[order]
-                first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                total[own[first], CLASSES:] += np.add.reduceat(expected[order], first, axis=0)
+                for k in range(CLASSES):
+                    total[:, CLASSES + k] += np.bincount(f, expected[k], FEATURES)
 
         seen = summed(batch, (FEATURES, 2 * CLASSES), gather)
         observed, expected = seen[:, :CLASSES], seen[:, CLASSES:]
@@ -250,8 +264,9 @@ def scored(docs: DataFrame, model: MaxEntModel, counts: DataFrame) -> DataFrame:
                 hashes, endings, rows = tokens(texts)
                 units = now.units(hashes, endings)
                 classes = now.classes[units]
-                chosen = now.class_logs(now.features(units, rows))[np.arange(len(units)), classes] / np.log(10)
-                at = _lookup(now.common, hashes)
+                weights, all_weights = now.class_weights(now.features(units, rows))
+                chosen = np.log10(weights[np.arange(len(units)), classes] / all_weights)
+                at = now.common.find(hashes)
                 known = at >= 0
                 words = np.where(known, np.log10(now.common_counts[at] + ALPHA), 0.0) if len(now.common) else np.zeros(len(at))
                 context = chosen - np.log10(now.class_sizes)[classes]
@@ -263,7 +278,7 @@ def scored(docs: DataFrame, model: MaxEntModel, counts: DataFrame) -> DataFrame:
         for batch in batches:
             for part, texts in slices(batch, "text"):
                 hashes, _, rows = tokens(texts)
-                at = np.flatnonzero(_lookup(common, hashes) < 0)
+                at = np.flatnonzero(common.find(hashes) < 0)
                 row = np.searchsorted(rows, at, "right") - 1
                 yield pa.RecordBatch.from_arrays([part.column("__key").take(pa.array(row)), pa.array(hashes[at].view(np.int64))], names=["__key", "token"])
 
