@@ -107,7 +107,7 @@ class Pieces:
             text = self.items[item][1]
             budget = len(text) // BYTES_PER_EDIT
             begin, end = int(texts.offsets[row]), int(texts.offsets[row + 1])
-            best, done = budget + 1, -1
+            best, done = budget + 1, min(starts) - budget
             for start in sorted(starts):
                 if start - budget < done:  # lies in the stretch just searched
                     continue
