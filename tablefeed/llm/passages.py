@@ -33,6 +33,8 @@ from tablefeed.llm.texts import Words, mixed, prefix_hashes, single_spaced, slic
 PASSAGE_WORDS = 35
 #: Any passage holds a whole block: 2 * 18 - 1 = 35.
 BLOCK_WORDS = (PASSAGE_WORDS + 1) // 2
+#: Bytes of a word with its blank, on average.
+WORD_BYTES = 6
 #: Length of the runs that tell which stretches can repeat.
 RUN_WORDS = 12
 
@@ -120,8 +122,8 @@ def cut_texts(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([found.held.field("key"), pa.array(n_gone), pa.array(kept, pa.binary())], names=["key", "n_removed", "kept"])
 
     blocks = text_blocks(docs, shared_runs(docs))
-    blocks = tables.saved(seen_elsewhere(blocks, probe, "hits"), "hit-blocks")
-    return seen_elsewhere(blocks, extend, "seen").select("texts", "hits", "seen").mapInArrow(cut, "key long, n_removed long, kept binary")
+    blocks = tables.saved(seen_elsewhere(blocks, probe, "hits", WORD_BYTES), "hit-blocks")
+    return seen_elsewhere(blocks, extend, "seen", WORD_BYTES).select("texts", "hits", "seen").mapInArrow(cut, "key long, n_removed long, kept binary")
 
 
 def cut_documents(spark: SparkSession, root: str) -> DataFrame:

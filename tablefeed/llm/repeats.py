@@ -24,9 +24,9 @@ from tablefeed.llm import tables
 from tablefeed.llm.texts import Texts, mixed, prefix_hashes, ragged, span_hashes
 
 #: Bytes of text in a block, on average.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 20
 #: Keys in a range, on average.
-RANGE_KEYS = 1 << 19
+RANGE_KEYS = 1 << 20
 
 _PLACE = np.uint64((1 << 30) - 1)
 
@@ -73,14 +73,15 @@ def members(texts: pa.Scalar) -> tuple[pa.StructArray, Texts]:
     return held, Texts.of(held.field("text"))
 
 
-def seen_elsewhere(blocks: DataFrame, keys: Callable[[dict], tuple[np.ndarray, np.ndarray]], name: str) -> DataFrame:
+def seen_elsewhere(blocks: DataFrame, keys: Callable[[dict], tuple[np.ndarray, np.ndarray]], name: str, key_bytes: int = 1) -> DataFrame:
     """``blocks`` with the column ``name``: bits that tell for the distinct
     keys of a block, in ascending order, whether the key occurs more than once in all
     blocks and at least one occurrence is marked.
 
-    ``keys`` gets a block's columns and returns 64-bit keys and their marks."""
+    ``keys`` gets a block's columns and returns 64-bit keys and their marks, about
+    one for each ``key_bytes`` bytes of text."""
     size = blocks.agg(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t["text"])))).first()[0] or 0
-    ranges = np.uint64(max(1, size // RANGE_KEYS))
+    ranges = np.uint64(max(1, size // (key_bytes * RANGE_KEYS)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
