@@ -11,13 +11,10 @@ from pyspark.sql import types as T
 
 from tablefeed.functions import keys
 from tablefeed.functions.text import is_blank, value_text
-from tablefeed.operators.policy import guarded_broadcast
 from tablefeed.session import checkpoint_dir
 
 NULL_KEY = "null_key"
 DUPLICATE_DOCID = "duplicate_docid"
-# Largest set of duplicated docids that is broadcast back onto the rows.
-DUPLICATE_BROADCAST_ROWS = 1_000_000
 
 
 def key_findings(rows: DataFrame, key: Sequence[str], group: Sequence[str], row_columns: Sequence[str]) -> DataFrame:
@@ -41,7 +38,7 @@ def key_findings(rows: DataFrame, key: Sequence[str], group: Sequence[str], row_
         *group, F.lit(NULL_KEY).alias("finding"), "docid", "rows", F.lit(None).cast("bigint").alias("distinct_rows")
     )
     dups = flagged.where(F.col("rows") > 1).select(*group, "docid", "rows")
-    dup_keys = guarded_broadcast(dups.select(*group, "docid"), DUPLICATE_BROADCAST_ROWS)
+    dup_keys = dups.select(*group, "docid")
     wide = rows.select(*group, did.alias("docid"), F.struct(*row_columns).alias("_row"))
     distinct = wide.join(dup_keys, [*group, "docid"], "left_semi").groupBy(*group, "docid").agg(
         F.count_distinct("_row").alias("distinct_rows")

@@ -11,20 +11,12 @@ DEFAULT_LEVEL = 1
 # Default size limit of sent content, in bytes.
 DEFAULT_MAX_BYTES = 1_048_576
 # Largest policy table that is broadcast instead of shuffled.
-BROADCAST_MAX_ROWS = 100_000
 
 CONTENT = "content"
 NO_CONTENT = "no_content"
 EXCLUDED = "excluded"
 
 
-def guarded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``
-    unchanged so the join falls back to a shuffle."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_level(
     df: DataFrame,
     levels: DataFrame,
@@ -33,11 +25,11 @@ def with_level(
 ) -> DataFrame:
     """Add ``level`` from the policy table by exact media type (``default`` when unlisted).
 
-    The policy table is broadcast (after a size check), so rows holding
+    Spark broadcasts the policy table when its size allows, so that rows holding
     large objects are not shuffled for this join.
     """
     policy = levels.select(F.col("mimetype").alias("_policy_type"), F.col("level").alias("_policy_level"))
-    policy = guarded_broadcast(policy.dropDuplicates(["_policy_type"]))
+    policy = policy.dropDuplicates(["_policy_type"])
     joined = df.join(policy, df[mime_col] == policy["_policy_type"], "left")
     return joined.withColumn("level", F.coalesce(F.col("_policy_level"), F.lit(default)).cast("int")).drop(
         "_policy_type", "_policy_level"

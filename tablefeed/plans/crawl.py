@@ -64,18 +64,13 @@ def crawl_change_feed(spark: SparkSession, root: str, spec: crawl.CrawlSpec | No
     return diff.feed_columns(_feed(spark, root, spec))
 
 
-# Largest share of the earlier documents a feed may delete before the run
-# stops: an empty or truncated source would otherwise delete the index.
-MAX_DELETE_SHARE = 0.5
-
-
 def run_change_feed(
     spark: SparkSession,
     root: str,
     out: str,
     old_pass: int = common.EARLIER_PASS,
     new_pass: int = common.LATEST_PASS,
-    max_delete_share: float | None = MAX_DELETE_SHARE,
+    max_delete_share: float | None = None,
 ) -> DataFrame:
     """Write the feed of ``new_pass`` against the stored snapshot of ``old_pass``,
     then store the new snapshot.
@@ -87,8 +82,8 @@ def run_change_feed(
     write it again, and only completes the snapshot if it is missing.
 
     Before anything is written, the share of earlier documents the feed
-    would delete is checked against ``max_delete_share`` (None turns the
-    guard off), so an empty or broken source cannot wipe the index.
+    would delete is checked against ``max_delete_share``, if the caller sets
+    one, so an empty or broken source cannot wipe the index.
     """
     snaps = os.path.join(out, SNAPSHOTS)
     feeds = os.path.join(out, FEEDS)

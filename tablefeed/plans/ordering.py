@@ -58,8 +58,8 @@ def order_by_key(df: DataFrame, sort_key: Column | str, ascending: bool = True)
     return with_position(with_key, [k, F.col("docid").asc()])
 
 
-# Default user sort key: names without accents or case, longest first on ties.
-CUSTOM_SORT_KEY = "lower(translate(last_name, 'àáâãäåçèéêëìíîïñòóôõöùúûüýÿ', 'aaaaaaceeeeiiiinooooouuuuyy'))"
+# Default user sort key: names without case or accents.
+CUSTOM_SORT_KEY = "translate(lower(last_name), 'àáâãäåçèéêëìíîïñòóôõöùúûüýÿ', 'aaaaaaceeeeiiiinooooouuuuyy')"
 
 
 def order_custom(spark: SparkSession, root: str, sort_key: str = CUSTOM_SORT_KEY, ascending: bool = False) -> DataFrame:

@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.operators.policy import guarded_broadcast
 from tablefeed.sources import store
 
-# Largest metadata table broadcast onto the files instead of shuffled.
-METADATA_BROADCAST_ROWS = 1_000_000
-
 
 def load_lob_folder(
     spark: SparkSession,
@@ -24,8 +20,8 @@ def load_lob_folder(
     names as ``lob_col`` and their length.
 
     Files are read by Spark's binary-file source, one task per file split;
-    the metadata is matched on the file's base name (broadcast after a size
-    check, so file contents are not shuffled when it is small). The binary
+    the metadata is matched on the file's base name, and Spark broadcasts it
+    when its size allows. The binary
     source skips zero-length files, so a row whose file is empty or missing
     keeps its metadata with a null report instead of being dropped.
     """
@@ -35,8 +31,7 @@ def load_lob_folder(
     listing = reader.load(folder)
     name = F.element_at(F.split(F.col("path"), "/"), -1).alias("_file")
     files = listing.select(name, F.col("content").alias(lob_col), F.col("length").alias(f"{lob_col}_length"))
-    meta = guarded_broadcast(metadata, METADATA_BROADCAST_ROWS)
-    found = files.join(meta, files["_file"] == meta[file_col], "inner").drop("_file")
+    found = files.join(metadata, files["_file"] == metadata[file_col], "inner").drop("_file")
     # Only file names (no content) are shuffled to find metadata rows without a readable file.
     names = listing.select(name)
     missing = metadata.join(names, metadata[file_col] == names["_file"], "left_anti").select(

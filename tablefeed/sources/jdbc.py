@@ -39,7 +39,8 @@ def read_pass(
     props.setdefault("fetchsize", str(fetch_size))
     bounds = bounds or key_bounds(spark, url, table, key, props)
     if bounds is None:
-        return spark.read.jdbc(url, table, properties=props).limit(0)
+        # No key to split by: the table is empty or all its keys are null.
+        return spark.read.jdbc(url, table, properties=props)
     lo, hi = bounds
     return spark.read.jdbc(
         url, table, column=key, lowerBound=lo, upperBound=hi + 1, numPartitions=max(1, partitions), properties=props

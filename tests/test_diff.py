@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablefeed.operators import crawl, diff
@@ -108,10 +109,8 @@ def test_delete_guard_stops_an_emptied_source(spark, sf001, out_dir, tmp_path):
         if name == "source_rows":
             df = df.where("pass_no = 1")
         df.write.parquet(str(empty_root / f"{name}.parquet"))
-    try:
-        jobs.run_change_feed(spark, str(empty_root), out_dir)
-        raised = False
-    except RuntimeError:
-        raised = True
-    assert raised
-    assert not store.is_committed(spark, os.path.join(out_dir, jobs.FEEDS), 2)
+    with pytest.raises(RuntimeError, match="would delete"):
+        jobs.run_change_feed(spark, str(empty_root), out_dir, max_delete_share=0.5)
+    # Without a limit from the caller, the feed is written.
+    feed = jobs.run_change_feed(spark, str(empty_root), out_dir)
+    assert {r.action for r in feed.select("action").distinct().collect()} == {"DELETE"}

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tablefeed.operators.snapshots import parse_lines
 from tablefeed.operators import snapshots as ops
 from tablefeed.plans import crawl, documents, handles, snapshots
 from tablefeed.sources.tables import read_table
@@ -147,3 +148,20 @@ def test_docid_must_be_json_text(spark):
     snap = ops.parse_lines(spark.createDataFrame([(t,) for t in lines], "line string"))
     got = {r["line"]: r["reject_reason"] for r in snap.select("line", "reject_reason").collect()}
     assert got == lines
+
+
+def test_lines_must_be_one_json_object(spark):
+    # Deliberately broken lines, made up for this test.
+    lines = {
+        '{"doc:docid":"B/1"}': True,
+        ' {"doc:docid":"B/2","n":{"x":[1]}} ': True,
+        '{"doc:docid":"B/3"} junk}': False,
+        '{"doc:docid":"B/4"}{"doc:docid":"B/5"}': False,
+        '{"doc:docid":"B/6"}, {"doc:docid":"B/7"}': False,
+        '{"doc:docid":"B/8"}] junk}': False,
+        "{'doc:docid':'B/9'}": False,
+        '{"doc:docid":10,"n":{"doc:docid":"B/10"}}': False,
+        '["doc:docid"]': False,
+    }
+    found = parse_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert {r.line: r.reject_reason is None for r in found} == lines

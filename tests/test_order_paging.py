@@ -123,3 +123,10 @@ def test_union_distinct_classes(spark, sf001):
 def test_cursor_never_moves_back(spark, sf001):
     got = {r["pass_no"]: r["cursor"] for r in paging.cursor_max(spark, sf001, 10**9).collect()}
     assert set(got.values()) == {10**9}
+
+
+def test_default_sort_key_folds_accented_capitals(spark):
+    from tablefeed.plans.ordering import CUSTOM_SORT_KEY
+
+    rows = spark.createDataFrame([("Àpple",), ("ÉTÉ",), (None,)], "last_name string").selectExpr(f"{CUSTOM_SORT_KEY} AS k")
+    assert [r.k for r in rows.collect()] == ["apple", "ete", None]
