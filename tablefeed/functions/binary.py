@@ -68,7 +68,8 @@ MIME_JSON = "application/json"
 MIME_BINARY = "application/octet-stream"
 MIME_TEXT = "text/plain"
 
-_HTML_START = "(?i)^[ \\t\\n\\x0B\\f\\r]*<(html|!doctype html)"
+_WHITE_SPACE = " \t\n\x0b\f\r"
+_HTML_STARTS = ("<html", "<!doctype html")
 
 
 def sniff_mime(b: Column) -> Column:
@@ -78,13 +79,16 @@ def sniff_mime(b: Column) -> Column:
     def starts(magic: bytes) -> Column:
         return F.substring(c, 1, len(magic)) == F.lit(magic)
 
+    # Only the first characters behind white space are compared.
+    head = F.lower(F.substring(F.ltrim(c.cast("string"), F.lit(_WHITE_SPACE)), 1, max(map(len, _HTML_STARTS))))
+    html = F.startswith(head, F.lit(_HTML_STARTS[0])) | F.startswith(head, F.lit(_HTML_STARTS[1]))
     return (
         F.when(starts(b"%PDF"), F.lit(MIME_PDF))
         .when(starts(b"PK\x03\x04"), F.lit(MIME_ZIP))
         .when(starts(b"\x89PNG"), F.lit(MIME_PNG))
         .when(starts(b"GIF8"), F.lit(MIME_GIF))
         .when(starts(b"MZ"), F.lit(MIME_EXE))
-        .when(F.regexp_like(c.cast("string"), F.lit(_HTML_START)), F.lit(MIME_HTML))
+        .when(html, F.lit(MIME_HTML))
         .when(starts(b"{") | starts(b"["), F.lit(MIME_JSON))
         .when(F.contains(F.substring(c, 1, 512), F.lit(b"\x00")), F.lit(MIME_BINARY))
         .when(F.octet_length(c) == 0, F.lit(MIME_BINARY))

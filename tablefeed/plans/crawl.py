@@ -12,12 +12,14 @@ from pyspark.sql import types as T
 from tablefeed.functions import keys
 from tablefeed.operators import crawl, diff
 from tablefeed.plans import common
-from tablefeed.session import checkpoint_dir
+from tablefeed.session import run_folder
 from tablefeed.sources import store
 
 SNAPSHOTS = "snapshots"
 FEEDS = "feeds"
 QUARANTINE = "quarantine"
+# Snapshots that a feed is being made from, not yet a version.
+STAGED = "staged"
 
 
 def crawl_snapshot(spark: SparkSession, root: str, pass_no: int = common.LATEST_PASS) -> DataFrame:
@@ -27,9 +29,13 @@ def crawl_snapshot(spark: SparkSession, root: str, pass_no: int = common.LATEST_
     return crawl.snapshot(rows, spec).withColumn("snap_version", F.lit(pass_no).cast("int"))
 
 
-def run_crawl_snapshot(spark: SparkSession, root: str, out: str, pass_no: int = common.LATEST_PASS) -> DataFrame:
-    """Write a pass's snapshot as a new version under ``out`` and quarantine
-    the rows that cannot be rendered. Earlier versions stay in place."""
+def run_crawl_snapshot(
+    spark: SparkSession, root: str, out: str | None = None, pass_no: int = common.LATEST_PASS
+) -> DataFrame:
+    """Write a pass's snapshot as a new version under ``out`` (by default a new
+    folder) and quarantine the rows that cannot be rendered. Earlier versions
+    stay in place."""
+    out = out or run_folder(spark, "crawl_snapshot")
     spec = common.staff_spec(spark, root)
     rows = common.crawl_pass(spark, root, pass_no)
     store.write_version(crawl.rejected(rows, spec), os.path.join(out, QUARANTINE, "rows"), pass_no)
@@ -67,40 +73,40 @@ def crawl_change_feed(spark: SparkSession, root: str, spec: crawl.CrawlSpec | No
 def run_change_feed(
     spark: SparkSession,
     root: str,
-    out: str,
+    out: str | None = None,
     old_pass: int = common.EARLIER_PASS,
     new_pass: int = common.LATEST_PASS,
     max_delete_share: float | None = None,
 ) -> DataFrame:
     """Write the feed of ``new_pass`` against the stored snapshot of ``old_pass``,
-    then store the new snapshot.
+    then store the new snapshot, all under ``out`` (by default a new folder).
 
     The old snapshot is read from the store (written first if this is the
-    first run). The new snapshot is checkpointed once, so the feed and the
-    stored version come from the same data. The feed is written before the
-    new snapshot; a rerun after a stop finds the committed feed and does not
-    write it again, and only completes the snapshot if it is missing.
-
-    Before anything is written, the share of earlier documents the feed
-    would delete is checked against ``max_delete_share``, if the caller sets
-    one, so an empty or broken source cannot wipe the index.
+    first run). The new snapshot is staged once, so the feed and the stored
+    version come from the same data. The feed is written before the new
+    snapshot version; a rerun after a stop finds the committed feed and does
+    not write it again, and takes the snapshot that the feed was made from.
+
+    Before the feed is written, the share of earlier documents it would
+    delete is checked against ``max_delete_share``, if the caller sets one,
+    so an empty or broken source cannot wipe the index.
     """
+    out = out or run_folder(spark, "crawl_change_feed")
+    staged = os.path.join(out, STAGED)
     snaps = os.path.join(out, SNAPSHOTS)
     feeds = os.path.join(out, FEEDS)
     if not store.is_committed(spark, snaps, old_pass):
         run_crawl_snapshot(spark, root, out, old_pass)
     if store.is_committed(spark, feeds, new_pass) and store.is_committed(spark, snaps, new_pass):
         return store.read_version(spark, feeds, new_pass)
-    checkpoint_dir(spark)
-    spec = common.staff_spec(spark, root)
-    new_snap = crawl.snapshot(common.crawl_pass(spark, root, new_pass), spec).checkpoint()
     if not store.is_committed(spark, feeds, new_pass):
+        store.write_version(crawl_snapshot(spark, root, new_pass), staged, new_pass)
         old_snap = store.read_version(spark, snaps, old_pass)
-        feed = diff.feed_columns(diff.change_feed(old_snap, new_snap)).checkpoint()
+        feed = diff.feed_columns(diff.change_feed(old_snap, store.read_version(spark, staged, new_pass)))
         if max_delete_share is not None:
             _check_delete_share(feed, old_snap, max_delete_share)
         store.write_version(feed, feeds, new_pass)
-    store.write_version(new_snap, snaps, new_pass)
+    store.write_version(store.read_version(spark, staged, new_pass), snaps, new_pass)
     return store.read_version(spark, feeds, new_pass)
 
 
@@ -214,8 +220,10 @@ def row_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*spec.key, common.PASS_COLUMN, reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def run_row_rejects(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write rejected rows with their reason to the quarantine table."""
+def run_row_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write rejected rows with their reason to the quarantine table under
+    ``out`` (by default a new folder), and tell of every row whether it passed."""
+    out = out or run_folder(spark, "row_rejects")
     spec = common.staff_spec(spark, root)
     bad = crawl.rejected(common.source(spark, root), spec)
     store.write_partitioned(bad, os.path.join(out, QUARANTINE, "rows_by_pass"), common.PASS_COLUMN)

@@ -3,6 +3,8 @@ their JSON forms (snapshot lines and feed handles)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,13 @@ from tablefeed.operators import crawl, diff
 from tablefeed.operators.settings import resolve_key
 from tablefeed.plans import common
 from tablefeed.plans import crawl as crawl_jobs
+from tablefeed.session import run_folder
 from tablefeed.sources import store
 
 URL_COLUMN = "doc_url"
 BASE_URL_SETTING = 3
+# Folder of the documents written as JSON lines.
+LINES = "lines"
 # Property names of a feed document, in the order they are written.
 DOC_PROPERTIES = (
     ("docid", "doc:docid"),
@@ -151,8 +156,14 @@ def handle_json(spark: SparkSession, root: str) -> DataFrame:
     return handle_lines(row_document_feed(spark, root))
 
 
-def run_row_document_feed(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the row-mode documents of the change feed as JSON lines, one
-    document per line, null properties left out."""
-    path = store.write_new(handle_lines(row_document_feed(spark, root)).select("handle"), out, fmt="text")
-    return spark.read.text(path).withColumnRenamed("value", "handle")
+def run_row_document_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the row-mode documents of the change feed under ``out`` (by default
+    a new folder) and return them.
+
+    ``documents`` holds them as a table; ``lines``, made from it so that content
+    is rendered once, holds one JSON object per line without null properties.
+    """
+    out = out or run_folder(spark, "row_document_feed")
+    docs = spark.read.parquet(store.write_new(row_document_feed(spark, root), os.path.join(out, "documents")))
+    store.write_new(handle_lines(docs).select("handle"), os.path.join(out, LINES), fmt="text")
+    return docs

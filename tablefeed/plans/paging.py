@@ -12,10 +12,13 @@ from tablefeed.operators import crawl
 from tablefeed.operators.keyset import keyset_pages
 from tablefeed.operators.positions import with_group_position, with_position
 from tablefeed.plans import common
+from tablefeed.session import run_folder
 from tablefeed.sources import store
 
 PAGE_ROWS = 500
 START_CURSOR = -1
+# Pages written together by the traversal.
+RANGE_PAGES = 1_000_000
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
@@ -77,34 +80,35 @@ def keyset_traversal(spark: SparkSession, root: str, size: int = PAGE_ROWS, curs
 
 
 def run_keyset_traversal(
-    spark: SparkSession, root: str, out: str, size: int = PAGE_ROWS, max_pages: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    size: int = PAGE_ROWS,
+    range_pages: int = RANGE_PAGES,
+    max_ranges: int | None = None,
 ) -> DataFrame:
-    """Walk the pass page by page, as a polling reader does, writing each page
-    and then its cursor. After a stop the walk resumes from the last
-    completed page's cursor; pages already written are not read again.
-
-    ``max_pages`` bounds the pages taken in this run (the walk can go on in a
-    later run). The cursor is a one-row table next to the pages, so the walk
-    works on any file system Spark can write.
+    """Walk the pass in keyset pages and write them under ``out`` (by default a
+    new folder), ``range_pages`` pages at a time.
+
+    The pages of all rows above the cursor are assigned in one distributed
+    pass; each range is one committed write. The cursor is the greatest key of
+    the committed ranges, so after a stop the walk goes on behind the last
+    range that was written completely. ``max_ranges`` ends this run early; a
+    later run with the same ``out`` continues it.
     """
-    state_dir = os.path.join(out, "cursor")
-    pages_dir = os.path.join(out, "pages")
-    state = {"cursor": START_CURSOR, "page": 0}
-    if store.latest(spark, state_dir) is not None:
-        row = store.read_latest(spark, state_dir).first()
-        state = {"cursor": int(row["cursor"]), "page": int(row["page"])}
-    done = 0
-    while max_pages is None or done < max_pages:
-        page = page_keyset(spark, root, state["cursor"], size).withColumn("page", F.lit(state["page"]).cast("int"))
-        first = page.limit(1).collect()
-        if not first:
-            break
-        store.write_new(page.select("rec_id", "last_name", "page"), os.path.join(pages_dir, f"page={state['page']}"))
-        state = {"cursor": int(first[0]["next_cursor"]), "page": state["page"] + 1}
-        cursor = spark.createDataFrame([(state["cursor"], state["page"])], "cursor bigint, page int").coalesce(1)
-        store.write_new(cursor, state_dir)
-        done += 1
-    pages = store.read_each_latest(spark, pages_dir)
-    if not pages:
-        return spark.createDataFrame([], "rec_id bigint, last_name string, page int")
-    return spark.read.parquet(*pages).select("rec_id", "last_name", F.col("page").cast("int"))
+    out = os.path.join(out or run_folder(spark, "keyset_traversal"), "ranges")
+    reached = (F.max("rec_id"), F.max("page"))
+    cursor, page = START_CURSOR, 0
+    done = store.committed_versions(spark, out)
+    if done:
+        key, last = store.read_all(spark, out).agg(*reached).first()
+        if key is not None:
+            cursor, page = key, last + 1
+    first = version = max(done, default=0) + 1
+    while True:
+        rows = keyset_traversal(spark, root, size, cursor).where(F.col("page") < range_pages)
+        store.write_version(rows.withColumn("page", (F.col("page") + F.lit(page)).cast("int")), out, version)
+        key, last = store.read_version(spark, out, version).agg(*reached).first()
+        if key is None or last + 1 < page + range_pages or version + 1 - first == max_ranges:
+            return store.read_all(spark, out).drop(store.VERSION_COLUMN)
+        cursor, page, version = key, last + 1, version + 1

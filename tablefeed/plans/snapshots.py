@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablefeed.operators import crawl, diff
 from tablefeed.operators import snapshots as snaps
 from tablefeed.plans import common
+from tablefeed.session import run_folder
 from tablefeed.sources import store
 from tablefeed.sources.tables import read_table
 
@@ -27,15 +28,17 @@ def snapshot_import(spark: SparkSession, root: str) -> DataFrame:
     return snaps.valid(_parsed(spark, root)).select("line_no", "snap_version", "docid", "sum")
 
 
-def run_snapshot_import(spark: SparkSession, root: str, out: str) -> DataFrame:
+def run_snapshot_import(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the valid lines as a snapshot table partitioned by version and
-    the invalid lines with their reason to a quarantine table."""
+    the invalid lines with their reason to a quarantine table, both under
+    ``out`` (by default a new folder), and return the valid ones."""
+    out = out or run_folder(spark, "snapshot_import")
     parsed = _parsed(spark, root)
     bad = snaps.invalid(parsed).select("line_no", "snap_version", "line", F.col("reject_reason").alias("reason"))
     store.write_new(bad, os.path.join(out, "quarantine", "snapshot_lines"))
     good = snaps.valid(parsed).select("line_no", "snap_version", "docid", "sum")
     path = store.write_partitioned(good, os.path.join(out, "stored_snapshots"), "snap_version")
-    return spark.read.parquet(path)
+    return spark.read.schema(good.schema).parquet(path).select(good.columns)
 
 
 def _version(spark: SparkSession, root: str, version: int) -> DataFrame:

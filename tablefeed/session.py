@@ -3,7 +3,9 @@ checkpoint folder used to cut lineage and to keep streaming progress."""
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="tablefeed-checkpoint-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for the results of one run, under the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "runs", f"{name}-{uuid.uuid4().hex}")

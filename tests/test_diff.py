@@ -92,6 +92,16 @@ def test_run_change_feed_writes_once_and_keeps_versions(spark, sf001, out_dir):
     assert store.read_version(spark, os.path.join(out_dir, jobs.FEEDS), 2).count() == len(first)
 
 
+def test_feed_stopped_before_its_snapshot_is_not_written_again(spark, sf001, out_dir):
+    jobs.run_crawl_snapshot(spark, sf001, out_dir, 1)
+    snap = jobs.crawl_snapshot(spark, sf001, 2)
+    store.write_version(snap, os.path.join(out_dir, jobs.STAGED), 2)
+    made = jobs.crawl_change_feed(spark, sf001).limit(3)
+    store.write_version(made, os.path.join(out_dir, jobs.FEEDS), 2)
+    assert jobs.run_change_feed(spark, sf001, out_dir).count() == 3
+    assert rows_of(store.read_version(spark, os.path.join(out_dir, jobs.SNAPSHOTS), 2)) == rows_of(snap)
+
+
 def test_rejects_are_quarantined(spark, sf001, out_dir):
     jobs.run_row_rejects(spark, sf001, out_dir)
     bad = store.read_latest(spark, os.path.join(out_dir, jobs.QUARANTINE, "rows_by_pass"))

@@ -1,6 +1,7 @@
 import base64
 import binascii
 import json
+import os
 import re
 
 from pyspark.sql import functions as F
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from tablefeed.operators.snapshots import parse_lines
 from tablefeed.operators import snapshots as ops
 from tablefeed.plans import crawl, documents, handles, snapshots
+from tablefeed.sources import store
 from tablefeed.sources.tables import read_table
 
+from tests.conftest import rows_of
+
 
 def _py_obj(text):
     try:
@@ -64,9 +68,11 @@ def test_handle_json_round_trip(spark, sf001):
 
 
 def test_row_documents_written_as_json_lines(spark, sf001, out_dir):
-    written = documents.run_row_document_feed(spark, sf001, out_dir + "/docs")
-    lines = [json.loads(r["handle"]) for r in written.collect()]
-    assert len(lines) == documents.row_document_feed(spark, sf001).count()
+    docs = documents.run_row_document_feed(spark, sf001, out_dir)
+    assert docs.columns == documents.row_document_feed(spark, sf001).columns
+    written = store.read_latest(spark, os.path.join(out_dir, documents.LINES), fmt="text")
+    lines = [json.loads(r["value"]) for r in written.collect()]
+    assert len(lines) == docs.count() == documents.row_document_feed(spark, sf001).count()
     assert all(v is not None for h in lines for v in h.values())
 
 
@@ -85,6 +91,28 @@ def test_restart_resends_each_docid_once_and_skips_after(spark, sf001, out_dir):
     assert second.count() == 0
 
 
+def test_restart_stopped_before_its_commit_acknowledges_nothing(spark, sf001, out_dir):
+    # A folder without a commit marker is what a stopped write leaves behind.
+    os.makedirs(os.path.join(out_dir, "resent", "version=1", "attempt=1"))
+    assert rows_of(handles.run_feed_restart(spark, sf001, out_dir)) == rows_of(handles.feed_restart(spark, sf001))
+
+
+def test_rejected_handles_are_quarantined(spark, sf001, out_dir):
+    good = handles.run_handle_parse(spark, sf001, out_dir).select("handle_id")
+    bad = store.read_latest(spark, os.path.join(out_dir, "quarantine", "handles"))
+    every = read_table(spark, sf001, "feed_handles").select("handle_id")
+    assert bad.where("reason is null").isEmpty() and not bad.isEmpty()
+    assert rows_of(good.unionAll(bad.select("handle_id"))) == rows_of(every)
+
+
+def test_snapshot_lines_are_stored_or_quarantined(spark, sf001, out_dir):
+    good = snapshots.run_snapshot_import(spark, sf001, out_dir)
+    assert rows_of(good) == rows_of(snapshots.snapshot_import(spark, sf001))
+    bad = store.read_latest(spark, os.path.join(out_dir, "quarantine", "snapshot_lines"))
+    assert bad.where("reason is null").isEmpty()
+    assert good.count() + bad.count() == read_table(spark, sf001, "snapshot_lines").count()
+
+
 def test_snapshot_import_matches_python(spark, data_dir):
     rows = read_table(spark, data_dir, "snapshot_lines").collect()
     want = set()

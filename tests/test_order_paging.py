@@ -5,6 +5,8 @@ from tablefeed.operators.positions import with_position
 from tablefeed.plans import ordering, paging
 from tablefeed.sources.tables import read_table
 
+from tests.conftest import rows_of
+
 
 def test_collation_example_order(spark):
     words = ["banana", "Àpple", "apple", "àpple", "Apple"]
@@ -69,9 +71,10 @@ def test_keyset_pages_with_hot_key(spark):
 
 
 def test_stepwise_traversal_resumes(spark, sf001, out_dir):
-    part = paging.run_keyset_traversal(spark, sf001, out_dir, max_pages=2)
-    assert part.select("page").distinct().count() == 2
-    full = paging.run_keyset_traversal(spark, sf001, out_dir)
+    part = paging.run_keyset_traversal(spark, sf001, out_dir, range_pages=2, max_ranges=1)
+    assert {r["page"] for r in part.select("page").distinct().collect()} == {0, 1}
+    full = paging.run_keyset_traversal(spark, sf001, out_dir, range_pages=2)
+    assert rows_of(paging.run_keyset_traversal(spark, sf001, out_dir)) == rows_of(full)
     one_pass = paging.keyset_traversal(spark, sf001)
     assert full.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(full).count() == 0
 
