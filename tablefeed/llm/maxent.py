@@ -228,19 +228,20 @@ def fit(docs: DataFrame) -> tuple[MaxEntModel, DataFrame]:
         shared = spark.sparkContext.broadcast(model)
 
         def gather(total: np.ndarray, texts: Texts) -> None:
-            """Adds the observed (left) and expected (right) class counts of each feature."""
+            """Adds the observed (above) and expected (below) counts of each class by feature."""
             now = shared.value
             hashes, endings, rows = tokens(texts)
             units = now.units(hashes, endings)
             features, classes = now.features(units, rows), now.classes[units]
             weights, sums = now.class_weights(features)
-            expected = (weights / sums[:, None]).T.astype(np.float64)
+            # One class after the other in memory, as the counts below read them.
+            expected = np.ascontiguousarray((weights / sums[:, None]).T, np.float64)
             for f in features:
-                total[:, :CLASSES] += np.bincount(f * CLASSES + classes, minlength=FEATURES * CLASSES).reshape(FEATURES, CLASSES)
+                total[:CLASSES] += np.bincount(classes * FEATURES + f, minlength=CLASSES * FEATURES).reshape(CLASSES, FEATURES)
                 for k in range(CLASSES):
-                    total[:, CLASSES + k] += np.bincount(f, expected[k], FEATURES)
+                    total[CLASSES + k] += np.bincount(f, expected[k], FEATURES)
 
-        seen = summed(batch, (FEATURES, 2 * CLASSES), gather)
+        seen = summed(batch, (2 * CLASSES, FEATURES), gather).T
         observed, expected = seen[:, :CLASSES], seen[:, CLASSES:]
         spread = expected * (1 - expected / np.maximum(expected.sum(1, keepdims=True), 1e-9))
         step = np.clip((observed - expected) / (spread + 5), -1.5, 1.5)
