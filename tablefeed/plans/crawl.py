@@ -39,7 +39,7 @@ def run_crawl_snapshot(
     spec = common.staff_spec(spark, root)
     rows = common.crawl_pass(spark, root, pass_no)
     store.write_version(crawl.rejected(rows, spec), os.path.join(out, QUARANTINE, "rows"), pass_no)
-    store.write_version(crawl.snapshot(rows, spec), os.path.join(out, SNAPSHOTS), pass_no)
+    store.write_version(crawl_snapshot(spark, root, pass_no), os.path.join(out, SNAPSHOTS), pass_no)
     return store.read_version(spark, os.path.join(out, SNAPSHOTS), pass_no)
 
 

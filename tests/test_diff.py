@@ -92,6 +92,12 @@ def test_run_change_feed_writes_once_and_keeps_versions(spark, sf001, out_dir):
     assert store.read_version(spark, os.path.join(out_dir, jobs.FEEDS), 2).count() == len(first)
 
 
+def test_snapshot_is_stored_as_returned(spark, sf001, out_dir):
+    stored = jobs.run_crawl_snapshot(spark, sf001, out_dir)
+    assert stored.columns == ["docid", "sum", "snap_version"]
+    assert rows_of(stored) == rows_of(jobs.crawl_snapshot(spark, sf001))
+
+
 def test_feed_stopped_before_its_snapshot_is_not_written_again(spark, sf001, out_dir):
     jobs.run_crawl_snapshot(spark, sf001, out_dir, 1)
     snap = jobs.crawl_snapshot(spark, sf001, 2)
