@@ -48,6 +48,8 @@ def type_letter(dtype: T.DataType) -> str:
         return LETTER_TIMESTAMP
     if isinstance(dtype, T.DateType):
         return LETTER_DATE
+    if isinstance(dtype, T.TimeType):
+        return LETTER_TIME
     if isinstance(dtype, T.BooleanType):
         return LETTER_BOOLEAN
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):

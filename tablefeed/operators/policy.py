@@ -1,5 +1,4 @@
-"""Content policies for large objects: media-type levels and a size limit,
-plus a broadcast that is only taken behind a checked size."""
+"""Content policies for large objects: media-type levels and a size limit."""
 
 from __future__ import annotations
 
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 DEFAULT_LEVEL = 1
 # Default size limit of sent content, in bytes.
 DEFAULT_MAX_BYTES = 1_048_576
-# Largest policy table that is broadcast instead of shuffled.
 
 CONTENT = "content"
 NO_CONTENT = "no_content"
@@ -22,8 +20,9 @@ def with_level(
     levels: DataFrame,
     mime_col: str = "mimetype",
     default: int = DEFAULT_LEVEL,
+    name: str = "level",
 ) -> DataFrame:
-    """Add ``level`` from the policy table by exact media type (``default`` when unlisted).
+    """Add the level (column ``name``) from the policy table by exact media type (``default`` when unlisted).
 
     Spark broadcasts the policy table when its size allows, so that rows holding
     large objects are not shuffled for this join.
@@ -31,7 +30,7 @@ def with_level(
     policy = levels.select(F.col("mimetype").alias("_policy_type"), F.col("level").alias("_policy_level"))
     policy = policy.dropDuplicates(["_policy_type"])
     joined = df.join(policy, df[mime_col] == policy["_policy_type"], "left")
-    return joined.withColumn("level", F.coalesce(F.col("_policy_level"), F.lit(default)).cast("int")).drop(
+    return joined.withColumn(name, F.coalesce(F.col("_policy_level"), F.lit(default)).cast("int")).drop(
         "_policy_type", "_policy_level"
     )
 

@@ -3,7 +3,9 @@ passes, and the reports built on it."""
 
 from __future__ import annotations
 
+import contextlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,40 +76,86 @@ def run_change_feed(
     spark: SparkSession,
     root: str,
     out: str | None = None,
-    old_pass: int = common.EARLIER_PASS,
+    old_pass: int | None = common.EARLIER_PASS,
     new_pass: int = common.LATEST_PASS,
     max_delete_share: float | None = None,
+    on_feed: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Write the feed of ``new_pass`` against the stored snapshot of ``old_pass``,
     then store the new snapshot, all under ``out`` (by default a new folder).
 
     The old snapshot is read from the store (written first if this is the
-    first run). The new snapshot is staged once, so the feed and the stored
-    version come from the same data. The feed is written before the new
-    snapshot version; a rerun after a stop finds the committed feed and does
-    not write it again, and takes the snapshot that the feed was made from.
+    first run); without an ``old_pass`` the index is taken as empty. See
+    :func:`publish` for the order of the writes and what a rerun does.
+    """
+    out = out or run_folder(spark, "crawl_change_feed")
+    if old_pass is not None and not store.is_committed(spark, os.path.join(out, SNAPSHOTS), old_pass):
+        run_crawl_snapshot(spark, root, out, old_pass)
+    snapshot = crawl_snapshot(spark, root, new_pass)
+    return publish(spark, out, snapshot, new_pass, old_pass, max_delete_share, on_feed)
+
+
+def publish(
+    spark: SparkSession,
+    out: str,
+    snapshot: DataFrame,
+    version: int,
+    previous: int | None,
+    max_delete_share: float | None = None,
+    on_feed: Callable[[], None] | None = None,
+) -> DataFrame:
+    """Write the feed from stored snapshot ``previous`` (None: an empty index)
+    to ``snapshot``, then store ``snapshot`` as ``version``; return the feed.
+
+    The new snapshot is staged once, so the feed and the stored version come
+    from the same data. The feed is written before the new snapshot version; a
+    rerun after a stop finds the committed feed and does not write it again,
+    and takes the snapshot that the feed was made from. ``on_feed`` is called
+    between the two, to hand the feed on; if it fails, the run stops there.
 
     Before the feed is written, the share of earlier documents it would
     delete is checked against ``max_delete_share``, if the caller sets one,
     so an empty or broken source cannot wipe the index.
     """
-    out = out or run_folder(spark, "crawl_change_feed")
-    staged = os.path.join(out, STAGED)
-    snaps = os.path.join(out, SNAPSHOTS)
-    feeds = os.path.join(out, FEEDS)
-    if not store.is_committed(spark, snaps, old_pass):
-        run_crawl_snapshot(spark, root, out, old_pass)
-    if store.is_committed(spark, feeds, new_pass) and store.is_committed(spark, snaps, new_pass):
-        return store.read_version(spark, feeds, new_pass)
-    if not store.is_committed(spark, feeds, new_pass):
-        store.write_version(crawl_snapshot(spark, root, new_pass), staged, new_pass)
-        old_snap = store.read_version(spark, snaps, old_pass)
-        feed = diff.feed_columns(diff.change_feed(old_snap, store.read_version(spark, staged, new_pass)))
+    staged, snaps, feeds = (os.path.join(out, name) for name in (STAGED, SNAPSHOTS, FEEDS))
+    if not store.is_committed(spark, feeds, version):
+        store.write_version(snapshot, staged, version)
+        new = store.read_version(spark, staged, version)
+        old = new.where(F.lit(False)) if previous is None else store.read_version(spark, snaps, previous)
+        feed = diff.feed_columns(diff.change_feed(old, new))
         if max_delete_share is not None:
-            _check_delete_share(feed, old_snap, max_delete_share)
-        store.write_version(feed, feeds, new_pass)
-    store.write_version(store.read_version(spark, staged, new_pass), snaps, new_pass)
-    return store.read_version(spark, feeds, new_pass)
+            _check_delete_share(feed, old, max_delete_share)
+        store.write_version(feed, feeds, version)
+    if not store.is_committed(spark, snaps, version):
+        if on_feed is not None:
+            on_feed()
+        store.write_version(store.read_version(spark, staged, version), snaps, version)
+    return store.read_version(spark, feeds, version)
+
+
+class Stopped(Exception):
+    """A run was stopped on purpose between its feed and its snapshot."""
+
+
+def feeds_after_restarts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every stored feed after each pass's run was stopped between its two
+    writes and run again, and the last one once more after its end.
+
+    The index starts empty. A consumer must find each change of each version
+    once, as if nothing had been stopped.
+    """
+    out = out or run_folder(spark, "feeds_after_restarts")
+
+    def stop():
+        raise Stopped
+
+    for old_pass, new_pass in ((None, common.EARLIER_PASS), (common.EARLIER_PASS, common.LATEST_PASS)):
+        with contextlib.suppress(Stopped):
+            run_change_feed(spark, root, out, old_pass, new_pass, on_feed=stop)
+        run_change_feed(spark, root, out, old_pass, new_pass)
+    run_change_feed(spark, root, out)
+    feeds = store.read_all(spark, os.path.join(out, FEEDS))
+    return feeds.select(store.VERSION_COLUMN, "docid", "action", "old_sum", "new_sum")
 
 
 def _check_delete_share(feed: DataFrame, old_snap: DataFrame, limit: float) -> None:

@@ -29,6 +29,7 @@ DOC_PROPERTIES = (
     ("mimetype", "doc:mimetype"),
     ("content", "doc:content"),
     ("content_encoding", "doc:contentencoding"),
+    ("searchurl", "doc:searchurl"),
     ("displayurl", "doc:displayurl"),
     ("lastmodified", "doc:lastmodified"),
     ("ispublic", "doc:ispublic"),
@@ -137,7 +138,11 @@ def last_modified_by_setting(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_json(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rows as compact JSON lines ``{"doc:docid":…,"doc:sum":…}``."""
-    snap = crawl_jobs.crawl_snapshot(spark, root, common.LATEST_PASS)
+    return snapshot_lines(crawl_jobs.crawl_snapshot(spark, root, common.LATEST_PASS))
+
+
+def snapshot_lines(snap: DataFrame) -> DataFrame:
+    """(docid, line): each snapshot row as one compact JSON object."""
     line = F.to_json(F.struct(F.col("docid").alias("doc:docid"), F.col("sum").alias("doc:sum")))
     return snap.select("docid", line.alias("line"))
 
@@ -146,9 +151,11 @@ def handle_lines(docs: DataFrame) -> DataFrame:
     """(docid, handle): each document as one JSON object without null properties."""
     props = []
     for col, prop in DOC_PROPERTIES:
-        props.extend([F.lit(prop), F.col(col)])
+        if col in docs.columns:
+            props.extend([F.lit(prop), F.col(col)])
+    metadata = F.coalesce("metadata", F.create_map().cast("map<string,string>"))
     doc = F.map_filter(F.create_map(*props), lambda k, v: v.isNotNull())
-    return docs.select("docid", F.to_json(F.map_concat(doc, F.col("metadata"))).alias("handle"))
+    return docs.select("docid", F.to_json(F.map_concat(doc, metadata)).alias("handle"))
 
 
 def handle_json(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefeed.functions import keys, render
 from tablefeed.functions.documents import metadata_map as _metadata_map
@@ -31,6 +32,23 @@ def docid_types(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy(letters.alias("letters")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Key with one column of every kind of value; clock_time is derived.
+ALL_TYPES_KEY = ("rec_id", "rating", "salary", "email", common.EXTRACTED_COLUMN, "hired_on", "clock_time", "active")
+
+
+def docid_all_types(spark: SparkSession, root: str) -> DataFrame:
+    """Docid of every source row from a key that has every supported type,
+    among them the time of day (UTC, whole seconds) at which the row was read.
+
+    Turns on Spark's time type for the session, which is off by default.
+    """
+    spark.conf.set("spark.sql.timeType.enabled", "true")
+    rows = common.source(spark, root)
+    clock = F.substring(timestamp_text(F.col(common.EXTRACTED_COLUMN)), 12, 8).cast(T.TimeType(0))
+    rows = rows.withColumn("clock_time", clock)
+    return rows.select("rec_id", common.PASS_COLUMN, keys.docid(rows.schema, ALL_TYPES_KEY).alias("docid"))
+
+
 def url_codec(spark: SparkSession, root: str, column: str = "last_name") -> DataFrame:
     """Form-URL encoding of a text column and its decoding (a round trip)."""
     rows = common.source(spark, root).where(F.col(column).isNotNull())

@@ -3,11 +3,11 @@ from tablefeed.plans import common, documents, settings, sources
 
 
 def test_resolve_key():
-    cols = ["ID", "firstName", "LASTNAME"]
-    assert resolve_key("ID,LASTNAME", cols) == ["ID", "LASTNAME"]
-    assert resolve_key("  Id , Lastname  ", cols) == ["ID", "LASTNAME"]
-    for bad in ["invalid", "", ",", " ,  , ", "id,"]:
-        assert resolve_key(bad, cols) is None
+    staff = ["rec_id", "Last_Name", "hired_on"]
+    assert resolve_key("hired_on,rec_id", staff) == ["hired_on", "rec_id"]
+    assert resolve_key("\tREC_ID ,last_name", staff) == ["rec_id", "Last_Name"]
+    for unresolved in [None, "   ", "rec_id,,hired_on", "rec_id,salary", "rec id"]:
+        assert resolve_key(unresolved, staff) is None
 
 
 def test_canonical_key_table(spark, sf001):
