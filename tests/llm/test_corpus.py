@@ -205,6 +205,14 @@ def test_mixture_has_target_weights_and_repeats_itself(spark):
     assert mixing.mix(docs, {"big": 1.0}).where("source is null").count() == 0
 
 
+def test_tiny_sources_reach_their_weight(spark):
+    made = [(k, "x" * 50, None, "tiny" if k < 40 else "big", 50) for k in range(40000)]
+    copies = Counter(r.doc_id for r in mixing.mix(spark.createDataFrame(made, SCHEMA)).where("source = 'tiny'").select("doc_id").collect())
+    drawn = np.array([copies[k] for k in range(40)])
+    assert abs(drawn.sum() - 20000) < 600  # 500 copies each, with the spread of a Poisson variable
+    assert 250 < drawn.var() < 1000
+
+
 def test_language_of_held_out_texts(spark):
     def text(k):
         return words_of(k, 40, ("abcde", "vwxyz", "éàèio")[k % 3])
