@@ -161,6 +161,8 @@ def leaked_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = tables.saved(contaminated(docs, tables.read(spark, root, "benchmark")).select(F.col("doc_id").alias("__id")).distinct(), "leaks")
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+    """The documents that hold no benchmark item. A row is told by its id and its
+    text, so clean rows stay whose id is null or that of a row with an item."""
+    keyed = docs.select(F.struct(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__hash")).alias("doc_id"), "text")
+    leaks = tables.saved(contaminated(keyed, tables.read(spark, root, "benchmark")).select("doc_id.*").distinct(), "leaks")
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left_anti")

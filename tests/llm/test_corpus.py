@@ -177,6 +177,15 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert decontaminate.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_clean_documents_stay_beside_leaks_with_their_id(spark, tmp_path):
+    item, clean = words_of(60, 40), [words_of(k, 60) for k in range(61, 65)]
+    rows = [(None, item), (None, clean[0]), (None, None), (5, clean[1] + " " + item), (5, clean[2]), (6, clean[3]), (7, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    root = table(tmp_path, spark, benchmark=spark.createDataFrame([(1, item)], "item_id long, text string"))
+    kept = Counter(map(tuple, decontaminate.drop_contaminated(spark, docs, root).collect()))
+    assert kept == Counter([(None, clean[0]), (None, None), (5, clean[2]), (6, clean[3])])
+
+
 def test_lines_of_many_sites_stay_in_one_document(spark):
     made = [(k, f"own line {k}\nall rights reserved \n\nfew", None, f"s{k if k < 12 else 0}", 1) for k in range(20)]
     made = [(i, t if i < 3 else t.replace("few", f"other {i}"), a, s, n) for i, t, a, s, n in made] + [(50, None, None, None, None)]
