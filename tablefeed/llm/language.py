@@ -4,8 +4,13 @@ A text becomes a vector of hashed letter trigrams, weighted by TF-IDF and
 scaled to length one. Every language has several centroids, found by clustering
 a bounded sample of labelled texts, so that a language may hold different
 kinds of text. A text gets the language of the centroid with the greatest
-cosine, and is rejected when even that one is further away than nearly all
-texts of the language were.
+cosine, and is rejected when even that one is further away than texts of the
+language are.
+
+Cosines grow with the number of different trigrams, so how near is near enough
+depends on it. It is learned from labelled texts that weren't clustered, whole and
+cut to many lengths: their cosines to their own language, and to the nearest other
+one, which is what texts of an unknown language get.
 
 Texts that are null or have no letter get ``und``, score 0, and are rejected.
 Rows without a language or text teach nothing; if no row teaches, every text is
@@ -15,7 +20,7 @@ Rows without a language or text teach nothing; if no row teaches, every text is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,16 +29,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.llm import tables
-from tablefeed.llm.texts import LOWER, Texts, slices, with_text_columns
+from tablefeed.llm.texts import LOWER, Texts, ragged, slices, with_text_columns
 
 #: Hash buckets of trigrams.
 FEATURES = 4096
 CLUSTERS = 4
+#: The least share of a language's texts that makes a cluster.
+LEAST_CLUSTER = 0.02
 #: Labelled texts per language that are clustered, on average.
 SAMPLE_PER_LANGUAGE = 1500
-#: A text is rejected below this share of the cosine that all but one in a
-#: hundred sampled texts of the language reach.
-REJECT_SHARE = 0.25
+#: For so many clustered texts, one more is kept to learn the floors from.
+CLUSTERED_PER_HELD = 4
+#: Texts are of one size when the binary logarithms of their numbers of different trigrams round to the same.
+SIZES = FEATURES.bit_length()
+#: Cosines needed to tell the floor of a language and size.
+LEAST_COSINES = 50
 UNKNOWN = "und"
 
 #: Letters stay, in lower case; everything else in ASCII becomes a blank.
@@ -46,7 +56,7 @@ class LanguageModel:
     languages: list[str]
     centroids: np.ndarray  # one row per centroid, of length one
     owners: np.ndarray  # the language of each centroid
-    floors: np.ndarray  # per language: the least cosine that isn't rejected
+    floors: np.ndarray  # per language and size: the least cosine that isn't rejected
     idf: np.ndarray
 
 
@@ -70,7 +80,8 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _cluster(x: np.ndarray) -> np.ndarray:
-    """Spherical k-means, started from texts that are far from one another."""
+    """Spherical k-means, started from texts that are far from one another. Clusters
+    of very few texts are left out: they are mostly texts with a wrong label."""
     centers = x[:1]
     while len(centers) < min(CLUSTERS, len(x)):
         centers = np.vstack([centers, x[np.argmin((x @ centers.T).max(1))]])
@@ -78,7 +89,64 @@ def _cluster(x: np.ndarray) -> np.ndarray:
         nearest = (x @ centers.T).argmax(1)
         sums = np.stack([x[nearest == k].sum(0) if (nearest == k).any() else c for k, c in enumerate(centers)])
         centers = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return centers.astype(np.float32)
+    shares = np.bincount((x @ centers.T).argmax(1), minlength=len(centers)) / len(x)
+    return centers[shares >= min(LEAST_CLUSTER, shares.max())].astype(np.float32)
+
+
+def _sizes(counts: np.ndarray) -> np.ndarray:
+    return np.rint(np.log2(np.maximum(np.count_nonzero(counts, axis=1), 1))).astype(np.int64)
+
+
+def _beginnings(texts: Texts) -> Iterator[tuple[np.ndarray, Texts]]:
+    """The texts, and the first 8, 16, 32, ... bytes of those that have more, each
+    with the rows that they come from."""
+    yield np.arange(len(texts)), texts
+    lengths, n = np.diff(texts.offsets), 8
+    while len(rows := np.flatnonzero(lengths > n)):
+        yield rows, Texts(texts.data[ragged(texts.offsets[rows], np.full(len(rows), n))], np.arange(len(rows) + 1) * n)
+        n *= 2
+
+
+def _floors(held: DataFrame, model: LanguageModel) -> np.ndarray:
+    """The least cosine to accept, by language and size, from labelled texts that
+    weren't clustered. It lies halfway between what 95 % of texts of other languages
+    stay below and what 99 % of the language's own texts reach; where the two
+    overlap, as in very short texts, the own texts decide."""
+    index = {lang: k for k, lang in enumerate(model.languages)}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                langs = np.array([index.get(x, -1) for x in part.column("lang").to_pylist()])
+                for rows, cut in _beginnings(texts):
+                    counts = trigram_counts(cut)
+                    full = counts.any(1)
+                    near = _vectors(counts[full], model.idf) @ model.centroids.T
+                    lang = langs[rows[full]]
+                    own = lang[:, None] == model.owners
+                    cosines = [np.where(mask, near, -1).max(1).astype(float) for mask in (own, ~own)]
+                    columns = [pa.array(x, mask=x < 0) for x in (lang, *cosines)]
+                    yield pa.RecordBatch.from_arrays([columns[0], pa.array(_sizes(counts[full])), *columns[1:]], names=["lang", "size", "own", "other"])
+
+    cosines = held.mapInArrow(compare, "lang long, size long, own double, other double")
+    # One row per language and size, and one per size for all languages.
+    by_size = cosines.groupingSets([["lang", "size"], ["size"]], "lang", "size").agg(
+        F.grouping("lang").alias("all"), F.count("own").alias("n"), F.percentile_approx("own", 0.01, 10000).alias("own"), F.percentile_approx("other", 0.95, 10000).alias("other")
+    )
+    rows = sorted(by_size.collect(), key=lambda r: r["size"])
+
+    def curve(value: str, lang: int | None) -> np.ndarray | None:
+        known = [r for r in rows if r[value] is not None and (r["all"] if lang is None else r.lang == lang and r.n >= LEAST_COSINES)]
+        return np.interp(np.arange(SIZES), [r["size"] for r in known], [r[value] for r in known]) if known else None
+
+    every, other = curve("own", None), curve("other", None)
+    out = np.zeros((len(model.languages), SIZES))
+    for k in range(len(out)):
+        own = curve("own", k)
+        own = every if own is None else own
+        if own is not None:  # else there are too few texts to tell
+            out[k] = own if other is None else np.where(other < own, (own + other) / 2, own)
+    return out
 
 
 def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
@@ -102,36 +170,37 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 def fit(docs: DataFrame) -> LanguageModel:
     """Learns from the columns ``text`` and ``lang``. Trigram statistics cover
     all rows; about :data:`SAMPLE_PER_LANGUAGE` texts of each language are
-    clustered, chosen by a hash of the text."""
+    clustered, chosen by a hash of the text, and others tell when to reject."""
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
     n, df = _document_frequencies(docs)
     idf = np.log((1 + n) / (1 + df)).astype(np.float32) + 0.05
     sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sampled = SAMPLE_PER_LANGUAGE * (1 + 1 / CLUSTERED_PER_HELD)
     share = F.lit(1.0)
     for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, F.lit(min(1.0, SAMPLE_PER_LANGUAGE / size))).otherwise(share)
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+        share = F.when(F.col("lang") == lang, F.lit(min(1.0, sampled / size))).otherwise(share)
+    chosen = tables.saved(docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)), "language-sample")
+    held = F.pmod(F.xxhash64(F.lit("held"), F.col("text")), F.lit(CLUSTERED_PER_HELD + 1)) == 0
 
     def cluster(part: pd.DataFrame) -> pd.DataFrame:
         texts = part["text"].sort_values().drop_duplicates()
         counts = np.vstack([trigram_counts(t) for _, t in slices(pa.table({"text": pa.array(texts, pa.string())}), "text")])
         x = _vectors(counts[counts.any(1)], idf)
         if not len(x):
-            return pd.DataFrame({"lang": [], "floor": [], "centroids": []})
-        centers = _cluster(x)
-        floor = REJECT_SHARE * np.quantile((x @ centers.T).max(1), 0.01)
-        return pd.DataFrame({"lang": [part["lang"].iloc[0]], "floor": [float(floor)], "centroids": [centers.tobytes()]})
+            return pd.DataFrame({"lang": [], "centroids": []})
+        return pd.DataFrame({"lang": [part["lang"].iloc[0]], "centroids": [_cluster(x).tobytes()]})
 
-    found = chosen.groupBy("lang").applyInPandas(cluster, "lang string, floor double, centroids binary").collect()
+    found = chosen.where(~held).groupBy("lang").applyInPandas(cluster, "lang string, centroids binary").collect()
     found.sort(key=lambda r: r.lang)
     parts = [np.frombuffer(r.centroids, np.float32).reshape(-1, FEATURES) for r in found]
-    return LanguageModel(
+    model = LanguageModel(
         [r.lang for r in found],
         np.vstack(parts) if parts else np.zeros((0, FEATURES), np.float32),
         np.repeat(np.arange(len(parts)), [len(p) for p in parts]) if parts else np.zeros(0, np.int64),
-        np.array([r.floor for r in found]),
+        np.zeros((len(parts), SIZES)),
         idf,
     )
+    return replace(model, floors=_floors(chosen.where(held), model)) if parts else model
 
 
 def has_letter(texts: Texts) -> np.ndarray:
@@ -146,11 +215,20 @@ def has_letter(texts: Texts) -> np.ndarray:
 
 def nearest(model: LanguageModel, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """For each text the index of its language, -1 where there is none, and the cosine."""
+    owner, score, _ = judged(model, texts)
+    return owner, score
+
+
+def judged(model: LanguageModel, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text the index of its language, -1 where there is none, the cosine,
+    and whether that is too low."""
     if not model.languages:
-        return np.full(len(texts), -1), np.zeros(len(texts))
-    near = _vectors(trigram_counts(texts), model.idf) @ model.centroids.T
-    best = near.argmax(1)
-    return np.where(has_letter(texts), model.owners[best], -1), np.clip(near.max(1), 0, 1).astype(float)
+        return np.full(len(texts), -1), np.zeros(len(texts)), np.ones(len(texts), bool)
+    counts = trigram_counts(texts)
+    near = _vectors(counts, model.idf) @ model.centroids.T
+    owner, score = model.owners[near.argmax(1)], np.clip(near.max(1), 0, 1).astype(float)
+    lettered = has_letter(texts)
+    return np.where(lettered, owner, -1), np.where(lettered, score, 0.0), ~lettered | (score < model.floors[owner, _sizes(counts)])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -159,10 +237,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names = np.array([*model.languages, UNKNOWN], object)
 
     def label(texts: Texts) -> list:
-        owner, score = nearest(model, texts)
-        score = np.where(owner < 0, 0.0, score)
-        floors = np.append(model.floors, np.inf)
-        return [pa.array(names[owner], pa.string()), score, score < floors[owner]]
+        owner, score, rejected = judged(model, texts)
+        return [pa.array(names[owner], pa.string()), score, rejected]
 
     return with_text_columns(docs, "lang_pred string, score double, rejected boolean", label)
 

@@ -235,6 +235,23 @@ def test_language_of_held_out_texts(spark):
     assert all((found[k].lang_pred, found[k].score, found[k].rejected) == ("und", 0.0, True) for k in (900, 901, 902))
 
 
+def test_foreign_texts_go_and_short_clean_ones_stay(spark):
+    # Made-up languages of 150 words each that share their letters.
+    words = {lang: words_of(seed, 150).split() for lang, seed in (("aa", 70), ("bb", 71), ("cc", 72))}
+
+    def text(lang, seed, n):
+        return " ".join(random.Random(seed).choices(words[lang], k=n))
+
+    made = [(k, text(lang, k, 20 + k % 200), lang, "s", 1) for k in range(900) if (lang := ("aa", "bb")[k % 2])]
+    model = language.fit(spark.createDataFrame(made, SCHEMA))
+    asked = [(f"short {k}", text(("aa", "bb")[k % 2], 1000 + k, 5)) for k in range(100)]
+    asked += [(f"foreign {k}", text("cc", 2000 + k, 300)) for k in range(50)]
+    asked += [(f"random {k}", "".join(random.Random(k).choices("abcdefgh0123 ", k=3000))) for k in range(50)]
+    found = language.identify(spark.createDataFrame(asked, "name string, text string"), model).collect()
+    rejected = Counter(r.name.split()[0] for r in found if r.rejected)
+    assert rejected["foreign"] == rejected["random"] == 50 and rejected["short"] <= 3
+
+
 def test_toxic_words_are_learned(spark):
     # "zonk" and "blarg" stand in for insults.
     def text(k):
