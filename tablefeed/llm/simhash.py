@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.llm import tables
 from tablefeed.llm.components import components
+from tablefeed.llm.repeats import text_key
 from tablefeed.llm.texts import Texts, normalized, with_text_columns
 
 SHINGLE_WORDS = 3
@@ -76,16 +77,29 @@ def close_pairs(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     return pairs.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
 
+def _prints(docs: DataFrame, shingle: int) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` of every row, and a hash of its text as ``key``."""
+    keyed = docs.select("doc_id", text_key().alias("key"), "text")
+    return tables.saved(with_fingerprint(keyed, shingle).select("doc_id", "key", "fingerprint"), "fingerprints")
+
+
+def _linked(prints: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+    """The ``group`` of each distinct fingerprint, named by its least fingerprint,
+    and the ``first`` row of each group: that with the least id, if any has one."""
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
+    distinct = tables.saved(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    linked = components(close_pairs(distinct.select("fingerprint"), bits))
+    found = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("group"), "first")
+    return found.select("fingerprint", "group"), found.groupBy("group").agg(F.min("first").alias("first"))
+
+
 def groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the least ``doc_id`` of
     the group, for every row of ``docs``."""
-    prints = tables.saved(with_fingerprint(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"), "fingerprints")
-    distinct = tables.saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    named = distinct.where("first is not null")
-    pairs = close_pairs(named.select("fingerprint"), bits)
-    links = pairs.join(named.toDF("a", "first_a"), "a").join(named.toDF("b", "first_b"), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
-    found = distinct.join(components(links), F.col("first") == F.col("node"), "left")
-    return prints.join(found.select("fingerprint", F.coalesce("component", "first").alias("component_id")), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints = _prints(docs, shingle)
+    found, firsts = _linked(prints, bits)
+    named = found.join(firsts, "group").select("fingerprint", F.col("first.doc_id").alias("component_id"))
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -95,11 +109,10 @@ def grouped_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group: the one with the least id. Rows without an
-    id are kept unless a document of their group has one."""
-    found = tables.saved(groups(docs), "groups")
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("__id")).distinct()
-    out = docs.join(kept, F.col("doc_id") == F.col("__id"), "left_semi").dropDuplicates(["doc_id"])
-    nameless = with_text_columns(docs.where("doc_id is null").withColumn("__doc", F.struct(*docs.columns)).select("__doc", "text"), "__print long", lambda t: [pa.array(simhashes(t).view(np.int64))])
-    alone = nameless.join(found.where("component_id is null").select(F.col("fingerprint").alias("__print")).distinct(), "__print", "left_semi")
-    return out.union(alone.dropDuplicates(["__print"]).select("__doc.*"))
+    """One document of each group: the one with the least id, or any if none has
+    an id. Different texts with one id are different documents."""
+    _, firsts = _linked(_prints(docs, SHINGLE_WORDS), MAX_BITS)
+    kept = tables.saved(firsts.select(F.col("first.doc_id").alias("__id"), F.col("first.key").alias("__first")), "kept-documents")
+    keyed = docs.withColumn("__key", text_key())
+    out = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__first")), "left_semi")
+    return out.dropDuplicates(["doc_id", "__key"]).drop("__key")

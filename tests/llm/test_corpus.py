@@ -127,6 +127,19 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert sorted(r.doc_id for r in kept) == [0, 10, 20, 40, 50, 60, 90, 100, 110]
 
 
+def test_near_copies_link_through_rows_without_an_id(spark):
+    words = words_of(80, 400).split()
+    edits = [" ".join(words[:k] + ["edited"] + words[k + 1 :]) for k in range(0, 400, 4)]
+    prints = simhash.simhashes(Texts.from_list([t.encode() for t in edits]))
+    apart = np.bitwise_count(prints[:, None] ^ prints)
+    a, b, c = next((a, b, c) for a, b in np.argwhere((apart > 0) & (apart <= 2)) for c in np.flatnonzero((apart[b] > 0) & (apart[b] <= 2)) if apart[a, c] > 2)
+    chain = [(1, edits[a]), (None, edits[b]), (3, edits[c])]
+    docs = spark.createDataFrame([*chain, (5, words_of(81, 50)), (5, words_of(82, 50)), (None, words_of(83, 50))], "doc_id long, text string")
+    assert [r.component_id for r in simhash.groups(docs).collect() if r.doc_id == 3] == [1]
+    kept = Counter((r.doc_id, r.text) for r in simhash.drop_near_copies(spark, docs, "").collect())
+    assert kept == Counter([(1, edits[a]), (5, words_of(81, 50)), (5, words_of(82, 50)), (None, words_of(83, 50))])
+
+
 def test_fingerprints_estimate_likeness(spark, rows, tmp_path):
     unique = {r[0]: r for r in rows if r[0] is not None}
     docs = spark.createDataFrame(list(unique.values()), SCHEMA)
