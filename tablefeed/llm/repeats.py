@@ -55,7 +55,7 @@ def sampled_windows(values: np.ndarray, rows: np.ndarray, window: int, span: int
 
 def text_blocks(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The distinct texts whose key is in ``wanted`` (``key`` and further
-    columns), gathered as ``block`` and ``texts``, a list of structs."""
+    columns), gathered as ``block``, numbered from 0, and ``texts``, a list of structs."""
     keyed = docs.select(text_key().alias("key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # One row speaks for all copies of a text.
     first = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
