@@ -15,13 +15,15 @@ from functools import lru_cache
 import numpy as np
 
 from tablefeed.llm.texts import BYTE_VALUES, SPACE, Texts, mixed, prefix_hashes, ragged, span_hashes
-from tablefeed.llm.vocabularies import KEPT_WORDS, Known, Ragged
+from tablefeed.llm.vocabularies import Known, Ragged
 
 #: A link's number is the first tokenizer's id times this plus the second one's.
 PAIR = 1 << 16
 #: Segments that are encoded, or put together, at once.
 RUN = 1 << 10
 _STEP = 1 << 15
+#: Segments, and bytes about them, that a worker keeps before it starts afresh.
+KEPT_SEGMENTS, KEPT_BYTES = 1 << 19, 1 << 27
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -130,7 +132,8 @@ class AlignedVocabularies:
     def segments(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the segments of all texts, each taken with a blank before it, and
         where each text's segments start and end. An empty text has none."""
-        if len(self.known.number) > KEPT_WORDS:
+        held = sum(x.values.nbytes for x in (self.counts, self.pairs, self.times, self.groups))
+        if len(self.known.number) > KEPT_SEGMENTS or held > KEPT_BYTES:
             self._forget()
         sizes = np.diff(texts.offsets)
         full = np.flatnonzero(sizes)

@@ -171,20 +171,16 @@ def aligned_texts(docs: DataFrame, a_vocabulary: str, b_vocabulary: str) -> Data
     vectors = beside(index).cogroup(parted).applyInArrow(lambda own, rows: _dense(rows, own), "bucket int, block long, counts binary")
     counted = tables.saved(index.join(_tree(vectors, -(-n_blocks // FAN_IN), _sum, "bucket int, block long, counts binary").drop("block"), "bucket"), "link-counts")
     answers = parted.cogroup(beside(counted)).applyInArrow(lambda rows, own: _look_up(rows, own) if rows.num_rows else _none(), "block long, links binary, counts binary")
-    told = answers.groupBy("block").agg(F.collect_list(F.struct("links", "counts")).alias("answers"))
 
-    def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = aligned_vocabularies(definition, model)
-        for batch in batches:
-            for texts, given in zip(batch.column("texts"), batch.column("answers")):
-                given = given.as_py() or []
-                links = np.concatenate([np.zeros(0, np.uint32), *[_numbers(x["links"], np.uint32) for x in given]])
-                counts = np.concatenate([np.zeros(0, np.int64), *[_numbers(x["counts"], np.int64) for x in given]])
-                order = np.argsort(links)
-                yield from _described(texts, vocabularies, links[order], counts[order])
+    def second_pass(block: pa.Table, told: pa.Table) -> pa.Table:
+        links = np.concatenate([np.zeros(0, np.uint32), *[_numbers(x, np.uint32) for x in told.column("links").to_pylist()]])
+        counts = np.concatenate([np.zeros(0, np.int64), *[_numbers(x, np.int64) for x in told.column("counts").to_pylist()]])
+        order = np.argsort(links)
+        return pa.Table.from_batches(_described(block.column("texts")[0], aligned_vocabularies(definition, model), links[order], counts[order]))
 
     schema = "key long, " + ", ".join(f"{c} long" for c in COUNTS) + ", groups_sha256 string"
-    return blocks.join(told, "block", "left").select("texts", "answers").mapInArrow(second_pass, schema)
+    # One block at a time is in memory, with the counts of its links.
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(second_pass, schema)
 
 
 def _none() -> pa.Table:
