@@ -1,9 +1,9 @@
 """Two tokenizers side by side: which of their tokens share bytes.
 
 Where tokens of both end at the same byte, a group of tokens ends. White space after other
-text always starts a new token in both tokenizers, so a text falls into segments (white space
-and what follows it) that are encoded and aligned apart. A worker keeps what it has found for
-a segment, and texts are put together from that.
+text always starts a new token in both tokenizers, and so does a full stop or comma after a
+letter. So a text falls into segments that are encoded and aligned apart. A worker keeps what it
+has found for a segment, and texts are put together from that.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 from tablefeed.llm.texts import BYTE_VALUES, SPACE, Texts, mixed, prefix_hashes, ragged, span_hashes
-from tablefeed.llm.vocabularies import Known, Ragged
+from tablefeed.llm.vocabularies import STOPS, Known, Ragged, letter_bytes
 
 #: A link's number is the first tokenizer's id times this plus the second one's.
 PAIR = 1 << 16
@@ -23,7 +23,7 @@ PAIR = 1 << 16
 RUN = 1 << 10
 _STEP = 1 << 15
 #: Segments, and bytes about them, that a worker keeps before it starts afresh.
-KEPT_SEGMENTS, KEPT_BYTES = 1 << 19, 1 << 27
+KEPT_SEGMENTS, KEPT_BYTES = 3 << 18, 3 << 26
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -56,6 +56,10 @@ class AlignedVocabularies:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         b_tokens = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.tokens = _bytes_of(a_tokens), _bytes_of(b_tokens)
+        # Stops that no token of the second kind joins to a letter before them.
+        joined = np.frombuffer(b" ".join(b_tokens), np.uint8)
+        self.stops = STOPS.copy()
+        self.stops[joined[1:][letter_bytes(joined)[:-1]]] = False
         self.decimals = _bytes_of([b"%d," % i for i in range(max(len(a_tokens), len(b_tokens)))])
         self._forget()
 
@@ -72,9 +76,10 @@ class AlignedVocabularies:
         return list(zip(a, [np.array(x[1:], np.int64) for x in self.b.encode(texts, num_threads=1)]))
 
     def _learn(self, segments: list[bytes]) -> None:
-        """Encodes new segments. Those that end in white space, which only a text's end has, go alone."""
-        alone = [i for i, s in enumerate(segments) if SPACE[s[-1]]]
-        others = [i for i, s in enumerate(segments) if not SPACE[s[-1]]]
+        """Encodes new segments. Those that begin with white space and don't end with it may follow one another."""
+        inner = [s[0] in b" \n" and not SPACE[s[-1]] for s in segments]
+        alone = [i for i, ok in enumerate(inner) if not ok]
+        others = [i for i, ok in enumerate(inner) if ok]
         runs = [others[k : k + RUN] for k in range(0, len(others), RUN)] + [[i] for i in alone]
         order, parts = [], []
         while runs:
@@ -101,7 +106,7 @@ class AlignedVocabularies:
         """For consecutive segments of the given sizes: counts, links, how often each occurs, and the groups as text."""
         n = len(sizes)
         ends = [np.cumsum(np.diff(kind.ends[: kind.rows + 1])[ids]) for kind, ids in zip(self.tokens, (a, b))]
-        cuts = np.intersect1d(*ends)
+        cuts = np.intersect1d(*ends, assume_unique=True)
         segment = np.searchsorted(np.cumsum(sizes), cuts)
         group_a, group_b = (np.searchsorted(cuts, e) for e in ends)
         n_a, n_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
@@ -139,7 +144,10 @@ class AlignedVocabularies:
         full = np.flatnonzero(sizes)
         data = np.insert(texts.data, texts.offsets[:-1][full], 32)
         begins = texts.offsets[:-1][full] + np.arange(len(full))
-        starts = np.union1d(begins, np.flatnonzero(_opens(data)) + 1)
+        opens = np.zeros(len(data), bool)
+        opens[1:] = self._opens(data)
+        opens[begins] = True
+        starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], len(data)) if len(starts) else starts
         raw = data.tobytes()
 
@@ -151,6 +159,14 @@ class AlignedVocabularies:
         edges[:-1] = np.searchsorted(starts, texts.offsets[:-1] + np.cumsum(sizes > 0) - (sizes > 0))
         return numbers, edges
 
+    def _opens(self, data: np.ndarray) -> np.ndarray:
+        """Whether a segment starts after each byte but the last. Characters beyond ASCII that may
+        be white space are told by their last two bytes; text stays together there."""
+        before, after = data[:-1], data[1:]
+        unsure = np.zeros(len(before), bool)
+        unsure[1:] = (before[1:] >= 0x80) & np.isin(before[:-1], (0xC2, 0x80, 0x81, 0x9A))
+        return ((after == 32) | (after == 10)) & ~SPACE[before] & ~unsure | letter_bytes(data)[:-1] & self.stops[after]
+
     def totals(self, numbers: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Each text's tokens of both kinds, groups and links. They are zero where a segment's bytes didn't come back."""
         of_segment = self.counts.take(numbers)[0].reshape(-1, 5)
@@ -167,15 +183,6 @@ class AlignedVocabularies:
         return out.hexdigest()
 
 
-def _opens(data: np.ndarray) -> np.ndarray:
-    """Whether a segment starts after each byte but the last: a blank or line feed after other text.
-    Characters beyond ASCII that may be white space are told by their last two bytes; text stays together there."""
-    before, after = data[:-1], data[1:]
-    unsure = np.zeros(len(before), bool)
-    unsure[1:] = (before[1:] >= 0x80) & np.isin(before[:-1], (0xC2, 0x80, 0x81, 0x9A))
-    return ((after == 32) | (after == 10)) & ~SPACE[before] & ~unsure
-
-
 @lru_cache(maxsize=1)
 def aligned_vocabularies(definition: str, model: bytes) -> AlignedVocabularies:
     return AlignedVocabularies(definition, model)

@@ -43,6 +43,12 @@ def _numbers(value: pa.Scalar | bytes, dtype: type) -> np.ndarray:
     return np.frombuffer(value if isinstance(value, bytes) else value.as_py(), dtype)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """``np.unique`` by sorting, which is the faster way for many different values."""
+    values = np.sort(values)
+    return values[np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]])]
+
+
 def _each_slice(texts: pa.Scalar, vocabularies: AlignedVocabularies) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """The texts of a block, some at a time: their rows, segments, where those lie, and the totals."""
     held, _ = members(texts)
@@ -62,9 +68,9 @@ def _block_links(texts: pa.Scalar, vocabularies: AlignedVocabularies) -> tuple[n
     links, counts = [], []
     for part, numbers, edges, totals in _each_slice(texts, vocabularies):
         row = np.repeat(np.arange(len(totals)), np.diff(edges))
-        spot = np.unique((row << 32 | numbers)[totals[row, 0] > 0])
+        spot = _distinct((row << 32 | numbers)[totals[row, 0] > 0])
         found, times = vocabularies.pairs.take(spot & 0xFFFFFFFF)
-        once = np.unique(np.repeat(spot >> 32, times) << 32 | found)
+        once = _distinct(np.repeat(spot >> 32, times) << 32 | found)
         copies = part.column("copies").to_numpy()
         distinct, n = _summed([(once & 0xFFFFFFFF).astype(np.uint32)], [copies[once >> 32]])
         links.append(distinct)

@@ -79,11 +79,11 @@ class Known:
 
 
 #: Marks that a letter before them never belongs to.
-_STOPS = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
+STOPS = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 _LETTERS = np.isin(np.arange(256) & 0xDF, np.arange(65, 91)) & (np.arange(256) < 128)
 
 
-def _letters(data: np.ndarray) -> np.ndarray:
+def letter_bytes(data: np.ndarray) -> np.ndarray:
     """Which bytes belong to the letters A-Z, a-z and U+00C0 to U+00FF."""
     out = _LETTERS[data]
     lead = np.flatnonzero(data[:-1] == 0xC3)
@@ -140,10 +140,10 @@ class WordVocabulary:
             self._forget()
         # A special token's name counts only as it is written.
         texts = texts if (texts.data == ord("|")).any() else texts.lowered()
-        words, letters = texts.words(), _letters(texts.data)
+        words, letters = texts.words(), letter_bytes(texts.data)
         if not len(words.starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        inner = np.flatnonzero(letters[:-1] & _STOPS[texts.data[1:]]) + 1
+        inner = np.flatnonzero(letters[:-1] & STOPS[texts.data[1:]]) + 1
         inner = inner[~np.isin(inner, texts.offsets)]
         starts, ends = np.sort(np.concatenate([words.starts, inner])), np.sort(np.concatenate([words.ends, inner]))
         words = Words(texts, starts, ends, np.searchsorted(starts, texts.offsets))
