@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION_COLUMN = "version"
 ATTEMPT = "attempt"
@@ -111,6 +112,28 @@ def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame
     return read_latest(spark, version_path(table_dir, version))
 
 
+def read_versions(spark: SparkSession, table_dir: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+    """The rows of all committed versions, or of those above ``after``, in one scan."""
+    found = [v for v in committed_versions(spark, table_dir) if after is None or v > after]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[latest(spark, version_path(table_dir, v)) for v in found])
+
+
+def land(df: DataFrame, table_dir: str, name: str) -> None:
+    """Write ``df`` as the folder ``name`` of a table that a stream follows, once:
+    it is written elsewhere and appears there as a whole when it is complete."""
+    spark = df.sparkSession
+    target = os.path.join(table_dir, name)
+    if _fs_exists(spark, target):
+        return
+    written = write_new(df, f"{table_dir}-staged")
+    fs, made = _path(spark, written)
+    fs.mkdirs(_path(spark, table_dir)[1])
+    if not fs.rename(made, _path(spark, target)[1]):
+        raise OSError(f"could not move {written} to {target}")
+
+
 def read_all(spark: SparkSession, table_dir: str) -> DataFrame:
     """All committed versions, with the ``version`` column."""
     frames = [with_version(read_version(spark, table_dir, v), v) for v in committed_versions(spark, table_dir)]
