@@ -42,13 +42,13 @@ class CrawlSpec:
         root: str = render.DEFAULT_ROOT,
         source_name: str = "staff",
     ) -> CrawlSpec:
-        """Crawl every column of ``schema`` except ``exclude``."""
+        """Crawl every column of ``schema`` except ``exclude``. The key and the
+        last-modified column may be among the excluded ones: these are left out of
+        the rendering only."""
         cols = tuple(f.name for f in schema.fields if f.name not in set(exclude))
-        missing = [k for k in key if k not in cols]
+        missing = [c for c in (*key, last_modified) if c is not None and c not in schema.names]
         if missing:
-            raise ValueError(f"key columns not crawled: {missing}")
-        if last_modified is not None and last_modified not in cols:
-            raise ValueError(f"last-modified column not crawled: {last_modified}")
+            raise ValueError(f"columns not in the table: {missing}")
         render.check_xml_names([root, *cols])
         return CrawlSpec(tuple(key), cols, last_modified, root, source_name, exclude=tuple(exclude))
 

@@ -42,7 +42,10 @@ def feed_from_sides(tagged: DataFrame, key: Sequence[str] = ("docid",), extra: S
     ]
     for c in extra:
         aggs += [F.max(F.when(is_old, F.col(c))).alias(f"old_{c}"), F.max(F.when(is_new, F.col(c))).alias(f"new_{c}")]
-    per_key = tagged.groupBy(*key).agg(*aggs)
+    return _with_action(tagged.groupBy(*key).agg(*aggs))
+
+
+def _with_action(per_key: DataFrame) -> DataFrame:
     action = (
         F.when(F.col("_in_old").isNull(), F.lit(ADD))
         .when(F.col("_in_new").isNull(), F.lit(DELETE))
@@ -64,6 +67,16 @@ def change_feed(
     return feed_from_sides(tagged, key, extra)
 
 
+def stored_change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
+    """:func:`change_feed` of two snapshots that are bucketed by docid in the same way:
+    each is reduced where it lies and the two are merged, so that no row is shuffled."""
+    sides = [
+        snap.groupBy("docid").agg(F.max("sum").alias(f"{side}_sum")).withColumn(f"_in_{side}", F.lit(True))
+        for snap, side in ((old, "old"), (new, "new"))
+    ]
+    return _with_action(sides[0].join(sides[1], "docid", "full_outer"))
+
+
 def feed_columns(feed: DataFrame) -> DataFrame:
     """The standard feed shape: docid, action, old_sum, new_sum."""
     return feed.select("docid", "action", "old_sum", "new_sum")

@@ -167,7 +167,7 @@ def configured_change_feed(spark: SparkSession, root: str, out: str | None = Non
         previous = common.EARLIER_PASS if _has_passes(spark, root, c) else None
         snaps = os.path.join(folder, crawl_jobs.SNAPSHOTS)
         if previous is not None and not store.is_committed(spark, snaps, previous):
-            store.write_version(_snapshot(spark, root, c, previous), snaps, previous)
+            store.write_bucketed(_snapshot(spark, root, c, previous), snaps, previous, "docid")
         feed = crawl_jobs.publish(spark, folder, _snapshot(spark, root, c), common.LATEST_PASS, previous)
         feeds.append(
             feed.select(

@@ -7,7 +7,7 @@ import contextlib
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,10 @@ from tablefeed.sources import store
 SNAPSHOTS = "snapshots"
 FEEDS = "feeds"
 QUARANTINE = "quarantine"
+TOTALS = "totals"
+TOTALS_SCHEMA = "pass_no int, rows_read long, documents long, pages long"
+# Rows per page of the source reader.
+PAGE_ROWS = 500
 # Snapshots that a feed is being made from, not yet a version.
 STAGED = "staged"
 
@@ -36,12 +40,17 @@ def run_crawl_snapshot(
 ) -> DataFrame:
     """Write a pass's snapshot as a new version under ``out`` (by default a new
     folder) and quarantine the rows that cannot be rendered. Earlier versions
-    stay in place."""
+    stay in place. The pass's totals are counted while the snapshot is written."""
     out = out or run_folder(spark, "crawl_snapshot")
     spec = common.staff_spec(spark, root)
     rows = common.crawl_pass(spark, root, pass_no)
     store.write_version(crawl.rejected(rows, spec), os.path.join(out, QUARANTINE, "rows"), pass_no)
-    store.write_version(crawl_snapshot(spark, root, pass_no), os.path.join(out, SNAPSHOTS), pass_no)
+    seen = Observation()
+    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows_read"), F.count_if(crawl.reject_reason(rows, spec).isNull()).alias("documents"))
+    snapshot = crawl.snapshot(counted, spec).withColumn("snap_version", F.lit(pass_no).cast("int"))
+    store.write_bucketed(snapshot, os.path.join(out, SNAPSHOTS), pass_no, "docid")
+    totals = (pass_no, seen.get["rows_read"], seen.get["documents"], -(-seen.get["rows_read"] // PAGE_ROWS))
+    store.write_version(spark.createDataFrame([totals], TOTALS_SCHEMA), os.path.join(out, TOTALS), pass_no)
     return store.read_version(spark, os.path.join(out, SNAPSHOTS), pass_no)
 
 
@@ -107,8 +116,9 @@ def publish(
     """Write the feed from stored snapshot ``previous`` (None: an empty index)
     to ``snapshot``, then store ``snapshot`` as ``version``; return the feed.
 
-    The new snapshot is staged once, so the feed and the stored version come
-    from the same data. The feed is written before the new snapshot version; a
+    The new snapshot is written once, bucketed by docid like the stored one, so
+    neither is shuffled for the comparison; it becomes the stored version by a
+    change of its folder. The feed is written before the new snapshot version; a
     rerun after a stop finds the committed feed and does not write it again,
     and takes the snapshot that the feed was made from. ``on_feed`` is called
     between the two, to hand the feed on; if it fails, the run stops there.
@@ -119,17 +129,17 @@ def publish(
     """
     staged, snaps, feeds = (os.path.join(out, name) for name in (STAGED, SNAPSHOTS, FEEDS))
     if not store.is_committed(spark, feeds, version):
-        store.write_version(snapshot, staged, version)
-        new = store.read_version(spark, staged, version)
-        old = new.where(F.lit(False)) if previous is None else store.read_version(spark, snaps, previous)
-        feed = diff.feed_columns(diff.change_feed(old, new))
+        store.write_bucketed(snapshot, staged, version, "docid")
+        new = store.read_bucketed(spark, staged, version, "docid")
+        old = new.where(F.lit(False)) if previous is None else store.read_bucketed(spark, snaps, previous, "docid")
+        feed = diff.feed_columns(diff.stored_change_feed(old, new))
         if max_delete_share is not None:
             _check_delete_share(feed, old, max_delete_share)
         store.write_version(feed, feeds, version)
     if not store.is_committed(spark, snaps, version):
         if on_feed is not None:
             on_feed()
-        store.write_version(store.read_version(spark, staged, version), snaps, version)
+        store.move_version(spark, staged, snaps, version)
     return store.read_version(spark, feeds, version)
 
 
@@ -278,10 +288,6 @@ def run_row_rejects(spark: SparkSession, root: str, out: str | None = None) -> D
     return row_rejects(spark, root)
 
 
-# Rows per page of the source reader.
-PAGE_ROWS = 500
-
-
 def pass_totals(spark: SparkSession, root: str, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Rows read, documents built, distinct docids and pages per pass."""
     spec = common.staff_spec(spark, root)

@@ -36,13 +36,14 @@ DOC_PROPERTIES = (
 )
 
 
-def row_document_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Row-mode documents (HTML content as Base64 plus metadata) for added or
-    updated docids. Content is rendered after the join, only for changes."""
+def row_document_feed(spark: SparkSession, root: str, feed: DataFrame | None = None) -> DataFrame:
+    """Row-mode documents (HTML content as Base64 plus metadata) for the added or
+    updated docids of ``feed``, by default the change feed between the passes.
+    Content is rendered after the join, only for changes."""
     spec = common.staff_spec(spark, root)
     rows = crawl.accepted(common.crawl_pass(spark, root, common.LATEST_PASS), spec)
     rows = rows.withColumn("docid", crawl.docid(rows, spec))
-    changed = diff.changed_rows(rows, crawl_jobs.crawl_change_feed(spark, root, spec))
+    changed = diff.changed_rows(rows, crawl_jobs.crawl_change_feed(spark, root, spec) if feed is None else feed)
     lm_type = changed.schema[common.LAST_MODIFIED].dataType
     return changed.select(
         "docid",
@@ -167,10 +168,13 @@ def run_row_document_feed(spark: SparkSession, root: str, out: str | None = None
     """Write the row-mode documents of the change feed under ``out`` (by default
     a new folder) and return them.
 
-    ``documents`` holds them as a table; ``lines``, made from it so that content
+    The change feed is written first. From a stored feed Spark can make a Bloom
+    filter of the changed docids and drop other rows before it shuffles bodies.
+    ``documents`` holds the documents as a table; ``lines``, made from it so that content
     is rendered once, holds one JSON object per line without null properties.
     """
     out = out or run_folder(spark, "row_document_feed")
-    docs = spark.read.parquet(store.write_new(row_document_feed(spark, root), os.path.join(out, "documents")))
+    feed = spark.read.parquet(store.write_new(crawl_jobs.crawl_change_feed(spark, root), os.path.join(out, "changes")))
+    docs = spark.read.parquet(store.write_new(row_document_feed(spark, root, feed), os.path.join(out, "documents")))
     store.write_new(handle_lines(docs).select("handle"), os.path.join(out, LINES), fmt="text")
     return docs

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 VERSION_COLUMN = "version"
 ATTEMPT = "attempt"
 _SUCCESS = "_SUCCESS"
+# Ends the name of an attempt whose rows lie in buckets; their number follows.
+_BUCKETS = "-buckets"
 
 
 def version_path(table_dir: str, version: int) -> str:
@@ -54,11 +56,15 @@ def is_committed_path(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, os.path.join(path, _SUCCESS))
 
 
-def write_new(df: DataFrame, folder: str, fmt: str = "parquet", partition_by: str | None = None) -> str:
-    """Write ``df`` as a new attempt under ``folder`` and return its path."""
+def _new_path(folder: str) -> str:
     now = time.time()
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now)) + f"{int(now * 1_000_000) % 1_000_000:06d}"
-    path = os.path.join(folder, f"{ATTEMPT}={stamp}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(folder, f"{ATTEMPT}={stamp}-{uuid.uuid4().hex[:12]}")
+
+
+def write_new(df: DataFrame, folder: str, fmt: str = "parquet", partition_by: str | None = None) -> str:
+    """Write ``df`` as a new attempt under ``folder`` and return its path."""
+    path = _new_path(folder)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -107,6 +113,50 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
     write_new(df, version_path(table_dir, version))
 
 
+def _table_name() -> str:
+    return f"bucketed_{uuid.uuid4().hex}"
+
+
+def write_bucketed(df: DataFrame, table_dir: str, version: int, key: str) -> None:
+    """Write one version with its rows bucketed and sorted by ``key``. Versions with
+    as many buckets are joined or grouped by the key without moving their rows."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, name = f"{_new_path(version_path(table_dir, version))}{_BUCKETS}{buckets}", _table_name()
+    laid_out = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+    laid_out.option("path", path).saveAsTable(name)
+    # The catalog entry was needed for writing only; the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    fs, written = _path(spark, path)
+    if not any(f.getLen() for f in fs.listStatus(written)):
+        # Buckets without rows have no files, so an empty version is written plainly to keep its schema.
+        write_version(df.limit(0), table_dir, version)
+
+
+def read_bucketed(spark: SparkSession, table_dir: str, version: int, key: str) -> DataFrame:
+    """One version of a table, with its layout known to Spark if it has one."""
+    path = latest(spark, version_path(table_dir, version))
+    if path is None or _BUCKETS not in path:
+        return read_version(spark, table_dir, version)
+    name, buckets = _table_name(), path.rsplit(_BUCKETS, 1)[1]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    place = path.replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {int(buckets)} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{place}'")
+    found = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return found
+
+
+def move_version(spark: SparkSession, table_dir: str, target_dir: str, version: int) -> None:
+    """Make a version's newest committed attempt one of the same version of another table."""
+    path, target = latest(spark, version_path(table_dir, version)), version_path(target_dir, version)
+    fs, made = _path(spark, path)
+    fs.mkdirs(_path(spark, target)[1])
+    if not fs.rename(made, _path(spark, os.path.join(target, os.path.basename(path)))[1]):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
     """One version of a table (its newest committed attempt)."""
     return read_latest(spark, version_path(table_dir, version))

@@ -100,6 +100,24 @@ def test_unfit_lookup_statements_are_refused(spark, sf0001, statement):
         authorization.authz_user_lookup(spark, sf0001, statement)
 
 
+def test_pass_columns_as_settings_leave_other_settings_alone(spark, sf0001, tmp_path):
+    # Made-up settings: a key with the pass number, and the time of extraction as last-modified column.
+    settings = read_table(spark, sf0001, "crawl_settings")
+    row = settings.where("setting_id = 1")
+    by_pass = row.withColumn("setting_id", F.lit(901)).withColumn("key_spec", F.lit("rec_id, pass_no"))
+    by_time = row.withColumn("setting_id", F.lit(902)).withColumn("last_modified_column", F.lit("extracted_at"))
+    for name in os.listdir(sf0001):
+        if name != "crawl_settings.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    settings.union(by_pass).union(by_time).write.parquet(str(tmp_path / "crawl_settings.parquet"))
+    found = configured.configured_change_feed(spark, str(tmp_path)).persist()
+    assert rows_of(found.where("setting_id < 900")) == rows_of(configured.configured_change_feed(spark, sf0001))
+    counts = {r["setting_id"]: r["count"] for r in found.groupBy("setting_id").count().collect()}
+    assert counts[901] and counts[902] == counts[1]
+    documents = configured.configured_document_feed(spark, str(tmp_path))
+    assert {901, 902} <= {r["setting_id"] for r in documents.select("setting_id").distinct().collect()}
+
+
 def test_stopped_runs_leave_one_feed_per_version(spark, data_dir, out_dir):
     got = crawl.feeds_after_restarts(spark, data_dir, out_dir)
     cols = ["docid", "action", "old_sum", "new_sum"]

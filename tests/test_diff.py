@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablefeed.operators import crawl, diff
 from tablefeed.plans import common
 from tablefeed.plans import crawl as jobs
+from tablefeed.plans import documents
 from tablefeed.sources import store
 from tests.conftest import duck_for, rows_of
 
@@ -130,3 +131,42 @@ def test_delete_guard_stops_an_emptied_source(spark, sf001, out_dir, tmp_path):
     # Without a limit from the caller, the feed is written.
     feed = jobs.run_change_feed(spark, str(empty_root), out_dir)
     assert {r.action for r in feed.select("action").distinct().collect()} == {"DELETE"}
+
+
+def test_stored_snapshots_are_compared_without_a_shuffle(spark, sf001, out_dir, monkeypatch):
+    plans = []
+    change_feed = diff.stored_change_feed
+
+    def seen(old, new):
+        feed = change_feed(old, new)
+        plans.append(feed._jdf.queryExecution().executedPlan().toString())
+        return feed
+
+    monkeypatch.setattr(diff, "stored_change_feed", seen)
+    assert rows_of(jobs.run_change_feed(spark, sf001, out_dir)) == rows_of(jobs.crawl_change_feed(spark, sf001))
+    assert "Bucketed: true" in plans[0] and "Exchange" not in plans[0]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("bucketed")]
+
+
+def test_totals_are_counted_by_the_crawl(spark, sf001, out_dir):
+    jobs.run_crawl_snapshot(spark, sf001, out_dir)
+    counted = store.read_version(spark, os.path.join(out_dir, jobs.TOTALS), 2)
+    want = jobs.pass_totals(spark, sf001).where("pass_no = 2").select(*counted.columns)
+    assert rows_of(counted) == rows_of(want)
+
+
+def test_unchanged_rows_are_filtered_before_the_shuffle(spark, sf001, out_dir):
+    path = store.write_new(jobs.crawl_change_feed(spark, sf001), out_dir)
+    size = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", size: "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = documents.row_document_feed(spark, sf001, spark.read.parquet(path))
+        assert "might_contain" in found._jdf.queryExecution().executedPlan().toString()
+        docids = rows_of(found, ["docid"])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert docids == rows_of(documents.row_document_feed(spark, sf001), ["docid"])
