@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.functions.docid_values import match_values
+
 ADD = "ADD"
 UPDATE = "UPDATE"
 DELETE = "DELETE"
@@ -82,25 +84,6 @@ def feed_columns(feed: DataFrame) -> DataFrame:
     return feed.select("docid", "action", "old_sum", "new_sum")
 
 
-def inserts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Docids only in ``new`` with their sum."""
-    return new.join(old.select("docid"), "docid", "left_anti").select("docid", "sum")
-
-
-def deletes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Docids only in ``old`` with their sum."""
-    return old.join(new.select("docid"), "docid", "left_anti").select("docid", "sum")
-
-
-def updates(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Docids in both whose sums differ."""
-    o = old.select("docid", F.col("sum").alias("old_sum"))
-    n = new.select("docid", F.col("sum").alias("new_sum"))
-    return o.join(n, "docid", "inner").where(~F.col("old_sum").eqNullSafe(F.col("new_sum"))).select(
-        "docid", "old_sum", "new_sum"
-    )
-
-
 def summary(feed: DataFrame) -> DataFrame:
     """Number of changes per action."""
     return feed.groupBy("action").agg(F.count(F.lit(1)).alias("changes"))
@@ -113,6 +96,27 @@ def changed_rows(rows: DataFrame, feed: DataFrame, actions: Sequence[str] = (ADD
     return rows.join(wanted, "docid", "inner")
 
 
-def collation_key(c: Column, collation: str) -> Column:
-    """Value that compares equal exactly when ``c`` is equal under ``collation``."""
-    return F.collate(c, collation)
+def matched_by_value(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Records of two snapshots matched by the values in their docids, one row for
+    each: ``old_docid``, ``old_sum``, ``new_docid`` and ``new_sum``, null where a
+    snapshot lacks the record. Of several rows of a record the greatest sum counts.
+
+    One aggregation, as in :func:`feed_from_sides`; docids that can't be taken apart
+    match by their text."""
+    sides = old.select("docid", "sum", F.lit(False).alias(SIDE)).unionByName(new.select("docid", "sum", F.lit(True).alias(SIDE)))
+    row, is_new = F.struct("sum", "docid"), F.col(SIDE)
+    record = F.coalesce(match_values(F.col("docid")), F.array(F.col("docid"), F.lit("text")))
+    found = sides.groupBy(record.alias("record")).agg(F.max(F.when(~is_new, row)).alias("o"), F.max(F.when(is_new, row)).alias("n"))
+    return found.select(*[F.col(f"{side[0]}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in ("docid", "sum")])
+
+
+def matched_feed(matched: DataFrame) -> DataFrame:
+    """The change feed of :func:`matched_by_value`, with the docids by which the index
+    knows its documents: a record whose docid alone changed has no row."""
+    action = (
+        F.when(F.col("old_docid").isNull(), F.lit(ADD))
+        .when(F.col("new_docid").isNull(), F.lit(DELETE))
+        .when(~F.col("old_sum").eqNullSafe(F.col("new_sum")), F.lit(UPDATE))
+    )
+    feed = matched.select(F.coalesce("old_docid", "new_docid").alias("docid"), action.alias("action"), "old_sum", "new_sum")
+    return feed.where(F.col("action").isNotNull())

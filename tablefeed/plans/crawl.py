@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefeed.functions import keys
+from tablefeed.functions.text import value_text
 from tablefeed.operators import crawl, diff
 from tablefeed.plans import common
 from tablefeed.session import run_folder
@@ -143,6 +144,22 @@ def publish(
     return store.read_version(spark, feeds, version)
 
 
+def publish_by_value(spark: SparkSession, out: str, old: DataFrame, new: DataFrame, version: int) -> DataFrame:
+    """:func:`publish` for a source whose key columns changed their types since snapshot
+    ``old``: records are matched by key value, and documents keep the docids by which the
+    index knows them, in the feed and in the stored snapshot."""
+    snaps, feeds, staged = (os.path.join(out, name) for name in (SNAPSHOTS, FEEDS, STAGED))
+    if not store.is_committed(spark, staged, version):
+        store.write_version(diff.matched_by_value(old, new), staged, version)
+    matched = store.read_version(spark, staged, version)
+    if not store.is_committed(spark, feeds, version):
+        store.write_version(diff.matched_feed(matched), feeds, version)
+    if not store.is_committed(spark, snaps, version):
+        kept = matched.where(F.col("new_docid").isNotNull())
+        store.write_bucketed(kept.select(F.coalesce("old_docid", "new_docid").alias("docid"), F.col("new_sum").alias("sum")), snaps, version, "docid")
+    return store.read_version(spark, feeds, version)
+
+
 class Stopped(Exception):
     """A run was stopped on purpose between its feed and its snapshot."""
 
@@ -215,6 +232,25 @@ def changed_docs(spark: SparkSession, root: str) -> DataFrame:
     return out.select("docid", "action", *source_cols)
 
 
+def update_causes(spark: SparkSession, root: str) -> DataFrame:
+    """The columns whose text differs between the passes, for each updated docid.
+
+    The rows that count are the accepted ones with the greatest sum, as in the feed.
+    Only rows of updated docids are shuffled with their values."""
+    spec = common.staff_spec(spark, root)
+    rows = crawl.accepted(common.source(spark, root), spec)
+    rows = rows.withColumn("sum", crawl.checksum(rows, spec)).withColumn("docid", crawl.docid(rows, spec))
+    texts = [F.coalesce(value_text(F.col(c), rows.schema[c].dataType), F.lit("")) for c in spec.columns]
+    both = diff.changed_rows(rows, crawl_change_feed(spark, root, spec), [diff.UPDATE])
+    new, held = F.col(common.PASS_COLUMN) == common.LATEST_PASS, F.array(*texts)
+    sides = both.groupBy("docid").agg(
+        F.max(F.when(~new, F.struct("sum", held.alias("texts")))).alias("o"), F.max(F.when(new, F.struct("sum", held.alias("texts")))).alias("n")
+    )
+    names = F.array(*map(F.lit, spec.columns))
+    columns = sides.select("docid", F.explode(F.arrays_zip(names.alias("name"), F.col("o.texts").alias("old"), F.col("n.texts").alias("new"))).alias("c"))
+    return columns.where("c.old <> c.new").select("docid", F.col("c.name").alias("column_name"), F.col("c.old").alias("old_value"), F.col("c.new").alias("new_value"))
+
+
 def dept_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Changes per department (as stored) and action."""
     feed = _feed(spark, root, extra=["dept_code"])

@@ -3,12 +3,17 @@ user sort keys and three-way comparison."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefeed.functions.docid_values import sort_parts
 from tablefeed.operators import crawl
 from tablefeed.operators.positions import with_position
-from tablefeed.plans import common
+from tablefeed.plans import common, rows
+from tablefeed.sources.tables import read_table
 
 # Unicode root collation at each strength.
 STRENGTHS = {"primary": "UNICODE_CI_AI", "secondary": "UNICODE_CI", "tertiary": "UNICODE"}
@@ -32,6 +37,31 @@ def order_docid(spark: SparkSession, root: str) -> DataFrame:
     return with_position(rows, order).select("pos", "docid")
 
 
+def docid_order(docids: DataFrame) -> DataFrame:
+    """Position ``pos`` of each ``docid`` in one order for all kinds of them: old-style docids
+    first, by code point, then typed ones part by part. Typed docids that can't be decoded have no row."""
+    typed = F.contains("docid", F.lit("/"))
+    keyed = docids.select("docid", typed.alias("_typed"), F.when(typed, sort_parts(F.col("docid"))).alias("_parts"))
+    return with_position(keyed.where(~F.col("_typed") | F.col("_parts").isNotNull()), ["_typed", "_parts", "docid"]).select("pos", "docid")
+
+
+def stored_docid_order(spark: SparkSession, root: str) -> DataFrame:
+    """All docids that were asked about, and those of every key type, in one order."""
+    asked = read_table(spark, root, "authz_requests").select("docid")
+    return docid_order(asked.union(rows.docid_all_types(spark, root).select("docid")).distinct())
+
+
+LANGUAGES = ("es", "et", "tr")
+
+
+def language_order(spark: SparkSession, root: str, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+    """Distinct names with their dense rank in the dictionary order of each language."""
+    return reduce(
+        DataFrame.unionByName,
+        [_ranked(spark, root, language).select(F.lit(language).alias("language"), "last_name", "rank") for language in languages],
+    )
+
+
 def order_nulls(spark: SparkSession, root: str, nulls_low: bool = True) -> DataFrame:
     """Position of each latest-pass row by name with nulls first or last."""
     rows = _latest_with_docid(spark, root).select("rec_id", "last_name", "docid")
@@ -41,9 +71,12 @@ def order_nulls(spark: SparkSession, root: str, nulls_low: bool = True) -> DataF
 
 def order_collated(spark: SparkSession, root: str, strength: str = "tertiary") -> DataFrame:
     """Distinct names with their dense rank under the collation at ``strength``."""
-    coll = STRENGTHS[strength]
+    return _ranked(spark, root, STRENGTHS[strength])
+
+
+def _ranked(spark: SparkSession, root: str, collation: str) -> DataFrame:
     names = common.source(spark, root).where(F.col("last_name").isNotNull()).select("last_name").distinct()
-    names = names.withColumn("_ck", F.collate(F.col("last_name"), coll))
+    names = names.withColumn("_ck", F.collate(F.col("last_name"), collation))
     classes = names.select("_ck").distinct()
     ranked = with_position(classes, [F.col("_ck").asc()], "rank")
     return names.join(ranked, "_ck", "inner").select("last_name", "rank")
