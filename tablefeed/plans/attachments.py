@@ -3,15 +3,22 @@ checksums and the large-object document feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefeed.functions import binary, keys, render
 from tablefeed.functions.documents import display_url as _display_url
 from tablefeed.functions.documents import last_modified, metadata_map
-from tablefeed.functions.text import blank_to_null
+from tablefeed.functions.text import blank_to_null, xml_escape
 from tablefeed.operators import policy
 from tablefeed.plans import common
+from tablefeed.session import run_folder
+from tablefeed.sources import store
 from tablefeed.sources.tables import read_table
 
 TABLE = "attachments"
@@ -74,9 +81,9 @@ def mime_sniff(spark: SparkSession, root: str) -> DataFrame:
     return a.select("att_id", binary.sniff_mime(F.col(LOB)).alias("mimetype"))
 
 
-def _typed(spark: SparkSession, root: str) -> DataFrame:
-    """Attachments with sniffed type and policy level (content still attached)."""
-    a = attachments(spark, root).withColumn("mimetype", binary.sniff_mime(F.col(LOB)))
+def _typed(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
+    """Attachments (by default all) with sniffed type and policy level, content still attached."""
+    a = (attachments(spark, root) if rows is None else rows).withColumn("mimetype", binary.sniff_mime(F.col(LOB)))
     return policy.with_level(a, read_table(spark, root, "mime_levels"))
 
 
@@ -124,10 +131,10 @@ def lob_checksum(spark: SparkSession, root: str, max_bytes: int = policy.DEFAULT
     return t.select("att_id", _lob_sum(t, _sendable(max_bytes)).alias("sum"))
 
 
-def lob_document_feed(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
-    """One document per attachment not excluded by its media type."""
+def lob_document_feed(spark: SparkSession, root: str, max_bytes: int | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """One document per attachment (by default of all) not excluded by its media type."""
     limit = max_doc_bytes(spark, root) if max_bytes is None else max_bytes
-    t = _typed(spark, root).where(F.col("level") >= 0)
+    t = _typed(spark, root, rows).where(F.col("level") >= 0)
     sendable = _sendable(limit)
     did = keys.docid(t.schema, KEY)
     used_url = blank_to_null(F.col(DISPLAY_URL)).isNotNull()
@@ -148,6 +155,52 @@ def lob_document_feed(spark: SparkSession, root: str, max_bytes: int | None = No
     )
 
 
+def text_as_html(content: Column) -> Column:
+    """Plain text as an HTML page, with markup characters escaped and all other bytes kept; other
+    content stays as it is."""
+    # Latin-1 gives each byte a character of its own, so bytes that aren't UTF-8 survive.
+    page = F.concat(F.lit("<html><body><pre>"), xml_escape(F.decode(content, "ISO-8859-1")), F.lit("</pre></body></html>"))
+    return F.when(binary.sniff_mime(content) == F.lit("text/plain"), F.encode(page, "ISO-8859-1")).otherwise(content)
+
+
+def by_function(convert: Callable[[bytes], bytes]) -> Callable[[Column], Column]:
+    """A conversion by a Python function of one object's bytes. Objects for which it
+    raises an error, or doesn't return bytes, are set aside with that reason."""
+
+    def each(contents: pd.Series) -> pd.DataFrame:
+        found = []
+        for content in contents:
+            try:
+                found.append((bytes(memoryview(convert(bytes(content)))), None))
+            except Exception as error:  # a user's function may raise anything
+                found.append((None, f"{type(error).__name__}: {error}"))
+        return pd.DataFrame(found, columns=["bytes", "failure"])
+
+    return F.pandas_udf(each, "bytes binary, failure string")
+
+
+def run_converted_lob_feed(
+    spark: SparkSession, root: str, out: str | None = None, conversion: Callable[[Column], Column] = text_as_html, max_bytes: int = policy.DEFAULT_MAX_BYTES
+) -> DataFrame:
+    """:func:`lob_document_feed` over converted content: type, limits, checksum and
+    document all follow from the bytes that ``conversion`` returns.
+
+    ``conversion`` maps the content column, never null, to bytes, or to a struct of ``bytes`` and
+    ``failure`` (see :func:`by_function`). It runs once for each object; the results are kept under
+    ``out`` (by default a new folder), those that failed with their reason in the quarantine table.
+    """
+    out = out or run_folder(spark, "converted_lob_feed")
+    a = attachments(spark, root)
+    made = a.withColumn("_made", conversion(F.coalesce(F.col(LOB), binary.empty_bytes())))
+    told = isinstance(made.schema["_made"].dataType, T.StructType)
+    failure = F.col("_made.failure") if told else F.lit(None).cast("string")
+    reason = F.coalesce(failure, F.when((F.col("_made.bytes") if told else F.col("_made")).isNull(), F.lit("no_bytes")))
+    made = made.withColumn(LOB, F.col("_made.bytes") if told else F.col("_made")).withColumn("reason", reason).drop("_made")
+    kept = spark.read.schema(made.schema).parquet(store.write_new(made, os.path.join(out, "converted")))
+    store.write_new(kept.where(F.col("reason").isNotNull()).drop(LOB), os.path.join(out, "quarantine", "attachments"))
+    return lob_document_feed(spark, root, max_bytes, kept.where(F.col("reason").isNull()).select(*a.columns))
+
+
 def display_url(spark: SparkSession, root: str) -> DataFrame:
     """Display URL per attachment: its own trimmed URL when set, else a generated one."""
     a = attachments(spark, root)

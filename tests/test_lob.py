@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tablefeed.functions import binary
 from tablefeed.operators import policy
 from tablefeed.plans import attachments
+from tablefeed.sources import store
 from tablefeed.sources.tables import read_table
 
 
@@ -120,3 +121,39 @@ def test_lob_checksum_renders_only_the_row_columns(spark, out_dir):
     for att_id, rec_id, version, file_name, _, fetch_url, _ in rows:
         html = _att_html(att_id, rec_id, version, file_name, fetch_url).encode("utf-8")
         assert got[att_id] == hashlib.sha1(sent[att_id] + html).hexdigest(), att_id
+
+
+def test_converted_texts_become_pages(spark, data_dir, out_dir):
+    plain = {r["docid"]: r for r in attachments.lob_document_feed(spark, data_dir).collect()}
+    unchanged = attachments.run_converted_lob_feed(spark, data_dir, conversion=lambda content: content)
+    assert {r["docid"]: r for r in unchanged.collect()} == plain
+    found = {r["docid"]: r for r in attachments.run_converted_lob_feed(spark, data_dir, out_dir).collect()}
+    seen = 0
+    for r in read_table(spark, data_dir, "attachments").collect():
+        docid, content = f"B/{r['att_id']}", bytes(r["content"] or b"")
+        if _py_sniff(content) != "text/plain":
+            assert found.get(docid) == plain.get(docid)
+            continue
+        page = content.replace(b"&", b"&amp;").replace(b"<", b"&lt;").replace(b">", b"&gt;")
+        page = b"<html><body><pre>" + page + b"</pre></body></html>"
+        sent = page if len(page) <= 1_048_576 else b""
+        assert found[docid]["mimetype"] == "text/html" and found[docid]["length"] == len(sent)
+        assert base64.b64decode(found[docid]["content"] or "") == sent
+        assert (found[docid]["sum"] == plain[docid]["sum"]) == (not sent and plain[docid]["length"] == 0)
+        seen += 1
+    assert seen > 3
+
+
+def test_failed_conversions_are_set_aside(spark, sf0001, out_dir):
+    def convert(content: bytes) -> bytes:
+        if content.startswith(b"%PDF"):
+            raise ValueError("no text layer")
+        return b"" if not content else b"GIF8" + content
+
+    found = attachments.run_converted_lob_feed(spark, sf0001, out_dir, attachments.by_function(convert)).collect()
+    contents = {r["att_id"]: bytes(r["content"] or b"") for r in read_table(spark, sf0001, "attachments").collect()}
+    failed = {k for k, v in contents.items() if v.startswith(b"%PDF")}
+    aside = store.read_latest(spark, os.path.join(out_dir, "quarantine", "attachments")).collect()
+    assert failed and {(r["att_id"], r["reason"]) for r in aside} == {(k, "ValueError: no text layer") for k in failed}
+    assert {r["mimetype"] for r in found if r["length"]} == {"image/gif"}
+    assert not {f"B/{k}" for k in failed} & {r["docid"] for r in found}
