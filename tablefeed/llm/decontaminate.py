@@ -9,7 +9,7 @@ computes the true distance.
 
 Texts are compared as UTF-8 bytes, A-Z in lower case, each run of white space as
 one blank. Items that are null or blank match nothing; repeated items match
-alike. An item shorter than 16 bytes must occur exactly.
+alike. An item shorter than 16 bytes must occur exactly, and not inside a longer word.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ BYTES_PER_EDIT = 16
 #: Items are matched in blocks of about so many bytes, one pass over the documents each.
 BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 21
+#: Bytes of letters and digits; those of characters beyond ASCII count as letters.
+_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
 def edit_distance(pattern: bytes, text: bytes) -> tuple[int, int]:
@@ -107,6 +109,11 @@ class Pieces:
             text = self.items[item][1]
             budget = len(text) // BYTES_PER_EDIT
             begin, end = int(texts.offsets[row]), int(texts.offsets[row + 1])
+            if not budget:
+                # Each start is an exact occurrence already.
+                if any(_stands_alone(texts.data, start, start + len(text), begin, end) for start in starts):
+                    yield row, item, 0
+                continue
             best, done = budget + 1, min(starts) - budget
             for start in sorted(starts):
                 if start - budget < done:  # lies in the stretch just searched
@@ -119,6 +126,13 @@ class Pieces:
                 yield row, item, best
 
 
+def _stands_alone(data: np.ndarray, start: int, stop: int, begin: int, end: int) -> bool:
+    """Whether ``data[start:stop]`` is no part of a longer word of the text from ``begin`` to ``end``."""
+    joined_before = start > begin and _WORD[data[start - 1]] and _WORD[data[start]]
+    joined_after = stop < end and _WORD[data[stop - 1]] and _WORD[data[stop]]
+    return not (joined_before or joined_after)
+
+
 def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
     items = items.select("item_id", "text").where(F.trim("text") != "").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

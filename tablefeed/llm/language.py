@@ -190,7 +190,8 @@ def fit(docs: DataFrame) -> LanguageModel:
             return pd.DataFrame({"lang": [], "centroids": []})
         return pd.DataFrame({"lang": [part["lang"].iloc[0]], "centroids": [_cluster(x).tobytes()]})
 
-    found = chosen.where(~held).groupBy("lang").applyInPandas(cluster, "lang string, centroids binary").collect()
+    # Copies go before the texts of a language meet in one task.
+    found = chosen.where(~held).distinct().groupBy("lang").applyInPandas(cluster, "lang string, centroids binary").collect()
     found.sort(key=lambda r: r.lang)
     parts = [np.frombuffer(r.centroids, np.float32).reshape(-1, FEATURES) for r in found]
     model = LanguageModel(

@@ -83,6 +83,9 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents without boilerplate lines, ``n_chars`` brought up to date."""
-    out = without_boilerplate(docs)
-    return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """The documents without boilerplate lines, ``n_chars`` brought up to date.
+    Other columns stay as they are, whatever their names."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("__others")
+    out = without_boilerplate(docs.select("doc_id", "source", "text", others))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return out.select(*[changed.get(c, F.col(f"__others.`{c}`")) for c in docs.columns])
