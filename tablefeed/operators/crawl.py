@@ -86,10 +86,8 @@ def reject_reason(df: DataFrame, spec: CrawlSpec) -> Column:
     text_cols = [f.name for f in df.schema.fields if f.name in spec.columns and isinstance(f.dataType, T.StringType)]
     if not text_cols:
         return F.lit(None).cast("string")
-    bad = F.lit(False)
-    for c in text_cols:
-        bad = bad | F.coalesce(F.regexp_like(F.col(c), F.lit(XML_FORBIDDEN_PATTERN)), F.lit(False))
-    return F.when(bad, F.lit(REASON_BAD_CHAR))
+    texts = F.concat_ws("\n", *[F.col(f"`{c}`").cast("string") for c in text_cols])
+    return F.when(F.regexp_like(texts, F.lit(XML_FORBIDDEN_PATTERN)), F.lit(REASON_BAD_CHAR))
 
 
 def with_reject_reason(df: DataFrame, spec: CrawlSpec, name: str = "reason") -> DataFrame:
@@ -107,6 +105,18 @@ def rejected(df: DataFrame, spec: CrawlSpec) -> DataFrame:
     return with_reject_reason(df, spec).where(F.col("reason").isNotNull())
 
 
+def judged(df: DataFrame, spec: CrawlSpec, *columns: Column | str) -> DataFrame:
+    """``columns`` of every row, its reject ``reason``, and for rejected rows the
+    whole ``row``: one narrow table from which both kinds can be taken."""
+    reason = reject_reason(df, spec)
+    return df.select(*columns, reason.alias("reason"), F.when(reason.isNotNull(), F.struct("*")).alias("row"))
+
+
+def set_aside(judged_rows: DataFrame) -> DataFrame:
+    """The rejected rows among ``judged`` ones, as :func:`rejected` gives them."""
+    return judged_rows.where(F.col("reason").isNotNull()).select("row.*", "reason")
+
+
 def snapshot(df: DataFrame, spec: CrawlSpec, keep: Sequence[str] = ()) -> DataFrame:
     """(docid, sum) of every accepted row, plus any ``keep`` columns.
 

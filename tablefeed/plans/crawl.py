@@ -27,6 +27,8 @@ TOTALS_SCHEMA = "pass_no int, rows_read long, documents long, pages long"
 PAGE_ROWS = 500
 # Snapshots that a feed is being made from, not yet a version.
 STAGED = "staged"
+# Rows of a pass with their docid and checksum, or the reason why they are rejected.
+JUDGED = "judged"
 
 
 def crawl_snapshot(spark: SparkSession, root: str, pass_no: int = common.LATEST_PASS) -> DataFrame:
@@ -41,14 +43,17 @@ def run_crawl_snapshot(
 ) -> DataFrame:
     """Write a pass's snapshot as a new version under ``out`` (by default a new
     folder) and quarantine the rows that cannot be rendered. Earlier versions
-    stay in place. The pass's totals are counted while the snapshot is written."""
+    stay in place. The pass is read once: docids, checksums and rejected rows go
+    to a narrow table, which is then split, and the totals are counted on the way."""
     out = out or run_folder(spark, "crawl_snapshot")
     spec = common.staff_spec(spark, root)
     rows = common.crawl_pass(spark, root, pass_no)
-    store.write_version(crawl.rejected(rows, spec), os.path.join(out, QUARANTINE, "rows"), pass_no)
     seen = Observation()
-    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows_read"), F.count_if(crawl.reject_reason(rows, spec).isNull()).alias("documents"))
-    snapshot = crawl.snapshot(counted, spec).withColumn("snap_version", F.lit(pass_no).cast("int"))
+    judged = crawl.judged(rows, spec, crawl.docid(rows, spec).alias("docid"), crawl.checksum(rows, spec).alias("sum"))
+    judged = judged.observe(seen, F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("reason").isNull()).alias("documents"))
+    judged = store.written(judged, store.version_path(os.path.join(out, JUDGED), pass_no))
+    store.write_version(crawl.set_aside(judged), os.path.join(out, QUARANTINE, "rows"), pass_no)
+    snapshot = judged.where(F.col("reason").isNull()).select("docid", "sum", F.lit(pass_no).cast("int").alias("snap_version"))
     store.write_bucketed(snapshot, os.path.join(out, SNAPSHOTS), pass_no, "docid")
     totals = (pass_no, seen.get["rows_read"], seen.get["documents"], -(-seen.get["rows_read"] // PAGE_ROWS))
     store.write_version(spark.createDataFrame([totals], TOTALS_SCHEMA), os.path.join(out, TOTALS), pass_no)
@@ -316,12 +321,14 @@ def row_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def run_row_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write rejected rows with their reason to the quarantine table under
-    ``out`` (by default a new folder), and tell of every row whether it passed."""
+    ``out`` (by default a new folder), and tell of every row whether it passed.
+    The source is read once."""
     out = out or run_folder(spark, "row_rejects")
     spec = common.staff_spec(spark, root)
-    bad = crawl.rejected(common.source(spark, root), spec)
-    store.write_partitioned(bad, os.path.join(out, QUARANTINE, "rows_by_pass"), common.PASS_COLUMN)
-    return row_rejects(spark, root)
+    found = [*spec.key, common.PASS_COLUMN]
+    judged = store.written(crawl.judged(common.source(spark, root), spec, *found), os.path.join(out, JUDGED))
+    store.write_partitioned(crawl.set_aside(judged), os.path.join(out, QUARANTINE, "rows_by_pass"), common.PASS_COLUMN)
+    return judged.select(*found, F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def pass_totals(spark: SparkSession, root: str, page_rows: int = PAGE_ROWS) -> DataFrame:

@@ -31,9 +31,13 @@ def snapshot_import(spark: SparkSession, root: str) -> DataFrame:
 def run_snapshot_import(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the valid lines as a snapshot table partitioned by version and
     the invalid lines with their reason to a quarantine table, both under
-    ``out`` (by default a new folder), and return the valid ones."""
+    ``out`` (by default a new folder), and return the valid ones.
+
+    Every line is parsed once, into a table that both are taken from."""
     out = out or run_folder(spark, "snapshot_import")
-    parsed = _parsed(spark, root)
+    line = F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line")
+    parsed = _parsed(spark, root).select("line_no", "snap_version", "docid", "sum", line, "reject_reason")
+    parsed = store.written(parsed, os.path.join(out, "parsed_lines"))
     bad = snaps.invalid(parsed).select("line_no", "snap_version", "line", F.col("reject_reason").alias("reason"))
     store.write_new(bad, os.path.join(out, "quarantine", "snapshot_lines"))
     good = snaps.valid(parsed).select("line_no", "snap_version", "docid", "sum")
@@ -69,5 +73,3 @@ def stored_snapshot_diff(spark: SparkSession, root: str, version: int = LATEST_V
     spec = common.staff_spec(spark, root)
     new = crawl.snapshot(common.crawl_pass(spark, root, common.LATEST_PASS), spec)
     return diff.feed_columns(diff.change_feed(old, new))
-
-

@@ -72,6 +72,12 @@ def write_new(df: DataFrame, folder: str, fmt: str = "parquet", partition_by: st
     return path
 
 
+def written(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as read back from a new attempt under ``folder``, so that several results
+    are made from one computation of its rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_new(df, folder))
+
+
 def latest(spark: SparkSession, folder: str) -> str | None:
     """The newest committed attempt under ``folder``, or None."""
     for name in reversed([n for n in _children(spark, folder) if n.startswith(ATTEMPT + "=")]):
