@@ -4,7 +4,9 @@ A text's tokens are its words, A-Z in lower case, and one end. The probability o
 token has two factors, each a softmax. The first chooses one of :data:`CLASSES` word classes from
 features of the words before: the last word, the last two, and skips over
 one word, hashed into :data:`FEATURES` rows of weights. The second chooses the word within
-its class; its only feature is the word itself, so its best weights follow from the word counts.
+its class. Its features are the word itself and the pair that it forms with the word before, so
+the model has the more of them the more text it learns from. After a given word each pair stands
+alone, so the best weights follow from the counts of words and pairs (see :func:`followers`).
 
 Everything is learned from all training texts. Word counts are aggregated by
 Spark. Classes are clusters of units (frequent words, and word endings for all
@@ -41,9 +43,17 @@ ALPHA = 0.1
 UNIT_SHARE = 1 / 4096
 #: Words with at least this share have their counts at hand in every task: at most 2**21 words.
 COMMON_SHARE = 1 / (1 << 21)
+#: Pairs of words that occur twice and have at least this share of all tokens are features: at most 2**20 pairs.
+PAIR_SHARE = 1 / (1 << 20)
+#: What a pair's count is lowered by, in favour of words that weren't seen after the same word.
+DISCOUNT = 0.8
 ENDINGS = 4096
 CONTEXTS = 64
 END_TOKEN = np.uint64(0x5851F42D4C957F2D)
+#: Stands before a text's first token.
+BEGINNING = np.uint64(0x2545F4914F6CDD1D)
+#: A pair's key has the word before and the class in its upper bits, and the word in these. Without them it counts all words of the class.
+_WORD_BITS = np.uint64((1 << 26) - 1)
 _TOKENS_AT_ONCE = 1 << 21
 
 
@@ -85,6 +95,59 @@ def count_words(docs: DataFrame) -> DataFrame:
     return rows.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def pair_keys(hashes: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the key of its class after the word before, and the key of the token itself there."""
+    before = np.roll(hashes, 1)
+    before[rows[:-1]] = BEGINNING
+    after = mixed(mixed(before) + classes.astype(np.uint64)) & ~_WORD_BITS
+    return after, after | hashes & _WORD_BITS | np.uint64(1)
+
+
+def count_pairs(docs: DataFrame, model: MaxEntModel) -> DataFrame:
+    """Every ``key`` of :func:`pair_keys` and how often it occurs, ``n``. Pairs with a word that is
+    itself too rare for them to be features are left out."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def merged(held: list) -> pa.RecordBatch:
+        own, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held, size = shared.value, [], 0
+        for batch in batches:
+            for _, texts in slices(batch, "text"):
+                hashes, endings, rows = tokens(texts)
+                after, pairs = pair_keys(hashes, now.classes[now.units(hashes, endings)], rows)
+                common = now.common.find(hashes) >= 0
+                before = np.roll(common, 1)
+                before[rows[:-1]] = True
+                held += [after[before], pairs[before & common]]
+                size += len(hashes)
+                if size >= _TOKENS_AT_ONCE:
+                    yield merged(held)
+                    held, size = [], 0
+        if held:
+            yield merged(held)
+
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def followers(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """What the choice of a word needs to know about each of the sorted ``keys``, which occur ``n`` times.
+
+    For a pair it is the probability that its lowered count gives the word after the
+    word before, within its class. For a class after a word it is what these leave,
+    which all words of the class share by their own counts. With the weights that this
+    stands for, the softmax expects each pair as often as its lowered count and that share say.
+    """
+    whole = (keys & _WORD_BITS) == 0
+    # A class after a word is at least as frequent as any pair in it, and its key comes just before theirs.
+    group = np.cumsum(whole) - 1
+    own = np.where(whole, 0.0, (n - DISCOUNT) / n[whole][group]) if len(keys) else np.zeros(0)
+    left = 1 - np.bincount(group, own, whole.sum())
+    return np.where(whole, left[group], own) if len(keys) else own
+
+
 def summed(docs: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, Texts], None]) -> np.ndarray:
     """The sum over all texts of what ``add`` adds to a matrix of fixed shape."""
     pieces = 16
@@ -142,6 +205,8 @@ class MaxEntModel:
     bias: np.ndarray
     weights: np.ndarray
     class_sizes: np.ndarray  # smoothed number of training tokens of each class
+    pairs: Lookup
+    followers: np.ndarray  # of each key in pairs
 
     def units(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         own = self.frequent.find(hashes)
@@ -166,6 +231,22 @@ class MaxEntModel:
         np.exp(logits, out=logits)
         return logits, logits @ np.ones(CLASSES, np.float32)
 
+    def word_after_word(self, hashes: np.ndarray, classes: np.ndarray, rows: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """By how much (log10) the word before changes each token's probability within its
+        class. ``common`` tells where the tokens stand among the common words."""
+        after, pairs = pair_keys(hashes, classes, rows)
+        gain = np.zeros(len(hashes))
+        at = self.pairs.find(after)
+        seen = np.flatnonzero(at >= 0)
+        left = self.followers[at[seen]]
+        gain[seen] = np.log10(left)
+        at = np.where(common[seen] >= 0, self.pairs.find(pairs[seen]), -1)
+        paired = np.flatnonzero(at >= 0)
+        seen = seen[paired]
+        alone = (self.common_counts[common[seen]] + ALPHA) / self.class_sizes[classes[seen]]
+        gain[seen] = np.log10(left[paired] + self.followers[at[paired]] / alone)
+        return gain
+
 
 def _word_classes(contexts: np.ndarray) -> np.ndarray:
     """Clusters units by the words that they follow."""
@@ -200,7 +281,7 @@ def fit(docs: DataFrame) -> tuple[MaxEntModel, DataFrame]:
     common, common_counts = above(COMMON_SHARE)
     frequent, _ = above(UNIT_SHARE)
     n_units = len(frequent) + ENDINGS
-    model = MaxEntModel(size.n, size.v, common, common_counts, frequent, np.zeros(n_units, np.int64), np.zeros(CLASSES, np.float32), np.zeros((FEATURES, CLASSES), np.float32), np.ones(CLASSES))
+    model = MaxEntModel(size.n, size.v, common, common_counts, frequent, np.zeros(n_units, np.int64), np.zeros(CLASSES, np.float32), np.zeros((FEATURES, CLASSES), np.float32), np.ones(CLASSES), Lookup(np.zeros(0, np.uint64)), np.zeros(0))
 
     def contexts(total: np.ndarray, texts: Texts) -> None:
         hashes, endings, rows = tokens(texts)
@@ -246,6 +327,10 @@ def fit(docs: DataFrame) -> tuple[MaxEntModel, DataFrame]:
         spread = expected * (1 - expected / np.maximum(expected.sum(1, keepdims=True), 1e-9))
         step = np.clip((observed - expected) / (spread + 5), -1.5, 1.5)
         model.weights = (model.weights + 0.4 * step).astype(np.float32)
+    pairs = count_pairs(docs, model).where(F.col("n") >= max(2.0, size.n * PAIR_SHARE)).toPandas()
+    order = np.argsort(keys := pairs["key"].to_numpy(np.int64).view(np.uint64))
+    model.pairs = Lookup(keys[order])
+    model.followers = followers(keys[order], pairs["n"].to_numpy(np.int64)[order])
     return model, counts
 
 
@@ -270,7 +355,7 @@ def scored(docs: DataFrame, model: MaxEntModel, counts: DataFrame) -> DataFrame:
                 at = now.common.find(hashes)
                 known = at >= 0
                 words = np.where(known, np.log10(now.common_counts[at] + ALPHA), 0.0) if len(now.common) else np.zeros(len(at))
-                context = chosen - np.log10(now.class_sizes)[classes]
+                context = chosen - np.log10(now.class_sizes)[classes] + now.word_after_word(hashes, classes, rows, at)
                 sums = [np.add.reduceat(x, rows[:-1]) for x in (known.astype(np.int64), words, context.astype(np.float64))]
                 yield pa.RecordBatch.from_arrays([part.column("__key"), part.column("__row"), pa.array(np.diff(rows)), *map(pa.array, sums)], names=["__key", "__row", "n", "common", "words", "context"])
 

@@ -296,6 +296,54 @@ def test_model_scores_use_context(spark, tmp_path):
     assert len(found) == len(made) and sum(r.score for r in asked) > sum(r.base_score for r in asked)
 
 
+def test_words_after_a_word_share_its_probability(spark):
+    made = [(k, words_of(k, 60, "ab"), None, None, 1) for k in range(40)] + [(90, None, None, None, 1), (91, "", None, None, 1)]
+    docs = spark.createDataFrame(made, SCHEMA)
+    model, _ = maxent.fit(docs)
+    texts = [(r[1] or "").lower().split() for r in made]
+    words = sorted({w for t in texts for w in t})
+    counts, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(t, t[1:]))
+
+    def parts(before):
+        """Class of each known word after ``before``, its plain and its model probability within the class."""
+        hashes, endings, rows = maxent.tokens(Texts.from_list([f"{before} {w}".encode() for w in words]))
+        classes = model.classes[model.units(hashes, endings)]
+        gain = model.word_after_word(hashes, classes, rows, model.common.find(hashes))
+        classes, gain = classes[1::3], gain[1::3]
+        plain = [(counts[w] + maxent.ALPHA) / model.class_sizes[c] for w, c in zip(words, classes)]
+        return classes.tolist(), plain, [p * 10**g for p, g in zip(plain, gain)]
+
+    end = int(model.classes[model.units(np.array([maxent.END_TOKEN]), np.zeros(1, np.int64))][0])
+    for before in words[:30]:
+        classes, plain, found = parts(before)
+        for k in set(classes) - {end}:
+            own = [i for i, c in enumerate(classes) if c == k]
+            total = sum(pairs[before, words[i]] for i in own)
+            kept = {i: (pairs[before, words[i]] - maxent.DISCOUNT) / total for i in own if pairs[before, words[i]] >= 2}
+            left = 1 - sum(kept.values())
+            assert all(math.isclose(found[i], kept.get(i, 0) + left * plain[i], rel_tol=1e-9) for i in own if kept)
+            # Smoothing leaves a little for one word that was never seen.
+            unseen = maxent.ALPHA / model.class_sizes[k]
+            assert math.isclose(sum(found[i] for i in own) + left * unseen, 1, rel_tol=1e-9)
+
+
+def test_more_text_teaches_the_model_more(spark):
+    order = words_of(3, 400).split()
+
+    def text(k):
+        """Runs of words that follow each other in a fixed order."""
+        r = random.Random(k)
+        return " ".join(w for _ in range(6) for at in [r.randrange(390)] for w in order[at : at + 10])
+
+    asked = spark.createDataFrame([(k, text(k), None, None, 1) for k in range(5000, 5050)], SCHEMA)
+    scores = []
+    for size in (50, 800):
+        model, counts = maxent.fit(spark.createDataFrame([(k, text(k), None, None, 1) for k in range(size)], SCHEMA))
+        scores.append(maxent.scored(asked, model, counts).agg({"score": "sum", "base_score": "sum"}).first().asDict())
+    few, many = scores
+    assert many["sum(score)"] - many["sum(base_score)"] > few["sum(score)"] - few["sum(base_score)"] > 0
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic long")
