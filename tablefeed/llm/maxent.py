@@ -103,25 +103,31 @@ def pair_keys(hashes: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> tupl
     return after, after | hashes & _WORD_BITS | np.uint64(1)
 
 
-def count_pairs(docs: DataFrame, model: MaxEntModel) -> DataFrame:
-    """Every ``key`` of :func:`pair_keys` and how often it occurs, ``n``. Pairs with a word that is
-    itself too rare for them to be features are left out."""
+def count_pairs(docs: DataFrame, model: MaxEntModel, least: float) -> DataFrame:
+    """Every ``key`` of :func:`pair_keys` that occurs at least ``least`` times, and how often, ``n``.
+    A word that is rarer itself can't be in such a pair, so it only counts for its class."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def merged(held: list) -> pa.RecordBatch:
         own, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(n)], names=["key", "n"])
+        after = own & ~_WORD_BITS
+        begin = np.flatnonzero(np.append(True, after[1:] != after[:-1])[: len(own)])
+        paired = (own & _WORD_BITS) > 0
+        keys = np.concatenate([after[begin], own[paired]])
+        n = np.concatenate([np.add.reduceat(n, begin) if len(n) else n, n[paired]])
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, held, size = shared.value, [], 0
+        enough = np.append(now.common_counts >= least, False)
         for batch in batches:
             for _, texts in slices(batch, "text"):
                 hashes, endings, rows = tokens(texts)
                 after, pairs = pair_keys(hashes, now.classes[now.units(hashes, endings)], rows)
-                common = now.common.find(hashes) >= 0
-                before = np.roll(common, 1)
+                frequent = enough[now.common.find(hashes)]
+                before = np.roll(frequent, 1)
                 before[rows[:-1]] = True
-                held += [after[before], pairs[before & common]]
+                held.append(np.where(frequent, pairs, after)[before])
                 size += len(hashes)
                 if size >= _TOKENS_AT_ONCE:
                     yield merged(held)
@@ -129,7 +135,8 @@ def count_pairs(docs: DataFrame, model: MaxEntModel) -> DataFrame:
         if held:
             yield merged(held)
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").mapInArrow(count, "key long, n long")
+    return rows.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def followers(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -236,11 +243,11 @@ class MaxEntModel:
         class. ``common`` tells where the tokens stand among the common words."""
         after, pairs = pair_keys(hashes, classes, rows)
         gain = np.zeros(len(hashes))
-        at = self.pairs.find(after)
+        at = self.pairs.find(mixed(after))
         seen = np.flatnonzero(at >= 0)
         left = self.followers[at[seen]]
         gain[seen] = np.log10(left)
-        at = np.where(common[seen] >= 0, self.pairs.find(pairs[seen]), -1)
+        at = np.where(common[seen] >= 0, self.pairs.find(mixed(pairs[seen])), -1)
         paired = np.flatnonzero(at >= 0)
         seen = seen[paired]
         alone = (self.common_counts[common[seen]] + ALPHA) / self.class_sizes[classes[seen]]
@@ -327,10 +334,12 @@ def fit(docs: DataFrame) -> tuple[MaxEntModel, DataFrame]:
         spread = expected * (1 - expected / np.maximum(expected.sum(1, keepdims=True), 1e-9))
         step = np.clip((observed - expected) / (spread + 5), -1.5, 1.5)
         model.weights = (model.weights + 0.4 * step).astype(np.float32)
-    pairs = count_pairs(docs, model).where(F.col("n") >= max(2.0, size.n * PAIR_SHARE)).toPandas()
+    pairs = count_pairs(docs, model, max(2.0, size.n * PAIR_SHARE)).toPandas()
     order = np.argsort(keys := pairs["key"].to_numpy(np.int64).view(np.uint64))
-    model.pairs = Lookup(keys[order])
-    model.followers = followers(keys[order], pairs["n"].to_numpy(np.int64)[order])
+    found = followers(keys[order], pairs["n"].to_numpy(np.int64)[order])
+    # Keys of one context begin alike; for the lookup they are spread.
+    spread = np.argsort(keys := mixed(keys[order]))
+    model.pairs, model.followers = Lookup(keys[spread]), found[spread]
     return model, counts
 
 
