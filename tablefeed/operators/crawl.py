@@ -90,21 +90,11 @@ def reject_reason(df: DataFrame, spec: CrawlSpec) -> Column:
     return F.when(F.regexp_like(texts, F.lit(XML_FORBIDDEN_PATTERN)), F.lit(REASON_BAD_CHAR))
 
 
-def with_reject_reason(df: DataFrame, spec: CrawlSpec, name: str = "reason") -> DataFrame:
-    """Add the reject reason column (null for rows that render)."""
-    return df.withColumn(name, reject_reason(df, spec))
-
-
 def accepted(df: DataFrame, spec: CrawlSpec) -> DataFrame:
     """Rows that can become documents."""
     return df.where(reject_reason(df, spec).isNull())
 
 
-def rejected(df: DataFrame, spec: CrawlSpec) -> DataFrame:
-    """Rows that cannot be converted, with a ``reason`` column."""
-    return with_reject_reason(df, spec).where(F.col("reason").isNotNull())
-
-
 def judged(df: DataFrame, spec: CrawlSpec, *columns: Column | str) -> DataFrame:
     """``columns`` of every row, its reject ``reason``, and for rejected rows the
     whole ``row``: one narrow table from which both kinds can be taken."""
@@ -113,7 +103,7 @@ def judged(df: DataFrame, spec: CrawlSpec, *columns: Column | str) -> DataFrame:
 
 
 def set_aside(judged_rows: DataFrame) -> DataFrame:
-    """The rejected rows among ``judged`` ones, as :func:`rejected` gives them."""
+    """The rows among :func:`judged` ones that cannot be converted, with a ``reason`` column."""
     return judged_rows.where(F.col("reason").isNotNull()).select("row.*", "reason")
 
 
