@@ -73,7 +73,7 @@ def close_pairs(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     a, b = index.alias("a"), index.alias("b")
     distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
     same = (F.col("a.choice") == F.col("b.choice")) & (F.col("a.bytes") == F.col("b.bytes"))
-    pairs = a.join(b, same & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (distance <= bits))
+    pairs = a.join(tables.shuffled(b), same & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (distance <= bits))
     return pairs.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
 
@@ -89,7 +89,7 @@ def _linked(prints: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
     distinct = tables.saved(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct-fingerprints")
     linked = components(close_pairs(distinct.select("fingerprint"), bits))
-    found = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("group"), "first")
+    found = distinct.join(tables.shuffled(linked), F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("group"), "first")
     return found.select("fingerprint", "group"), found.groupBy("group").agg(F.min("first").alias("first"))
 
 
@@ -114,5 +114,5 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     _, firsts = _linked(_prints(docs, SHINGLE_WORDS), MAX_BITS)
     kept = tables.saved(firsts.select(F.col("first.doc_id").alias("__id"), F.col("first.key").alias("__first")), "kept-documents")
     keyed = docs.withColumn("__key", text_key())
-    out = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__first")), "left_semi")
+    out = keyed.join(tables.shuffled(kept), F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__first")), "left_semi")
     return out.dropDuplicates(["doc_id", "__key"]).drop("__key")

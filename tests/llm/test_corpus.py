@@ -116,6 +116,14 @@ def test_close_pairs_are_all_pairs_within_two_bits(spark):
     assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 2}
 
 
+def test_no_fingerprints_are_gathered_on_the_driver(spark, docs, capsys):
+    found = simhash.groups(docs)
+    for plan in (simhash.close_pairs(found.select("fingerprint")), simhash.drop_near_copies(spark, docs, "")):
+        plan.explain()
+        shown = capsys.readouterr().out
+        assert "SortMergeJoin" in shown and "Broadcast" not in shown
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, 100 + k) for k in range(1, 20)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
