@@ -98,8 +98,8 @@ def groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, bits: int = MAX_BITS)
     the group, for every row of ``docs``."""
     prints = _prints(docs, shingle)
     found, firsts = _linked(prints, bits)
-    named = found.join(firsts, "group").select("fingerprint", F.col("first.doc_id").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = found.join(tables.shuffled(firsts), "group").select("fingerprint", F.col("first.doc_id").alias("component_id"))
+    return prints.join(tables.shuffled(named), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:

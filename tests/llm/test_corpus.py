@@ -118,7 +118,7 @@ def test_close_pairs_are_all_pairs_within_two_bits(spark):
 
 def test_no_fingerprints_are_gathered_on_the_driver(spark, docs, capsys):
     found = simhash.groups(docs)
-    for plan in (simhash.close_pairs(found.select("fingerprint")), simhash.drop_near_copies(spark, docs, "")):
+    for plan in (simhash.close_pairs(found.select("fingerprint")), found, simhash.drop_near_copies(spark, docs, "")):
         plan.explain()
         shown = capsys.readouterr().out
         assert "SortMergeJoin" in shown and "Broadcast" not in shown
