@@ -1,14 +1,14 @@
 """Language identification by the nearest centroid.
 
 A text becomes a vector of hashed letter trigrams, weighted by TF-IDF and
-scaled to length one. Every language has several centroids, found by clustering
-a bounded sample of labelled texts, so that a language may hold different
-kinds of text. A text gets the language of the centroid with the greatest
+scaled to length one. Every language has several centroids, so that it may hold
+different kinds of text. Clustering starts from a bounded sample of labelled texts;
+then each centroid becomes the mean of all labelled texts nearest to it. A text gets the language of the centroid with the greatest
 cosine, and is rejected when even that one is further away than texts of the
 language are.
 
 Cosines grow with the number of different trigrams, so how near is near enough
-depends on it. It is learned from labelled texts that weren't clustered, whole and
+depends on it. It is learned from all labelled texts kept apart from clustering, whole and
 cut to many lengths: their cosines to their own language, and to the nearest other
 one, which is what texts of an unknown language get.
 
@@ -36,9 +36,9 @@ FEATURES = 4096
 CLUSTERS = 4
 #: The least share of a language's texts that makes a cluster.
 LEAST_CLUSTER = 0.02
-#: Labelled texts per language that are clustered, on average.
+#: Labelled texts per language from which clustering starts, on average.
 SAMPLE_PER_LANGUAGE = 1500
-#: For so many clustered texts, one more is kept to learn the floors from.
+#: For so many clustered texts, one more is kept apart to learn the floors from.
 CLUSTERED_PER_HELD = 4
 #: Texts are of one size when the binary logarithms of their numbers of different trigrams round to the same.
 SIZES = FEATURES.bit_length()
@@ -107,6 +107,32 @@ def _beginnings(texts: Texts) -> Iterator[tuple[np.ndarray, Texts]]:
         n *= 2
 
 
+def _means(docs: DataFrame, model: LanguageModel) -> np.ndarray:
+    """For each centroid the mean direction of all texts of its language that are nearer
+    to it than to the language's others."""
+    index, unit = {lang: k for k, lang in enumerate(model.languages)}, 1 << 20
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(model.centroids.shape)
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                langs = np.array([index.get(x, -1) for x in part.column("lang").to_pylist()])
+                x = _vectors(trigram_counts(texts), model.idf)
+                near = np.where(langs[:, None] == model.owners, x @ model.centroids.T, -1)
+                chosen = (near.argmax(1)[:, None] == np.arange(len(sums))) & (langs >= 0)[:, None]
+                # Whole numbers, so that the order of texts doesn't matter.
+                sums += chosen.T.astype(float) @ np.rint(x * unit)
+        place = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place].astype(np.int64))], names=["place", "total"])
+
+    found = docs.select("text", "lang").mapInArrow(add, "place long, total long").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    sums = np.zeros(model.centroids.size)
+    sums[found["place"].to_numpy()] = found["total"].to_numpy()
+    sums = sums.reshape(model.centroids.shape)
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.where(lengths > 0, sums / np.maximum(lengths, 1), model.centroids).astype(np.float32)
+
+
 def _floors(held: DataFrame, model: LanguageModel) -> np.ndarray:
     """The least cosine to accept, by language and size, from labelled texts that
     weren't clustered. It lies halfway between what 95 % of texts of other languages
@@ -168,19 +194,18 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def fit(docs: DataFrame) -> LanguageModel:
-    """Learns from the columns ``text`` and ``lang``. Trigram statistics cover
-    all rows; about :data:`SAMPLE_PER_LANGUAGE` texts of each language are
-    clustered, chosen by a hash of the text, and others tell when to reject."""
+    """Learns from the columns ``text`` and ``lang`` of all rows. A hash of the text
+    tells which ones form the centroids and which tell when to reject. Clustering
+    starts from about :data:`SAMPLE_PER_LANGUAGE` texts of each language."""
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
     n, df = _document_frequencies(docs)
     idf = np.log((1 + n) / (1 + df)).astype(np.float32) + 0.05
     sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    sampled = SAMPLE_PER_LANGUAGE * (1 + 1 / CLUSTERED_PER_HELD)
     share = F.lit(1.0)
     for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, F.lit(min(1.0, sampled / size))).otherwise(share)
-    chosen = tables.saved(docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)), "language-sample")
+        share = F.when(F.col("lang") == lang, F.lit(min(1.0, SAMPLE_PER_LANGUAGE * (1 + 1 / CLUSTERED_PER_HELD) / size))).otherwise(share)
     held = F.pmod(F.xxhash64(F.lit("held"), F.col("text")), F.lit(CLUSTERED_PER_HELD + 1)) == 0
+    chosen = docs.where(~held & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)))
 
     def cluster(part: pd.DataFrame) -> pd.DataFrame:
         texts = part["text"].sort_values().drop_duplicates()
@@ -191,7 +216,7 @@ def fit(docs: DataFrame) -> LanguageModel:
         return pd.DataFrame({"lang": [part["lang"].iloc[0]], "centroids": [_cluster(x).tobytes()]})
 
     # Copies go before the texts of a language meet in one task.
-    found = chosen.where(~held).distinct().groupBy("lang").applyInPandas(cluster, "lang string, centroids binary").collect()
+    found = chosen.distinct().groupBy("lang").applyInPandas(cluster, "lang string, centroids binary").collect()
     found.sort(key=lambda r: r.lang)
     parts = [np.frombuffer(r.centroids, np.float32).reshape(-1, FEATURES) for r in found]
     model = LanguageModel(
@@ -201,7 +226,10 @@ def fit(docs: DataFrame) -> LanguageModel:
         np.zeros((len(parts), SIZES)),
         idf,
     )
-    return replace(model, floors=_floors(chosen.where(held), model)) if parts else model
+    if not parts:
+        return model
+    model = replace(model, centroids=_means(docs.where(~held), model))
+    return replace(model, floors=_floors(docs.where(held), model))
 
 
 def has_letter(texts: Texts) -> np.ndarray:

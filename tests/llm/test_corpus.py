@@ -273,6 +273,17 @@ def test_foreign_texts_go_and_short_clean_ones_stay(spark):
     assert rejected["foreign"] == rejected["random"] == 50 and rejected["short"] <= 3
 
 
+def test_all_labelled_texts_shape_the_language_model(spark, monkeypatch):
+    made = spark.createDataFrame([(k, words_of(k, 40, ("abcde", "vwxyz")[k % 2]), ("aa", "vv")[k % 2], "s", 1) for k in range(600)], SCHEMA)
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 20)
+    seen, means, floors = {}, language._means, language._floors
+    monkeypatch.setattr(language, "_means", lambda docs, model: (seen.update(means=docs.count()), means(docs, model))[1])
+    monkeypatch.setattr(language, "_floors", lambda docs, model: (seen.update(floors=docs.count()), floors(docs, model))[1])
+    model = language.fit(made)
+    assert seen["means"] + seen["floors"] == 600 and seen["floors"] > 80
+    assert np.allclose(np.linalg.norm(model.centroids, axis=1), 1, atol=1e-3)
+
+
 def test_toxic_words_are_learned(spark):
     # "zonk" and "blarg" stand in for insults.
     def text(k):
