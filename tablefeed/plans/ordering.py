@@ -3,6 +3,7 @@ user sort keys and three-way comparison."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,6 +14,8 @@ from tablefeed.functions.docid_values import sort_parts
 from tablefeed.operators import crawl
 from tablefeed.operators.positions import with_position
 from tablefeed.plans import common, rows
+from tablefeed.session import run_folder
+from tablefeed.sources import store
 from tablefeed.sources.tables import read_table
 
 # Unicode root collation at each strength.
@@ -39,10 +42,16 @@ def order_docid(spark: SparkSession, root: str) -> DataFrame:
 
 def docid_order(docids: DataFrame) -> DataFrame:
     """Position ``pos`` of each ``docid`` in one order for all kinds of them: old-style docids
-    first, by code point, then typed ones part by part. Typed docids that can't be decoded have no row."""
+    first, by code point, then typed ones part by part. Typed docids that can't be decoded have no row.
+
+    Docids and then their sort keys are written before they are used. Otherwise Spark puts the
+    expression that makes a docid in each of the many places where its sort key reads it."""
+    out = run_folder(docids.sparkSession, "docid_order")
+    made = store.written(docids.select("docid"), os.path.join(out, "docids"))
     typed = F.contains("docid", F.lit("/"))
-    keyed = docids.select("docid", typed.alias("_typed"), F.when(typed, sort_parts(F.col("docid"))).alias("_parts"))
-    return with_position(keyed.where(~F.col("_typed") | F.col("_parts").isNotNull()), ["_typed", "_parts", "docid"]).select("pos", "docid")
+    keyed = store.written(made.select("docid", typed.alias("_typed"), F.when(typed, sort_parts(F.col("docid"))).alias("_parts")), os.path.join(out, "keys"))
+    known = keyed.where(~F.col("_typed") | F.col("_parts").isNotNull())
+    return with_position(known, ["_typed", "_parts", "docid"], keep=["docid"]).select("pos", "docid")
 
 
 def stored_docid_order(spark: SparkSession, root: str) -> DataFrame:

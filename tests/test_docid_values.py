@@ -74,3 +74,16 @@ def test_causes_of_updates(spark, data_dir):
     assert rows_of(causes.select("docid").distinct()) == rows_of(updates.select("docid"))
     assert causes.where("column_name in ('rec_id', 'last_name') or old_value = new_value or old_value is null or new_value is null").count() == 0
     assert causes.groupBy("docid", "column_name").count().where("count > 1").count() == 0
+
+
+def test_docids_are_made_once_to_be_ordered(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def made(n):
+        calls.add(1)
+        return f"BF/{n}/Abo"
+
+    found = ordering.docid_order(spark.range(0, 200, 1, 4).select(made("id").alias("docid")))
+    assert [r.docid for r in found.orderBy("pos").collect()] == [f"BF/{n}/Abo" for n in range(200)]
+    assert calls.value == 200
