@@ -297,6 +297,23 @@ def test_toxic_words_are_learned(spark):
     assert sum(found[k].predicted == k % 2 for k in range(400, 500)) >= 95 and 0 <= found[900].score < 0.5
 
 
+def test_all_labelled_texts_teach_toxicity(spark, monkeypatch):
+    # "zonk" stands in for an insult.
+    def text(k):
+        return words_of(k, 12) + (" zonk" if k % 2 else "")
+
+    made = spark.createDataFrame([(k, text(k), "en", "s", 1) for k in range(5000)], SCHEMA)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(5000)], "doc_id long, toxic long")
+    seen, train, thresholds = [], toxicity.train, toxicity._thresholds
+    monkeypatch.setattr(toxicity, "TEXTS_PER_FILE", 1000)
+    monkeypatch.setattr(toxicity, "train", lambda texts, sizes: (seen.append(texts.count()), train(texts, sizes))[1])
+    monkeypatch.setattr(toxicity, "_thresholds", lambda held, *rest: (seen.append(held.count()), thresholds(held, *rest))[1])
+    model = toxicity.fit(made, labels)
+    assert sum(seen) == made.select("text").distinct().count() and seen[1] > 800
+    found = toxicity.rate(made, model).where("predicted = doc_id % 2").count()
+    assert found >= 4900
+
+
 def test_model_scores_use_context(spark, tmp_path):
     def text(k):
         return words_of(k, 80, "abc" if k % 2 else "xyz")
