@@ -145,9 +145,13 @@ def labelled(docs: DataFrame, labels: DataFrame, languages: language.LanguageMod
                     owner[held] = language.nearest(shared.value, Texts.of(part.column("text").filter(pa.array(held))))[0]
                 yield pa.RecordBatch.from_arrays([part.column("key"), part.column("toxic"), words, pa.array(held), pa.array(owner)], names=["key", "toxic", "words", "held", "owner"])
 
-    rows = docs.where("text is not null").join(known, "doc_id").select("text", "toxic", F.xxhash64("text").alias("key"))
-    found = rows.mapInArrow(convert, "key long, toxic int, words binary, held boolean, owner long")
-    return tables.saved(found.dropDuplicates(["key", "toxic"]).repartition(files, "key"), "labelled-texts")
+    # Copies are told by their keys alone, and words, which take more room than their text, are
+    # made last: each text moves between machines once.
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("key"))
+    first = texts.select("doc_id", "key").join(tables.shuffled(known), "doc_id").groupBy("key", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    place = ["doc_id", "key"]
+    once = texts.repartition(files, *place).join(tables.shuffled(first.repartition(files, *place)), place).dropDuplicates(place)
+    return tables.saved(once.select("key", "toxic", "text").mapInArrow(convert, "key long, toxic int, words binary, held boolean, owner long"), "labelled-texts")
 
 
 def _buckets(words: pa.Array) -> np.ndarray:

@@ -297,6 +297,23 @@ def test_toxic_words_are_learned(spark):
     assert sum(found[k].predicted == k % 2 for k in range(400, 500)) >= 95 and 0 <= found[900].score < 0.5
 
 
+def test_labelled_texts_move_once(spark, monkeypatch, capsys):
+    # Made-up rows: 0 and 10 are copies with other labels, 1 and 11 with the same; 2 is stored twice, 5 has no label.
+    made = [(k, words_of(k % 10, 30), "en", "s", 1) for k in [*range(12), 2]] + [(20, None, "en", "s", 1)]
+    docs = spark.createDataFrame(made, SCHEMA)
+    labels = spark.createDataFrame([(k, int(k in (1, 10, 11))) for k in [*range(12), 3, 20] if k != 5], "doc_id long, toxic long")
+    languages = language.fit(docs)
+    monkeypatch.setattr(toxicity.tables, "saved", lambda df, name: df)
+    found = toxicity.labelled(docs, labels, languages)
+    keys = {r.doc_id: r.key for r in docs.select("doc_id", F.xxhash64("text").alias("key")).collect()}
+    want = [(keys[k], int(k in (1, 10))) for k in (0, 1, 2, 3, 4, 6, 7, 8, 9, 10)]
+    assert sorted((r.key, r.toxic) for r in found.collect()) == sorted(want)
+    capsys.readouterr()
+    toxicity.labelled(docs, labels, languages).explain()
+    after, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "MapInArrow" in after and "Exchange" not in after
+
+
 def test_all_labelled_texts_teach_toxicity(spark, monkeypatch):
     # "zonk" stands in for an insult.
     def text(k):
