@@ -33,6 +33,8 @@ from tablefeed.llm.texts import LOWER, Texts, ragged, slices, with_text_columns
 
 #: Hash buckets of trigrams.
 FEATURES = 4096
+#: Texts whose trigrams are counted at once.
+COUNTED_ROWS = 128
 CLUSTERS = 4
 #: The least share of a language's texts that makes a cluster.
 LEAST_CLUSTER = 0.02
@@ -70,13 +72,20 @@ def trigram_counts(texts: Texts) -> np.ndarray:
     code = (code ^ (code >> np.uint32(15))) * np.uint32(0x85EBCA6B) >> np.uint32(20)
     row = np.repeat(np.arange(n, dtype=np.int32), np.diff(texts.offsets))
     whole = (row[:-2] == row[2:]) & ((data[:-2] != 32) | (data[1:-1] != 32)) & ((data[1:-1] != 32) | (data[2:] != 32))
-    key = row[:-2][whole] * FEATURES + code[whole].astype(np.int32)
-    return np.bincount(key, minlength=n * FEATURES).reshape(n, FEATURES).astype(np.float32)
+    row, code = row[:-2][whole], code[whole].astype(np.int32)
+    out = np.empty((n, FEATURES), np.float32)
+    for first in range(0, n, COUNTED_ROWS):  # counting takes twice the memory of the counts
+        part = out[first : first + COUNTED_ROWS]
+        own = slice(*np.searchsorted(row, [first, first + len(part)]))
+        part[:] = np.bincount((row[own] - first) * FEATURES + code[own], minlength=part.size).reshape(part.shape)
+    return out
 
 
 def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    out = np.log1p(counts) * idf
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    out = np.log1p(counts)
+    out *= idf
+    out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    return out
 
 
 def _cluster(x: np.ndarray) -> np.ndarray:
@@ -209,8 +218,8 @@ def fit(docs: DataFrame) -> LanguageModel:
 
     def cluster(part: pd.DataFrame) -> pd.DataFrame:
         texts = part["text"].sort_values().drop_duplicates()
-        counts = np.vstack([trigram_counts(t) for _, t in slices(pa.table({"text": pa.array(texts, pa.string())}), "text")])
-        x = _vectors(counts[counts.any(1)], idf)
+        counts = (trigram_counts(t) for _, t in slices(pa.table({"text": pa.array(texts, pa.string())}), "text"))
+        x = np.vstack([_vectors(c[c.any(1)], idf) for c in counts])
         if not len(x):
             return pd.DataFrame({"lang": [], "centroids": []})
         return pd.DataFrame({"lang": [part["lang"].iloc[0]], "centroids": [_cluster(x).tobytes()]})
@@ -283,5 +292,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents whose language is recognised."""
     model = fit(docs.where(tables.fold(F.col("doc_id"), 5) != 0))
-    told = identify(docs.withColumn("__doc", F.struct(*docs.columns)).select("__doc", "text"), model)
-    return told.where(~F.col("rejected")).select("__doc.*")
+    # The documents may have columns named like those that are added.
+    names = ["text" if name.lower() == "text" else f"__{k}" for k, name in enumerate(docs.columns)]
+    told = identify(docs.toDF(*names), model)
+    return told.where(~F.col("rejected")).select(*names).toDF(*docs.columns)

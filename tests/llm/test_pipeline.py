@@ -1,12 +1,15 @@
 """The corpus pipeline and its stages on made-up documents with odd rows and extra columns."""
 
 import random
+import re
+import tracemalloc
 from collections import Counter
 
 import corpus_pipeline
 from pyspark.sql import functions as F
 
 from tablefeed.llm import decontaminate, language, lines
+from tablefeed.llm.texts import Texts, with_text_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_lines string, score string"
 WORDS = {
@@ -55,6 +58,28 @@ def test_language_sample_with_many_copies(spark):
     assert found.columns == docs.columns and found.count() == many.count()
 
 
+def test_texts_go_to_python_once(spark, capsys):
+    docs = corpus(spark)
+    sized = with_text_columns(docs, "n_bytes long", lambda texts: [texts.offsets[1:] - texts.offsets[:-1]])
+    for found in (sized, language.keep_identified(spark, docs, "")):
+        capsys.readouterr()
+        found.explain()
+        sent = re.search(r"MapInArrow \w+\((.*?)\)#", capsys.readouterr().out)[1]
+        assert len(sent.split(", ")) == len(docs.columns) and "struct" not in sent
+    assert {r.n_bytes == len((r.text or "").encode()) for r in sized.collect()} == {True}
+
+
+def test_counting_trigrams_takes_little_more_than_the_counts():
+    texts = Texts.from_list([text(k, "en", 6).encode() for k in range(2048)])
+    tracemalloc.start()
+    counts = language.trigram_counts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * counts.nbytes
+    alone = [language.trigram_counts(Texts.from_list([text(k, "en", 6).encode()]))[0] for k in (0, 127, 128, 2047)]
+    assert (counts[[0, 127, 128, 2047]] == alone).all() and counts.any(1).all()
+
+
 def test_short_items_are_whole_words(spark):
     docs = spark.createDataFrame([(1, "My eyes are blue"), (2, "oh yes, indeed"), (3, "YES"), (4, "\u00e9yes"), (5, "A-team"), (6, "banana")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "yes"), (2, "A"), (3, ", in")], "item_id long, text string")
