configured_document_feed: read each source once for all snapshots

Symptom: every configuration scanned and rendered its source twice, once for each pass, even where several configurations crawl the same table.
Evidence: over 0.08 GB, 6 of 9 scans of the staff table and about half of the CPU time went into snapshots; settings were also validated twice.
Fix: the snapshots of all configurations of a source come from one scan and are written together, each bucket by its own task; settings are validated once.
Effect: at 1 GB of input CPU 1603 -> 1193 s, shuffle 2.34 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 6.05 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 178 -> 178 MB; at 6 GB of input CPU 5302 -> 3878 s, shuffle 16.07 -> 16.08 GB, spill 0.00 -> 0.00 GB, read 49.38 -> 34.10 GB, longest task 19 -> 35 s, peak JVM execution memory of a task 178 -> 336 MB; with hot keys, at 1 GB of input CPU 1640 -> 1114 s, shuffle 2.35 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 10.19 -> 7.65 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -8,6 +8,7 @@ that they crawl never are.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -109,12 +110,12 @@ def _has_passes(spark: SparkSession, root: str, c: Crawl) -> bool:
     return common.PASS_COLUMN in read_table(spark, root, c.table).columns
 
 
-def _rows(spark: SparkSession, root: str, c: Crawl, pass_no: int = common.LATEST_PASS) -> DataFrame:
-    """Accepted rows of one pass (all rows of a table without passes) with
+def _rows(spark: SparkSession, root: str, c: Crawl, passes: Sequence[int] = (common.LATEST_PASS,)) -> DataFrame:
+    """Accepted rows of some passes (all rows of a table without passes) with
     their docid; in large-object mode also with media type and policy level."""
     rows = read_table(spark, root, c.table)
     if common.PASS_COLUMN in rows.columns:
-        rows = rows.where(F.col(common.PASS_COLUMN) == F.lit(pass_no))
+        rows = rows.where(F.col(common.PASS_COLUMN).isin(*passes))
     rows = crawl.accepted(rows, c.spec)
     if c.mode == "lob":
         rows = rows.withColumn(MEDIA_TYPE, binary.sniff_mime(_object(rows, c)))
@@ -144,31 +145,58 @@ def _sum(rows: DataFrame, c: Crawl) -> Column:
     return F.sha1(F.concat(sent, F.encode(html, "UTF-8")))
 
 
-def _snapshot(spark: SparkSession, root: str, c: Crawl, pass_no: int = common.LATEST_PASS) -> DataFrame:
-    rows = _rows(spark, root, c, pass_no)
-    return rows.select("docid", _sum(rows, c).alias("sum"))
+def _write_snapshots(spark: SparkSession, root: str, out: str, crawls: list[Crawl], wanted: dict[tuple[str, int], int]) -> None:
+    """Write snapshots as versions of tables. ``wanted`` has for each table and version
+    the place in ``crawls`` of the configuration whose snapshot it is.
+
+    Configurations of one source are worked out together, so that its rows are read once
+    and what their renderings have in common is rendered once."""
+    versions: dict[int, dict[int, int]] = {}
+    for k, ((_, version), i) in enumerate(wanted.items()):
+        versions.setdefault(i, {})[version] = k
+    together: dict[tuple, list[int]] = {}
+    for i, own in versions.items():
+        c = crawls[i]
+        together.setdefault((c.table, c.spec.columns, c.lob if c.mode == "lob" else None, tuple(own)), []).append(i)
+    parts = []
+    for (*_, passes), members in together.items():
+        rows = _rows(spark, root, crawls[members[0]], passes)
+        version = F.col(common.PASS_COLUMN) if common.PASS_COLUMN in rows.columns else F.lit(common.LATEST_PASS)
+        snaps = []
+        for i in members:
+            place = F.coalesce(*[F.when(version == v, F.lit(k)) for v, k in versions[i].items()])
+            docid = crawl.docid(rows, crawls[i].spec)
+            snaps.append(F.struct(place.alias(store.PLACE), docid.alias("docid"), _sum(rows, crawls[i]).alias("sum")).alias(f"crawl{i}"))
+        parts.append(rows.select(*snaps).unpivot([], [f"crawl{i}" for i in members], "crawl", "snap").select("snap.*"))
+    if parts:
+        store.write_bucketed_versions(reduce(DataFrame.unionByName, parts), os.path.join(out, "taken"), list(wanted), "docid")
 
 
 def _union(spark: SparkSession, parts: list[DataFrame], schema: T.StructType | str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
-def configured_change_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Adds, updates and deletes of every valid configuration.
+def configured_change_feed(spark: SparkSession, root: str, out: str | None = None, crawls: list[Crawl] | None = None) -> DataFrame:
+    """Adds, updates and deletes of every valid configuration (``crawls``, if they are known already).
 
     Each has a folder of its own under ``out`` (by default a new one), where its
     feed is written before its new snapshot and its earlier snapshot stays. A
     table without passes has no earlier snapshot, so all of it is added.
     """
     out = out or run_folder(spark, "configured_change_feed")
-    feeds = []
-    for c in valid_crawls(spark, root):
-        folder = c.folder(out)
-        previous = common.EARLIER_PASS if _has_passes(spark, root, c) else None
-        snaps = os.path.join(folder, crawl_jobs.SNAPSHOTS)
+    crawls = valid_crawls(spark, root) if crawls is None else crawls
+    earlier = [common.EARLIER_PASS if _has_passes(spark, root, c) else None for c in crawls]
+    missing: dict[tuple[str, int], int] = {}
+    for i, (c, previous) in enumerate(zip(crawls, earlier)):
+        snaps, feeds, staged = (os.path.join(c.folder(out), name) for name in (crawl_jobs.SNAPSHOTS, crawl_jobs.FEEDS, crawl_jobs.STAGED))
         if previous is not None and not store.is_committed(spark, snaps, previous):
-            store.write_bucketed(_snapshot(spark, root, c, previous), snaps, previous, "docid")
-        feed = crawl_jobs.publish(spark, folder, _snapshot(spark, root, c), common.LATEST_PASS, previous)
+            missing.setdefault((snaps, previous), i)
+        if not store.is_committed(spark, feeds, common.LATEST_PASS):
+            missing.setdefault((staged, common.LATEST_PASS), i)
+    _write_snapshots(spark, root, out, crawls, missing)
+    feeds = []
+    for c, previous in zip(crawls, earlier):
+        feed = crawl_jobs.publish(spark, c.folder(out), None, common.LATEST_PASS, previous)
         feeds.append(
             feed.select(
                 F.lit(c.setting_id).cast("int").alias("setting_id"), F.lit(c.mode).alias("mode_used"),
@@ -224,9 +252,10 @@ def configured_document_feed(spark: SparkSession, root: str, out: str | None = N
     without null properties.
     """
     out = out or run_folder(spark, "configured_document_feed")
-    feed = configured_change_feed(spark, root, out)
+    crawls = valid_crawls(spark, root)
+    feed = configured_change_feed(spark, root, out, crawls)
     parts = []
-    for c in valid_crawls(spark, root):
+    for c in crawls:
         changes = feed.where(F.col("setting_id") == c.setting_id)
         rows = _rows(spark, root, c)
         if c.mode == "lob":

@@ -113,7 +113,7 @@ def run_change_feed(
 def publish(
     spark: SparkSession,
     out: str,
-    snapshot: DataFrame,
+    snapshot: DataFrame | None,
     version: int,
     previous: int | None,
     max_delete_share: float | None = None,
@@ -121,6 +121,7 @@ def publish(
 ) -> DataFrame:
     """Write the feed from stored snapshot ``previous`` (None: an empty index)
     to ``snapshot``, then store ``snapshot`` as ``version``; return the feed.
+    Without a ``snapshot``, the one that lies under ``STAGED`` already is taken.
 
     The new snapshot is written once, bucketed by docid like the stored one, so
     neither is shuffled for the comparison; it becomes the stored version by a
@@ -135,7 +136,8 @@ def publish(
     """
     staged, snaps, feeds = (os.path.join(out, name) for name in (STAGED, SNAPSHOTS, FEEDS))
     if not store.is_committed(spark, feeds, version):
-        store.write_bucketed(snapshot, staged, version, "docid")
+        if snapshot is not None:
+            store.write_bucketed(snapshot, staged, version, "docid")
         new = store.read_bucketed(spark, staged, version, "docid")
         old = new.where(F.lit(False)) if previous is None else store.read_bucketed(spark, snaps, previous, "docid")
         feed = diff.feed_columns(diff.stored_change_feed(old, new))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ ATTEMPT = "attempt"
 _SUCCESS = "_SUCCESS"
 # Ends the name of an attempt whose rows lie in buckets; their number follows.
 _BUCKETS = "-buckets"
+# Column that tells which one of several versions a row belongs to.
+PLACE = "place"
 
 
 def version_path(table_dir: str, version: int) -> str:
@@ -139,6 +142,28 @@ def write_bucketed(df: DataFrame, table_dir: str, version: int, key: str) -> Non
         write_version(df.limit(0), table_dir, version)
 
 
+def write_bucketed_versions(df: DataFrame, folder: str, versions: Sequence[tuple[str, int]], key: str) -> None:
+    """:func:`write_bucketed` for several tables and versions whose rows are computed
+    together: the column ``PLACE`` tells a row's place in ``versions``. All rows are written
+    in one go under ``folder``, then each version moves to its table as a whole."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, name = _new_path(folder), _table_name()
+    # A task for each bucket of each version, as if they were written one after the other.
+    task = F.col(PLACE) * buckets + F.pmod(F.hash(key), F.lit(buckets))
+    laid_out = df.repartitionById(buckets * len(versions), task).write.format("parquet").partitionBy(PLACE).bucketBy(buckets, key)
+    laid_out.sortBy(key).option("path", path).saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")
+    for place, (table_dir, version) in enumerate(versions):
+        made = os.path.join(path, f"{PLACE}={place}")
+        if not _fs_exists(spark, made):
+            write_version(df.drop(PLACE).limit(0), table_dir, version)
+            continue
+        fs, marker = _path(spark, os.path.join(made, _SUCCESS))
+        fs.create(marker).close()
+        _move(spark, made, f"{_new_path(version_path(table_dir, version))}{_BUCKETS}{buckets}")
+
+
 def read_bucketed(spark: SparkSession, table_dir: str, version: int, key: str) -> DataFrame:
     """One version of a table, with its layout known to Spark if it has one."""
     path = latest(spark, version_path(table_dir, version))
@@ -154,15 +179,19 @@ def read_bucketed(spark: SparkSession, table_dir: str, version: int, key: str) -
     return found
 
 
-def move_version(spark: SparkSession, table_dir: str, target_dir: str, version: int) -> None:
-    """Make a version's newest committed attempt one of the same version of another table."""
-    path, target = latest(spark, version_path(table_dir, version)), version_path(target_dir, version)
+def _move(spark: SparkSession, path: str, target: str) -> None:
     fs, made = _path(spark, path)
-    fs.mkdirs(_path(spark, target)[1])
-    if not fs.rename(made, _path(spark, os.path.join(target, os.path.basename(path)))[1]):
+    fs.mkdirs(_path(spark, os.path.dirname(target))[1])
+    if not fs.rename(made, _path(spark, target)[1]):
         raise OSError(f"could not move {path} to {target}")
 
 
+def move_version(spark: SparkSession, table_dir: str, target_dir: str, version: int) -> None:
+    """Make a version's newest committed attempt one of the same version of another table."""
+    path = latest(spark, version_path(table_dir, version))
+    _move(spark, path, os.path.join(version_path(target_dir, version), os.path.basename(path)))
+
+
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
     """One version of a table (its newest committed attempt)."""
     return read_latest(spark, version_path(table_dir, version))

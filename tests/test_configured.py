@@ -118,6 +118,27 @@ def test_pass_columns_as_settings_leave_other_settings_alone(spark, sf0001, tmp_
     assert {901, 902} <= {r["setting_id"] for r in documents.select("setting_id").distinct().collect()}
 
 
+def test_sources_are_read_once_for_all_snapshots(spark, sf0001, tmp_path, monkeypatch):
+    # Made-up settings: the first one comes twice.
+    settings = read_table(spark, sf0001, "crawl_settings")
+    for name in os.listdir(sf0001):
+        if name != "crawl_settings.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    settings.union(settings.where("setting_id = 1")).write.parquet(str(tmp_path / "crawl_settings.parquet"))
+    plans, write = [], store.write_bucketed_versions
+
+    def watched(df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *rest)
+
+    monkeypatch.setattr(store, "write_bucketed_versions", watched)
+    found = rows_of(configured.configured_change_feed(spark, str(tmp_path)))
+    # Three configurations crawl two passes of source_rows, two crawl attachments with its media types.
+    assert [p.count("FileScan parquet") for p in plans] == [3]
+    once = rows_of(configured.configured_change_feed(spark, sf0001))
+    assert found == sorted(once + [r for r in once if r[0] == "1"])
+
+
 def test_stopped_runs_leave_one_feed_per_version(spark, data_dir, out_dir):
     got = crawl.feeds_after_restarts(spark, data_dir, out_dir)
     cols = ["docid", "action", "old_sum", "new_sum"]

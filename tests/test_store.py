@@ -1,5 +1,6 @@
 import os
 
+from tests.conftest import rows_of
 from tablefeed.sources import store
 
 
@@ -19,3 +20,15 @@ def test_stopped_attempt_is_skipped_and_nothing_is_removed(spark, out_dir):
     assert os.path.isdir(first) and os.path.isdir(stopped)
     assert store.committed_versions(spark, table) == [1]
     assert not store.is_committed(spark, table, 2)
+
+
+def test_versions_written_together_are_laid_out_like_single_ones(spark, out_dir):
+    rows = spark.range(300).selectExpr("CAST(id % 2 AS INT) AS place", "CAST(id AS STRING) AS docid", "'x' AS sum")
+    a, b, alone = (os.path.join(out_dir, name) for name in "abc")
+    store.write_bucketed_versions(rows, os.path.join(out_dir, "taken"), [(a, 1), (a, 2), (b, 2)], "docid")
+    store.write_bucketed(rows.where("place = 1").drop("place"), alone, 1, "docid")
+    first, second, single = (store.read_bucketed(spark, t, v, "docid") for t, v in ((a, 1), (a, 2), (alone, 1)))
+    assert rows_of(second) == rows_of(single) and first.count() == 150
+    assert store.read_version(spark, b, 2).columns == ["docid", "sum"] and store.read_version(spark, b, 2).count() == 0
+    joined = second.hint("merge").join(single, "docid")
+    assert joined.count() == 150 and "Exchange" not in joined.select("docid")._jdf.queryExecution().executedPlan().toString()
