@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tablefeed.llm import alignment
 from tablefeed.llm.perfect_hash import PerfectHash, build
+from tablefeed.llm.repeats import text_blocks, text_key
 from tablefeed.llm.vocabularies import vocabulary_path
 
 TEXTS = [
@@ -78,3 +79,11 @@ def test_slots_are_minimal_and_perfect():
     for n in (0, 1, 7, 8, 9, 5000):
         keys = np.random.default_rng(n).choice(1 << 31, n, replace=False).astype(np.uint32)
         assert sorted(PerfectHash(build(keys)).slots(keys)) == list(range(n))
+
+
+def test_blocks_of_texts_are_laid_out_by_block(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (3, None), (4, "another")], "doc_id long, text string")
+    blocks = text_blocks(docs, docs.select(text_key().alias("key")).distinct())
+    assert "Exchange" not in blocks.groupBy("block").count()._jdf.queryExecution().executedPlan().toString()
+    assert sorted(t["text"] for r in blocks.collect() for t in r["texts"]) == ["", "another", "one text"]
+    assert text_blocks(docs.limit(0), docs.limit(0).select(text_key().alias("key"))).count() == 0
